@@ -37,7 +37,8 @@ class BlocklistStore:
         base = UR.read_blocklist(self.spark, *self.base)
         if not exists(self.spark, self.additions):
             return base
-        adds = self.spark.read.parquet(self.additions)
+        # Part names are text (batch numbers zero-padded, ISO days), compared as text.
+        adds = self.spark.read.schema("url string, listed_at timestamp, part string").parquet(self.additions)
         if before is not None:
             adds = adds.where(F.col("part") < F.lit(before))
         return base.unionByName(adds.select("url", "listed_at"))
@@ -78,3 +79,4 @@ def new_positives(screened: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Distinct model-positive URLs that are not on the blocklist."""
     pos = screened.where((F.col("verdict") == "malicious") & (F.col("source") == "model")).select("url").distinct()
     return pos.join(UR.listed_urls(blocklist).select("url"), "url", "left_anti")
+

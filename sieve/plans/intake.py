@@ -20,7 +20,8 @@ from sieve.operators import masking as M
 from sieve.operators import people as PP
 from sieve.operators import reports as R
 from sieve.operators.filters import apply_filters
-from sieve.session import load
+from sieve.session import cut_lineage, load, new_path
+from sieve.sources import files as FS
 
 AS_OF = "2025-01-01"
 LINE_TOLERANCE = 2.5
@@ -263,8 +264,13 @@ def demographic_report(spark, data_dir):
 
 
 def masked_people_age_sex_counts(spark, data_dir):
-    """People from masked sheet findings, counted by age band and sex."""
-    prepared = PP.prepare_people(pivot_people(spark, data_dir), AS_OF)
+    """People from masked sheet findings, counted by age band and sex.
+
+    The masked person table is written to the shared folder first, as the
+    scan would hand it on, and the counts read it back.
+    """
+    person_table = cut_lineage(spark, pivot_people(spark, data_dir), "masked-people")
+    prepared = PP.prepare_people(person_table, AS_OF)
     return R.group_counts(prepared, ["age_band", "gender"])
 
 
@@ -301,3 +307,57 @@ def top_k_counts(spark, data_dir):
 def column_pii_profile(spark, data_dir):
     cells = sheet_cells(spark, data_dir)
     return R.column_profile(cells, sheet_findings(spark, data_dir))
+
+
+# ---- files ---------------------------------------------------------------
+
+def write_findings_jsonl(spark, data_dir):
+    """Findings written as JSON lines to a new folder and read back with the finding schema."""
+    path = new_path(spark, "findings-jsonl")
+    FS.write_jsonl(findings(spark, data_dir).select(*FD.FINDING_COLUMNS), path)
+    return FS.read_jsonl(spark, path, FS.FINDING_SCHEMA)
+
+
+def write_findings_csv(spark, data_dir):
+    """Findings written as CSV to a new folder and read back as text columns."""
+    path = new_path(spark, "findings-csv")
+    FS.write_findings_csv(findings(spark, data_dir), path)
+    return FS.read_csv_strings(spark, path, FS.FINDING_COLUMNS)
+
+
+def masked_export_people(spark, data_dir):
+    """The masked person table exported as CSV and read back as text."""
+    path = new_path(spark, "people-csv")
+    people_cols = PP.PERSON_KEY + PP.PIVOT_FIELDS
+    FS.write_csv(pivot_people(spark, data_dir).select(*people_cols), path)
+    return FS.read_csv_strings(spark, path, people_cols)
+
+
+def scan_documents(spark, data_dir):
+    """Per file: cells extracted, findings detected, and an error message for files that failed.
+
+    The cell table and the finding table are written once to the shared
+    folder; the manifest is two grouped counts over them.
+    """
+    words, grids = load(spark, data_dir, "pdf_words"), load(spark, data_dir, "pdf_grids")
+    cells = cut_lineage(spark, C.all_cells(sheet_cells(spark, data_dir), words, grids, LINE_TOLERANCE, "both",
+                                           with_lines=False), "scan-cells")
+    lines = C.line_cells(C.assemble_lines(words, LINE_TOLERANCE)).withColumn("_x0", F.lit(None).cast("double"))
+    found = cut_lineage(spark, FD.detect_pii(cells.unionByName(lines)), "scan-findings")
+    return scan_manifest(cells, found)
+
+
+def scan_manifest(cells: DataFrame, found: DataFrame, errors: DataFrame | None = None) -> DataFrame:
+    """One row per file: n_cells, pii_rows and error (files that failed count 0 and 0)."""
+    n_cells = cells.groupBy("source_path").agg(F.count("*").alias("n_cells"))
+    n_found = found.groupBy("source_path").agg(F.count("*").alias("pii_rows"))
+    out = n_cells.join(n_found, "source_path", "full").select(
+        "source_path", F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
+        F.coalesce("pii_rows", F.lit(0)).cast("bigint").alias("pii_rows"),
+        F.lit(None).cast("string").alias("error"))
+    if errors is not None:
+        failed = errors.groupBy("source_path").agg(F.first("error").alias("error")).select(
+            "source_path", F.lit(0).cast("bigint").alias("n_cells"), F.lit(0).cast("bigint").alias("pii_rows"),
+            "error")
+        out = out.join(failed.select("source_path"), "source_path", "left_anti").unionByName(failed)
+    return out

@@ -216,3 +216,42 @@ def grow_blocklist(spark, data_dir):
     store = blocklist_store(spark, data_dir)
     screen_batch(spark, data_dir, store)
     return spark.read.parquet(store.additions).select("url")
+
+
+def replay_daily(spark: SparkSession, data_dir: str, store: S.BlocklistStore) -> DataFrame:
+    """Replay the checks one UTC day at a time; each day's model positives join the list for later days.
+
+    The distinct checks are first written once, partitioned by day, so each
+    day's run reads only its own partition. Per day, the screened rows and
+    then the day's additions are written before the next day starts; a
+    rerun of a day overwrites its own output and never doubles it.
+    """
+    base = cut_lineage(spark, checks(spark, data_dir).withColumn("day", UR.utc_day(F.col("checked_at"))),
+                       "replay-checks", partition_by=["day"])
+    model = fitted(spark, data_dir)
+    screened_dir = new_path(spark, "replay-screened")
+    days = [r["day"] for r in base.select("day").distinct().orderBy("day").collect()]
+    for day in days:
+        part = day.isoformat()
+        listed = store.read(before=part)
+        day_checks = base.where(F.col("day") == F.lit(day)).drop("day")
+        out = os.path.join(screened_dir, f"day={part}")
+        S.screen(day_checks, listed, model).write.mode("overwrite").parquet(out)
+        store.append(S.new_positives(spark.read.parquet(out), listed), part=part)
+    screened = spark.read.schema(
+        "check_id bigint, url string, verdict string, source string, probability double, day date"
+    ).parquet(screened_dir)
+    stats = screened.groupBy("day").agg(
+        F.count("*").alias("n_checks"),
+        F.count_if(F.col("source") == "blocklist").alias("n_list_hits"),
+        F.count_if((F.col("source") == "model") & (F.col("verdict") == "malicious")).alias("n_model_positive"),
+    )
+    added = (spark.read.schema("url string, listed_at timestamp, part string").parquet(store.additions)
+             .groupBy(F.col("part").cast("date").alias("day")).agg(F.count("*").alias("n_added")))
+    return stats.join(added, "day", "left").select(
+        "day", "n_checks", "n_list_hits", "n_model_positive",
+        F.coalesce(F.col("n_added"), F.lit(0)).cast("bigint").alias("n_added"))
+
+
+def blocklist_replay_daily(spark, data_dir):
+    return replay_daily(spark, data_dir, blocklist_store(spark, data_dir))

@@ -52,12 +52,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def cut_lineage(spark: SparkSession, df: DataFrame, name: str,
+                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where one intermediate result feeds several outputs, so it is
     computed once and a lost executor does not recompute the whole plan.
+    The table is read back with the schema it was written with.
     """
     path = new_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,0 +1,368 @@
+"""Workbook (XLSX) files: decode to cells, and write masked copies.
+
+Only cell values are handled: shared and inline strings, numbers, booleans
+and dates stored as text. A workbook is a zip of XML parts, decoded with the
+standard library inside Spark tasks (``mapInPandas``), one file per task
+call: a file must fit in a task's memory, nothing larger is ever gathered.
+
+Decoding follows how the intake reads a sheet: the first row is the header,
+data rows are numbered from 1 below it, columns from 1, and cells whose text
+is one of the usual missing-value markers (``NA``, ``N/A``, ``null`` …) are
+treated as empty. A file that cannot be decoded gives one row with
+``error`` set instead of failing the job.
+
+Writing a masked copy patches only the edited cells of the original archive
+(their style attribute is kept, so formatting survives) and blanks every
+shared string no longer referenced, so the raw value does not stay in the
+file.
+"""
+
+from __future__ import annotations
+
+import io
+import os
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sieve.functions.text import hash16
+
+NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+_Q = f"{{{NS}}}"
+
+# Namespaces kept under their usual prefixes when a sheet is re-serialised.
+for _prefix, _uri in {
+    "": NS, "r": REL_NS,
+    "mc": "http://schemas.openxmlformats.org/markup-compatibility/2006",
+    "x14ac": "http://schemas.microsoft.com/office/spreadsheetml/2009/9/ac",
+    "xr": "http://schemas.microsoft.com/office/spreadsheetml/2014/revision",
+    "xr2": "http://schemas.microsoft.com/office/spreadsheetml/2015/revision2",
+    "xr3": "http://schemas.microsoft.com/office/spreadsheetml/2016/revision3",
+}.items():
+    ET.register_namespace(_prefix, _uri)
+
+# Cell texts read as missing (pandas' default missing-value markers).
+NA_VALUES = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+             "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+DECODED_SCHEMA = "source_path string, container string, row bigint, col int, header string, text string, " \
+                 "error string"
+PATCH_SCHEMA = "source_path string, output_path string, applied bigint, skipped bigint, error string"
+
+_CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_XML_BAD = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+
+
+def col_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def col_letters(index: int) -> str:
+    out = ""
+    while index:
+        index, rem = divmod(index - 1, 26)
+        out = chr(65 + rem) + out
+    return out
+
+
+def _unescape(s: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), s)
+
+
+def _escape(s: str) -> str:
+    """Characters XML cannot carry, written as the workbook escape ``_xHHHH_``."""
+    s = _ESCAPED.sub(lambda m: "_x005F" + m.group(0)[1:], s)
+    return _XML_BAD.sub(lambda m: f"_x{ord(m.group(0)):04X}_", s)
+
+
+def _text_of(si: ET.Element) -> str:
+    t = si.find(f"{_Q}t")
+    if t is not None:
+        return _unescape(t.text or "")
+    return _unescape("".join(r.text or "" for r in si.iter(f"{_Q}t")))
+
+
+def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """(sheet name, part path) in workbook order."""
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels}
+    out = []
+    for s in wb.iter(f"{_Q}sheet"):
+        target = targets[s.get(f"{{{REL_NS}}}id")]
+        part = target.lstrip("/") if target.startswith("/") else "xl/" + target
+        out.append((s.get("name"), os.path.normpath(part).replace(os.sep, "/")))
+    return out
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+    return [_text_of(si) for si in root.iter(f"{_Q}si")]
+
+
+def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
+    t = c.get("t", "n")
+    if t == "inlineStr":
+        is_ = c.find(f"{_Q}is")
+        return _text_of(is_) if is_ is not None else None
+    v = c.find(f"{_Q}v")
+    if v is None or v.text is None:
+        return None
+    if t == "s":
+        return shared[int(v.text)]
+    if t == "b":
+        return "True" if v.text.strip() == "1" else "False"
+    if t == "n":
+        num = v.text.strip()
+        if re.fullmatch(r"-?[0-9]+", num):
+            return num
+        f = float(num)
+        return str(int(f)) if f.is_integer() and abs(f) < 1e16 else repr(f)
+    return _unescape(v.text)
+
+
+def decode_workbook(data: bytes, na_values: list[str] | None = None) -> list[tuple[str, int, int, str, str]]:
+    """(sheet, data row, col, header, text) for every non-empty cell below each sheet's header row."""
+    na = set(NA_VALUES if na_values is None else na_values)
+    out = []
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        shared = _shared_strings(z)
+        for name, part in _sheet_parts(z):
+            root = ET.fromstring(z.read(part))
+            cells: dict[int, dict[int, str]] = {}
+            for c in root.iter(f"{_Q}c"):
+                m = _CELL_REF.match(c.get("r", ""))
+                if not m:
+                    continue
+                val = _cell_value(c, shared)
+                if val is None:
+                    continue
+                cells.setdefault(int(m.group(2)), {})[col_index(m.group(1))] = val
+            if not cells:
+                continue
+            head_row = min(cells)
+            header = cells[head_row]
+            for r in sorted(cells):
+                if r == head_row:
+                    continue
+                for col, val in sorted(cells[r].items()):
+                    if val in na:
+                        continue
+                    out.append((name, r - head_row, col, header.get(col, f"Unnamed: {col - 1}"), val))
+    return out
+
+
+def _cell_xml(ref: str, text: str, style: str | None = None) -> str:
+    from xml.sax.saxutils import escape
+    s = f' s="{style}"' if style else ""
+    return f'<c r="{ref}" t="inlineStr"{s}><is><t xml:space="preserve">{escape(_escape(text))}</t></is></c>'
+
+
+def build_workbook(sheets: dict[str, list[list[str | None]]]) -> bytes:
+    """A minimal workbook: each sheet a list of rows (the first the header), text cells only."""
+    from xml.sax.saxutils import quoteattr
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        names = list(sheets)
+        z.writestr("[Content_Types].xml", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            '<Default Extension="xml" ContentType="application/xml"/>'
+            '<Override PartName="/xl/workbook.xml" '
+            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+            + "".join(f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" ContentType="application/'
+                      f'vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>' for i in range(len(names)))
+            + "</Types>"))
+        z.writestr("_rels/.rels", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<Relationships xmlns="{PKG_REL_NS}"><Relationship Id="rId1" Type="http://schemas.openxmlformats.org/'
+            'officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/></Relationships>'))
+        z.writestr("xl/workbook.xml", (
+            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><workbook xmlns="{NS}" xmlns:r="{REL_NS}">'
+            "<sheets>" + "".join(f"<sheet name={quoteattr(n)} sheetId=\"{i + 1}\" r:id=\"rId{i + 1}\"/>"
+                                 for i, n in enumerate(names)) + "</sheets></workbook>"))
+        z.writestr("xl/_rels/workbook.xml.rels", (
+            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{PKG_REL_NS}">'
+            + "".join(f'<Relationship Id="rId{i + 1}" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+                      f'relationships/worksheet" Target="worksheets/sheet{i + 1}.xml"/>' for i in range(len(names)))
+            + "</Relationships>"))
+        for i, n in enumerate(names):
+            rows = []
+            for r, values in enumerate(sheets[n], start=1):
+                cells = "".join(_cell_xml(f"{col_letters(c)}{r}", v) for c, v in enumerate(values, start=1)
+                                if v is not None)
+                rows.append(f'<row r="{r}">{cells}</row>')
+            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", (
+                f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{NS}">'
+                f'<sheetData>{"".join(rows)}</sheetData></worksheet>'))
+    return buf.getvalue()
+
+
+def patch_workbook(data: bytes, edits: list[tuple[str, int, int, str]]) -> tuple[bytes, int, int]:
+    """Replace cells (sheet, data row, col, new text); returns (new file, applied, skipped).
+
+    Data row r sits r rows below the sheet's header row. An edit naming an
+    unknown sheet or an empty cell is skipped. Shared strings no longer
+    used by any cell are blanked.
+    """
+    src = zipfile.ZipFile(io.BytesIO(data))
+    parts = dict(_sheet_parts(src))
+    by_sheet: dict[str, dict[tuple[int, int], str]] = {}
+    for sheet, row, col, text in edits:
+        by_sheet.setdefault(sheet, {})[(int(row), int(col))] = text
+    applied = skipped = 0
+    new_parts: dict[str, bytes] = {}
+    for sheet, sheet_edits in by_sheet.items():
+        if sheet not in parts:
+            skipped += len(sheet_edits)
+            continue
+        root = ET.fromstring(src.read(parts[sheet]))
+        rows = [int(r.get("r")) for r in root.iter(f"{_Q}row") if r.get("r")]
+        head = min(rows) if rows else 1
+        todo = {(head + r, c): t for (r, c), t in sheet_edits.items()}
+        for c in root.iter(f"{_Q}c"):
+            m = _CELL_REF.match(c.get("r", ""))
+            if not m:
+                continue
+            key = (int(m.group(2)), col_index(m.group(1)))
+            if key not in todo:
+                continue
+            text = todo.pop(key)
+            for child in list(c):
+                c.remove(child)
+            c.set("t", "inlineStr")
+            is_ = ET.SubElement(c, f"{_Q}is")
+            t = ET.SubElement(is_, f"{_Q}t")
+            t.text = _escape(text)
+            t.set("{http://www.w3.org/XML/1998/namespace}space", "preserve")
+            applied += 1
+        skipped += len(todo)
+        new_parts[parts[sheet]] = ET.tostring(root, xml_declaration=True, encoding="UTF-8")
+    # Blank shared strings that no cell refers to any more.
+    if "xl/sharedStrings.xml" in src.namelist():
+        used = set()
+        for part in parts.values():
+            root = ET.fromstring(new_parts.get(part) or src.read(part))
+            for c in root.iter(f"{_Q}c"):
+                v = c.find(f"{_Q}v")
+                if c.get("t") == "s" and v is not None and v.text is not None:
+                    used.add(int(v.text))
+        sst = ET.fromstring(src.read("xl/sharedStrings.xml"))
+        for i, si in enumerate(sst.findall(f"{_Q}si")):
+            if i not in used:
+                for child in list(si):
+                    si.remove(child)
+                ET.SubElement(si, f"{_Q}t").text = ""
+        new_parts["xl/sharedStrings.xml"] = ET.tostring(sst, xml_declaration=True, encoding="UTF-8")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as out:
+        for item in src.infolist():
+            out.writestr(item, new_parts.get(item.filename, src.read(item.filename)))
+    return buf.getvalue(), applied, skipped
+
+
+def _local_path(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def write_bytes(path: str, data: bytes) -> None:
+    """Write a file through Arrow's file systems (local, HDFS or object stores)."""
+    import pyarrow.fs as pafs
+    from urllib.parse import quote
+    if "://" in path:
+        fs, p = pafs.FileSystem.from_uri(quote(path, safe=":/@"))
+    else:
+        fs, p = pafs.LocalFileSystem(), os.path.abspath(_local_path(path))
+    fs.create_dir(os.path.dirname(p), recursive=True)
+    with fs.open_output_stream(p) as f:
+        f.write(data)
+
+
+# ---- Spark jobs -----------------------------------------------------------
+
+def _workbook_files(spark: SparkSession, paths: list[str], recursive: bool = True) -> DataFrame:
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
+            .option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(paths).select("path", "content"))
+
+
+def decode_files(files: DataFrame, na_values: list[str] | None = None) -> DataFrame:
+    """(path, content) rows → decoded cells, or one error row per undecodable file."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cols = ["source_path", "container", "row", "col", "header", "text", "error"]
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                src = _local_path(path)
+                try:
+                    for sheet, r, c, h, t in decode_workbook(bytes(content), na_values):
+                        rows.append((src, sheet, r, c, h, t, None))
+                except Exception as e:  # a broken file becomes an error row
+                    rows.append((src, None, None, None, None, None, f"{type(e).__name__}: {e}"[:500]))
+            yield pd.DataFrame(rows, columns=cols).astype({"row": "Int64", "col": "Int32"})
+
+    return files.mapInPandas(run, DECODED_SCHEMA)
+
+
+def xlsx_cells(spark: SparkSession, paths: list[str], na_values: list[str] | None = None) -> DataFrame:
+    """Cells of every sheet of the workbooks under ``paths``, plus an ``error`` column for broken files."""
+    decoded = decode_files(_workbook_files(spark, paths), na_values)
+    return decoded.select(
+        F.when(F.col("error").isNull(), hash16(F.col("source_path"), F.lit("xlsx"), F.col("container"),
+                                               F.col("row").cast("string"), F.col("col").cast("string"),
+                                               F.substring("text", 1, 50))).alias("id"),
+        "source_path", F.lit("xlsx").alias("source_type"), "container", "row", "col", "header",
+        F.lit(None).cast("array<double>").alias("bbox"), "text", "error")
+
+
+def first_sheet_table(spark: SparkSession, path: str) -> DataFrame:
+    """The first sheet of one workbook as a wide all-text table (header row as column names)."""
+    cells = xlsx_cells(spark, [path]).where(F.col("error").isNull())
+    first = cells.groupBy("source_path").agg(F.min_by("container", F.struct("row", "col")).alias("sheet"))
+    rows = cells.join(first, ["source_path"]).where(F.col("container") == F.col("sheet"))
+    return rows.groupBy("row").pivot("header").agg(F.first("text")).orderBy("row")
+
+
+def write_patched(spark: SparkSession, paths: list[str], edits: DataFrame, out_dir: str) -> DataFrame:
+    """Write a masked copy of each workbook under ``paths`` that has edits.
+
+    ``edits`` holds (source_path, container, row, col, new_text). Edits are
+    grouped per file and joined to the file's bytes, and each copy is written
+    by the task that patched it. Returns one row per file.
+    """
+    per_file = edits.groupBy("source_path").agg(
+        F.collect_list(F.struct("container", "row", "col", "new_text")).alias("edits"))
+    files = _workbook_files(spark, paths).withColumn("source_path", F.regexp_replace("path", "^file:", ""))
+    work = files.join(per_file, "source_path")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import hashlib
+        for pdf in batches:
+            rows = []
+            for src, content, file_edits in zip(pdf["source_path"], pdf["content"], pdf["edits"]):
+                stem = os.path.splitext(os.path.basename(src))[0]
+                tag = hashlib.sha256(src.encode("utf-8")).hexdigest()[:8]
+                target = os.path.join(out_dir, f"{stem}_{tag}_masked.xlsx")
+                try:
+                    e = [(x["container"], x["row"], x["col"], x["new_text"]) for x in file_edits]
+                    data, applied, skipped = patch_workbook(bytes(content), e)
+                    write_bytes(target, data)
+                    rows.append((src, target, applied, skipped, None))
+                except Exception as ex:  # one broken file does not stop the others
+                    rows.append((src, None, 0, 0, f"{type(ex).__name__}: {ex}"[:500]))
+            yield pd.DataFrame(rows, columns=["source_path", "output_path", "applied", "skipped", "error"])
+
+    return work.select("source_path", "content", "edits").mapInPandas(run, PATCH_SCHEMA)
