@@ -63,7 +63,7 @@ def _training_rows(spark: SparkSession, data_dir: str, preset: ML.Preset) -> Dat
 
 def fitted(spark: SparkSession, data_dir: str, preset: ML.Preset = ML.SERVED) -> PipelineModel:
     """The preset's model, trained on the train split of the merged corpus (once per session)."""
-    normalize = preset is ML.SERVED
+    normalize = preset.scaled
 
     def make():
         train = _training_rows(spark, data_dir, preset).where(F.col("split") == "train")
@@ -75,7 +75,7 @@ def fitted(spark: SparkSession, data_dir: str, preset: ML.Preset = ML.SERVED) ->
 def _holdout(spark: SparkSession, data_dir: str, preset: ML.Preset) -> DataFrame:
     model = fitted(spark, data_dir, preset)
     test = _training_rows(spark, data_dir, preset).where(F.col("split") == "test")
-    scored = ML.score(model, test, normalize=preset is ML.SERVED)
+    scored = ML.score(model, test, normalize=preset.scaled)
     # URLs that do not parse were left out of training and are left out here.
     return scored.where(F.col("probability").isNotNull()).select(
         "url", F.col("label").cast("int").alias("label"), "probability", "prediction")
@@ -200,10 +200,12 @@ def blocklist_store(spark: SparkSession, data_dir: str) -> S.BlocklistStore:
     return S.BlocklistStore(spark, [_table(data_dir, "blocklist")], new_path(spark, "blocklist-additions"))
 
 
-def screen_batch(spark: SparkSession, data_dir: str, store: S.BlocklistStore) -> DataFrame:
+def screen_batch(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
+                 preset: ML.Preset = ML.SERVED) -> DataFrame:
     """Screen every distinct check, save the verdicts, and append new model positives to ``store``."""
     listed = store.read()
-    result = cut_lineage(spark, S.screen(checks(spark, data_dir), listed, fitted(spark, data_dir)), "screened")
+    result = cut_lineage(spark, S.screen(checks(spark, data_dir), listed, fitted(spark, data_dir, preset)),
+                         "screened")
     store.append(S.new_positives(result, listed), part="batch")
     return result
 
@@ -218,7 +220,8 @@ def grow_blocklist(spark, data_dir):
     return spark.read.parquet(store.additions).select("url")
 
 
-def replay_daily(spark: SparkSession, data_dir: str, store: S.BlocklistStore) -> DataFrame:
+def replay_daily(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
+                 preset: ML.Preset = ML.SERVED) -> DataFrame:
     """Replay the checks one UTC day at a time; each day's model positives join the list for later days.
 
     The distinct checks are first written once, partitioned by day, so each
@@ -228,7 +231,7 @@ def replay_daily(spark: SparkSession, data_dir: str, store: S.BlocklistStore) ->
     """
     base = cut_lineage(spark, checks(spark, data_dir).withColumn("day", UR.utc_day(F.col("checked_at"))),
                        "replay-checks", partition_by=["day"])
-    model = fitted(spark, data_dir)
+    model = fitted(spark, data_dir, preset)
     screened_dir = new_path(spark, "replay-screened")
     days = [r["day"] for r in base.select("day").distinct().orderBy("day").collect()]
     for day in days:

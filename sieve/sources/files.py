@@ -38,6 +38,12 @@ def write_jsonl(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("ignoreNullFields", False).option("encoding", "UTF-8").json(path)
 
 
+def _csv_options(io):
+    """Header line, doubled quotes, UTF-8, and edge spaces kept (Spark trims them by default)."""
+    return (io.option("header", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def write_findings_csv(findings: DataFrame, path: str) -> None:
     """CSV with a header, the fixed finding column order and bbox as JSON text.
 
@@ -45,22 +51,19 @@ def write_findings_csv(findings: DataFrame, path: str) -> None:
     """
     out = findings.select(*[F.to_json("bbox").alias("bbox") if c == "bbox" else F.col(c).cast("string")
                             for c in FINDING_COLUMNS])
-    (out.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
-     .option("encoding", "UTF-8").csv(path))
+    _csv_options(out.write.mode("errorifexists")).csv(path)
 
 
 def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """CSV files with a header, every column read as text; fields may span lines."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("encoding", "UTF-8").csv(path))
+    return _csv_options(spark.read.schema(schema)).option("multiLine", True).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line and UTF-8 text; every value in its text form."""
     out = df.select(*[F.col(c).cast("string") for c in df.columns])
-    (out.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
-     .option("encoding", "UTF-8").csv(path))
+    _csv_options(out.write.mode("errorifexists")).csv(path)
 
 
 def discover_files(spark: SparkSession, roots: list[str], recursive: bool = True,
@@ -91,8 +94,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"unsupported file type {ext!r}: {path}")
     kind = TABLE_FORMATS[ext]
     if kind == "csv":
-        return (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
-                .option("multiLine", True).csv(path))
+        return _csv_options(spark.read).option("inferSchema", False).option("multiLine", True).csv(path)
     if kind == "json":
         return spark.read.option("multiLine", True).json(path)
     if kind == "jsonl":
