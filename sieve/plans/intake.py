@@ -361,3 +361,101 @@ def scan_manifest(cells: DataFrame, found: DataFrame, errors: DataFrame | None =
             "error")
         out = out.join(failed.select("source_path"), "source_path", "left_anti").unionByName(failed)
     return out
+
+
+# ---- reference SQL (DuckDB) for the queries SQL can state --------------------
+
+# Unicode whitespace (Python's str.isspace set) as an RE2 class.
+_WS_RE2 = r"[\t\n\x{0B}\f\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# U+2010..U+2014 become '-', and U+200B, U+200C, U+200D, U+FEFF, U+2060 are deleted.
+_FOLD_FROM = " || ".join(f"chr({c})" for c in (0x2010, 0x2011, 0x2012, 0x2013, 0x2014,
+                                               0x200B, 0x200C, 0x200D, 0xFEFF, 0x2060))
+
+NORMALIZED_TEXT_SQL = f"""
+SELECT id, source_path, container, row, col, text,
+       regexp_replace(regexp_replace(translate(text, {_FOLD_FROM}, '-----'), '{_WS_RE2}+', ' ', 'g'),
+                      '^ | $', '', 'g') AS norm_text
+FROM sheet_cells
+"""
+
+CELL_IDS_SQL = """
+SELECT source_path, container, row, col, new_id, bool_and(id = new_id) AS matches FROM (
+  SELECT source_path, container, row, col, id,
+         substr(sha256(concat_ws('||', source_path, 'xlsx', container, CAST(row AS VARCHAR), CAST(col AS VARCHAR),
+                                 substr(text, 1, 50))), 1, 16) AS new_id
+  FROM sheet_cells) t
+GROUP BY source_path, container, row, col, new_id
+"""
+
+MAPPED_HEADERS_SQL = """
+SELECT header,
+       CASE WHEN header IN ('주소', '집주소') THEN 'address'
+            WHEN header IN ('운전면허번호', '운전면허') THEN 'driver_license'
+            WHEN header IN ('Email 주소', '이메일') THEN 'email'
+            WHEN header IN ('성명', '이름') THEN 'name'
+            WHEN header IN ('연락처', '전화번호') THEN 'phone'
+            WHEN header IN ('주민등록번호', '주민번호') THEN 'rrn' END AS field,
+       COUNT(*) AS n_cells
+FROM sheet_cells GROUP BY header
+"""
+
+DL_REGION_NAMES_SQL = """
+SELECT driver_license, code,
+       CASE code WHEN '11' THEN '서울' WHEN '12' THEN '부산' WHEN '13' THEN '경기' WHEN '14' THEN '강원'
+                 WHEN '15' THEN '충북' WHEN '16' THEN '충남' WHEN '17' THEN '전북' WHEN '18' THEN '전남'
+                 WHEN '19' THEN '경북' WHEN '20' THEN '경남' WHEN '21' THEN '제주' ELSE '기타' END AS region_name,
+       n
+FROM (SELECT driver_license, nullif(regexp_extract(driver_license, '^([0-9]{2})-', 1), '') AS code,
+             COUNT(*) AS n
+      FROM person_rows WHERE driver_license IS NOT NULL GROUP BY driver_license) t
+"""
+
+PERSON_CELLS_SQL = " UNION ALL ".join(
+    f"""SELECT substr(sha256(concat_ws('||', source_path, 'xlsx', container, CAST(row AS VARCHAR), '{i}',
+                                  substr({f}, 1, 50))), 1, 16) AS id,
+           source_path, 'xlsx' AS source_type, container, row, {i} AS col, '{f}' AS header,
+           CAST(NULL AS DOUBLE[]) AS bbox, {f} AS text
+    FROM person_rows WHERE {f} IS NOT NULL"""
+    for i, f in enumerate(["address", "driver_license", "email", "name", "phone", "rrn", "passport", "card"], 1))
+
+TABLE_CELLS_SQL = f"""
+WITH r AS (
+  SELECT source_path, page, table_no, grid[1] AS hdr, UNNEST(grid[2:]) AS vals,
+         generate_subscripts(grid[2:], 1) AS row
+  FROM pdf_grids),
+c AS (
+  SELECT source_path, page, table_no, hdr, row, UNNEST(vals) AS v, generate_subscripts(vals, 1) AS col FROM r),
+t AS (
+  SELECT *, regexp_replace(v, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS text FROM c)
+SELECT substr(sha256(concat_ws('||', source_path, 'pdf_table', CAST(page AS VARCHAR), CAST(table_no AS VARCHAR),
+                               CAST(row AS VARCHAR), CAST(col AS VARCHAR), substr(text, 1, 50))), 1, 16) AS id,
+       source_path, 'pdf_table' AS source_type, 'page=' || page || ',table_' || table_no AS container,
+       CAST(row AS BIGINT) AS row, CAST(col AS INTEGER) AS col,
+       coalesce(regexp_replace(hdr[col], '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g'), '') AS header,
+       CAST(NULL AS DOUBLE[]) AS bbox, text
+FROM t WHERE text IS NOT NULL AND text <> ''
+"""
+
+# The strict RRN rule over person_rows, shared by the enriched-people counts below.
+_STRICT_PEOPLE = f"""
+WITH p AS (SELECT regexp_replace(coalesce(rrn, ''), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS s FROM person_rows),
+d AS (SELECT CASE WHEN regexp_matches(s, '^[0-9]{{6}}-?[0-9]{{7}}$') THEN replace(s, '-', '') END AS g FROM p),
+e AS (SELECT CASE WHEN substr(g, 7, 1) IN ('1', '3') THEN '남' WHEN substr(g, 7, 1) IN ('2', '4') THEN '여' END
+               AS gender,
+             CASE WHEN substr(g, 7, 1) IN ('1', '2') THEN 1900 + CAST(substr(g, 1, 2) AS INTEGER)
+                  WHEN substr(g, 7, 1) IN ('3', '4') THEN 2000 + CAST(substr(g, 1, 2) AS INTEGER) END AS birth_year
+      FROM d),
+f AS (SELECT gender, CAST(floor((2025 - birth_year) / 10.0) * 10 AS BIGINT) || 's' AS age_band FROM e)
+"""
+
+FEMALE_COUNT_SQL = _STRICT_PEOPLE + "SELECT 'all' AS x, COUNT(*) FILTER (WHERE gender = '여') AS value FROM f"
+
+AGE_BAND_COUNTS_SQL = _STRICT_PEOPLE + "SELECT coalesce(age_band, '(빈값)') AS x, COUNT(*) AS value FROM f GROUP BY 1"
+
+AGE_SEX_DENSE_SQL = _STRICT_PEOPLE + """
+, k AS (SELECT age_band, gender FROM f WHERE age_band IS NOT NULL AND gender IS NOT NULL)
+SELECT x.age_band AS x, c.gender AS category,
+       (SELECT COUNT(*) FROM k WHERE k.age_band = x.age_band AND k.gender = c.gender) AS value
+FROM (SELECT DISTINCT age_band FROM k) x, (SELECT DISTINCT gender FROM k) c
+"""

@@ -258,3 +258,53 @@ def replay_daily(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
 
 def blocklist_replay_daily(spark, data_dir):
     return replay_daily(spark, data_dir, blocklist_store(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB) for the queries SQL can state --------------------
+
+MERGED_CORPUS_SQL = """
+SELECT url, label, list_name, n_rows FROM (
+  SELECT url, CAST(label AS INTEGER) AS label, list_name, COUNT(*) OVER (PARTITION BY url) AS n_rows,
+         ROW_NUMBER() OVER (PARTITION BY url ORDER BY
+           CASE list_name WHEN 'benign' THEN 0 WHEN 'phishing' THEN 1 ELSE 2 END, line_id) AS rn
+  FROM url_corpus WHERE url IS NOT NULL) t
+WHERE rn = 1
+"""
+
+CORPUS_LABEL_CONFLICTS_SQL = """
+SELECT url,
+       COUNT(*) FILTER (WHERE list_name = 'benign') AS n_benign,
+       COUNT(*) FILTER (WHERE list_name = 'phishing') AS n_phishing,
+       list_sort(list_distinct(list(CAST(label AS INTEGER)))) AS labels,
+       first(CAST(label AS INTEGER) ORDER BY CASE list_name WHEN 'benign' THEN 0 WHEN 'phishing' THEN 1 ELSE 2 END,
+             line_id) AS kept_label
+FROM url_corpus WHERE url IS NOT NULL
+GROUP BY url
+HAVING (COUNT(*) FILTER (WHERE list_name = 'benign') > 0 AND COUNT(*) FILTER (WHERE list_name = 'phishing') > 0)
+    OR COUNT(DISTINCT label) > 1
+"""
+
+BLOCKLIST_SUMMARY_SQL = """
+SELECT url, COUNT(*) AS n_listed, MIN(listed_at) AS first_listed_at FROM blocklist GROUP BY url
+"""
+
+BLOCKLIST_MATCH_SQL = """
+SELECT c.check_id, c.url, c.url IN (SELECT url FROM blocklist WHERE url IS NOT NULL) AS listed
+FROM (SELECT DISTINCT check_id, url FROM url_checks) c
+"""
+
+DAILY_BLOCKLIST_HITS_SQL = """
+WITH c AS (SELECT DISTINCT check_id, checked_at, url FROM url_checks)
+SELECT CAST(timezone('UTC', checked_at) AS DATE) AS day, COUNT(*) AS n_checks,
+       COUNT(*) FILTER (WHERE url IN (SELECT url FROM blocklist WHERE url IS NOT NULL)) AS n_listed,
+       COUNT(*) FILTER (WHERE url IN (SELECT url FROM blocklist WHERE url IS NOT NULL)) / COUNT(*) AS share
+FROM c GROUP BY 1
+"""
+
+LATE_CHECKS_SQL = """
+WITH c AS (SELECT DISTINCT check_id, checked_at, received_at FROM url_checks),
+d AS (SELECT checked_at, epoch_us(received_at) - epoch_us(checked_at) AS delay_us FROM c)
+SELECT CAST(timezone('UTC', checked_at) AS DATE) AS day, COUNT(*) AS n_late,
+       CAST(floor(MAX(delay_us) / 1000000.0) AS BIGINT) AS max_delay_s
+FROM d WHERE delay_us > CAST(3600000000 AS BIGINT) GROUP BY 1
+"""
