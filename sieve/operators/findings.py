@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sieve.functions.detect import inline_name, pii_type
 from sieve.functions.text import normalize_text
 from sieve.operators.cells import CELL_COLUMNS
+from sieve.operators.rows import explode_rows, keep_where
 
 FINDING_COLUMNS = ["id", "pii_type", "source_path", "source_type", "container", "row", "col", "header", "bbox",
                    "text"]
@@ -35,27 +36,27 @@ def type_cells(cells: DataFrame) -> DataFrame:
 def typed_findings(cells: DataFrame, inline: bool = True) -> DataFrame:
     """Typed cells with text normalised, plus inline names of typed lines; not deduplicated.
 
+    Each cell yields up to two findings in one pass: the cell itself when it
+    has a type, and, for a typed PDF line, the name written inline in it.
     ``_pass`` is 0 for cell findings and 1 for inline names, which sort last.
     """
     typed = type_cells(cells)
-    keep = typed.where(F.col("pii_type").isNotNull())
-    extra_cols = [c for c in ("_top", "_x0") if c in cells.columns]
-    base = keep.select(
-        "id", "pii_type", "source_path", "source_type", "container", "row", "col", "header", "bbox",
-        F.col("norm_text").alias("text"), *extra_cols, F.lit(0).alias("_pass"),
-    )
-    if not inline:
-        return base
-    names = (
-        keep.where(F.col("source_type") == "pdf_line")
-        .withColumn("_name", inline_name(F.col("norm_text")))
-        .where(F.col("_name").isNotNull())
-        .select(
-            "id", F.lit("name").alias("pii_type"), "source_path", "source_type", "container", "row", "col",
-            "header", "bbox", F.col("_name").alias("text"), *extra_cols, F.lit(1).alias("_pass"),
-        )
-    )
-    return base.unionByName(names)
+    if inline:
+        typed = typed.withColumn(
+            "_name", F.when(F.col("source_type") == "pdf_line", inline_name(F.col("norm_text"))))
+    extra = [c for c in ("_top", "_x0") if c in cells.columns]
+
+    def finding(pii_type: Column, text: Column, pass_no: int) -> Column:
+        return F.struct(
+            F.col("id"), pii_type.alias("pii_type"), F.col("source_path"), F.col("source_type"),
+            F.col("container"), F.col("row"), F.col("col"), F.col("header"), F.col("bbox"), text.alias("text"),
+            *[F.col(c) for c in extra], F.lit(pass_no).alias("_pass"))
+
+    has_type = F.col("pii_type").isNotNull()
+    candidates = [F.when(has_type, finding(F.col("pii_type"), F.col("norm_text"), 0))]
+    if inline:
+        candidates.append(F.when(has_type & F.col("_name").isNotNull(), finding(F.lit("name"), F.col("_name"), 1)))
+    return explode_rows(typed, candidates)
 
 
 def dedupe_key(mode: str = "by_location") -> Column:
@@ -123,7 +124,7 @@ def drop_audit(cells: DataFrame, dedupe_mode: str = "by_location", inline: bool
     each surplus copy of a key is listed once.
     """
     typed = type_cells(cells)
-    unclassified = typed.where(F.col("pii_type").isNull()).select(
+    unclassified = keep_where(typed, F.col("pii_type").isNull()).select(
         *CELL_COLUMNS, F.lit(None).cast("string").alias("pii_type"),
         F.lit("classify:None").alias("drop_reason"), "norm_text",
     )

@@ -9,6 +9,7 @@ from sieve.functions.detect import pii_type
 from sieve.functions.mask import mask_by_type, parse_types
 from sieve.functions.text import normalize_text, strip_ws
 from sieve.operators.findings import FINDING_COLUMNS
+from sieve.operators.rows import keep_where
 
 OUTPUT_MODES = ("both", "masked_only", "replace")
 
@@ -106,12 +107,10 @@ def reconcile_ids(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def residual_pii(masked: DataFrame) -> DataFrame:
     """Masked findings whose masked text is still typed as personal data."""
-    norm = normalize_text(F.col("masked_text"))
-    return (
-        masked.withColumn("residual_type", pii_type(norm, F.col("header")))
-        .where(F.col("residual_type").isNotNull())
-        .select("id", "source_path", "pii_type", "masked_text", "residual_type")
-    )
+    typed = masked.withColumn("_n", normalize_text(F.col("masked_text"))).withColumn(
+        "residual_type", pii_type(F.col("_n"), F.col("header")))
+    return keep_where(typed, F.col("residual_type").isNotNull()).select(
+        "id", "source_path", "pii_type", "masked_text", "residual_type")
 
 
 __all__ = ["mask_findings", "mask_person_table", "apply_masks", "mask_apply_report", "reconcile_ids",

@@ -101,6 +101,10 @@ def demographic_report(prepared: DataFrame, region_pattern: str | None = None,
     return counts.withColumn("total", total)
 
 
+def pairs_type() -> str:
+    return "array<struct<stat:string,label:string>>"
+
+
 def _stat(name: str, label: Column) -> Column:
     return F.struct(F.lit(name).alias("stat"), label.alias("label"))
 
@@ -111,7 +115,7 @@ def _first_token_raw(c: Column) -> Column:
 
 def pii_breakdown(masked: DataFrame, top_n: int = 20) -> DataFrame:
     """Ten label distributions over masked findings (the summary charts' data)."""
-    t = strip_ws(F.col("text"))
+    t = F.col("_t")
     typ = F.lower(F.col("pii_type"))
     rrn = P.decode_rrn(t, "masked")
     dl = P.dl_code(t)
@@ -130,9 +134,12 @@ def pii_breakdown(masked: DataFrame, top_n: int = 20) -> DataFrame:
                _stat("dl_region", F.concat(dl, F.lit("("), P.dl_region_name(dl), F.lit(")")))),
         F.when(typ == "card", _stat("card_bin4", card4)),
     )
+    # Blank texts give no pairs; the test sits inside the generator so the masks run once per row.
+    trimmed = masked.select("pii_type", strip_ws(F.col("text")).alias("_t"))
+    pairs = F.when(F.col("_t") != "", pairs)
     labelled = (
-        masked.where(~is_blank(F.col("text")))
-        .select(F.explode(F.filter(pairs, lambda p: p.isNotNull() & p["label"].isNotNull())).alias("p"))
+        trimmed.select(F.explode(F.filter(F.coalesce(pairs, F.array().cast(pairs_type())),
+                                          lambda p: p.isNotNull() & p["label"].isNotNull())).alias("p"))
         .select("p.stat", "p.label")
     )
     counts = labelled.groupBy("stat", "label").agg(F.count("*").alias("n"))

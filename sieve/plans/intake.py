@@ -20,6 +20,7 @@ from sieve.operators import masking as M
 from sieve.operators import people as PP
 from sieve.operators import reports as R
 from sieve.operators.filters import apply_filters
+from sieve.operators.rows import keep_where
 from sieve.session import cut_lineage, load, new_path
 from sieve.sources import files as FS
 
@@ -122,9 +123,10 @@ def classify_pii_job(spark, data_dir):
 
 def header_fallback_job(spark, data_dir):
     cells = C.distinct_cells(sheet_cells(spark, data_dir)).withColumn("_n", normalize_text(F.col("text")))
-    return (cells.where(classify_pii(F.col("_n"), F.col("header")).isNull())
-            .select("id", "header", "text", header_fallback(F.col("_n"), F.col("header")).alias("pii_type"))
-            .where(F.col("pii_type").isNotNull()))
+    typed = cells.withColumn("_c", classify_pii(F.col("_n"), F.col("header"))).withColumn(
+        "pii_type", header_fallback(F.col("_n"), F.col("header")))
+    return keep_where(typed, F.col("_c").isNull() & F.col("pii_type").isNotNull()).select(
+        "id", "header", "text", "pii_type")
 
 
 def detect_pii(spark, data_dir):
