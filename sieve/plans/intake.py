@@ -300,7 +300,8 @@ def approx_distinct_pii_values(spark, data_dir):
 
 def top_k_counts(spark, data_dir):
     """Ten most frequent family names among detected names, per workbook."""
-    names = findings(spark, data_dir).where((F.col("source_type") == "xlsx") & (F.col("pii_type") == "name"))
+    # Sheet findings dedupe exactly as they do among all cells: every dedupe key holds the file path.
+    names = sheet_findings(spark, data_dir).where(F.col("pii_type") == "name")
     counts = names.groupBy("source_path", F.left(F.col("text"), F.lit(1)).alias("label")).agg(
         F.count("*").alias("n"))
     return R.top_k(counts, ["source_path"], 10)
@@ -461,3 +462,63 @@ SELECT x.age_band AS x, c.gender AS category,
        (SELECT COUNT(*) FROM k WHERE k.age_band = x.age_band AND k.gender = c.gender) AS value
 FROM (SELECT DISTINCT age_band FROM k) x, (SELECT DISTINCT gender FROM k) c
 """
+
+_WS_CHARS = _WS_RE2[1:-1]
+
+# The lenient RRN rule and the official region name over person_rows, shared by the prepared-people queries.
+_PREPARED_PEOPLE = f"""
+WITH p AS (
+  SELECT source_path, container, row,
+         regexp_replace(replace(coalesce(rrn, ''), '-', ''), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS s,
+         regexp_extract(regexp_replace(coalesce(address, ''), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g'),
+                        '^[^{_WS_CHARS}]+', 0) AS tok
+  FROM person_rows),
+d AS (
+  SELECT *, CASE WHEN length(s) >= 7 AND regexp_matches(s, '^[0-9]{{2}}')
+                      AND regexp_matches(substr(s, 7, 1), '^[0-9]$') THEN substr(s, 7, 1) END AS g
+  FROM p),
+e AS (
+  SELECT *, CASE WHEN g IS NULL THEN '' WHEN CAST(g AS INTEGER) % 2 = 1 THEN '남' ELSE '여' END AS gender,
+         CASE WHEN g IN ('1', '2', '5', '6', '9', '0') THEN 1900 + CAST(substr(s, 1, 2) AS INTEGER)
+              WHEN g IN ('3', '4', '7', '8') THEN 2000 + CAST(substr(s, 1, 2) AS INTEGER) END AS birth_year
+  FROM d),
+f AS (
+  SELECT source_path, container, row, gender, birth_year,
+         CASE WHEN birth_year IS NULL THEN ''
+              WHEN greatest(2025 - birth_year, 0) >= 100 THEN '100s+'
+              ELSE CAST(floor(greatest(2025 - birth_year, 0) / 10.0) * 10 AS BIGINT) || 's' END AS age_band,
+         CASE WHEN tok = '' THEN ''
+              WHEN starts_with(tok, '서울') THEN '서울특별시'
+              WHEN starts_with(tok, '부산') THEN '부산광역시'
+              WHEN starts_with(tok, '대구') THEN '대구광역시'
+              WHEN starts_with(tok, '인천') THEN '인천광역시'
+              WHEN starts_with(tok, '광주') THEN '광주광역시'
+              WHEN starts_with(tok, '대전') THEN '대전광역시'
+              WHEN starts_with(tok, '울산') THEN '울산광역시'
+              WHEN starts_with(tok, '세종') THEN '세종특별자치시'
+              WHEN starts_with(tok, '경기') THEN '경기도'
+              WHEN starts_with(tok, '강원') THEN CASE WHEN contains(tok, '특별') THEN '강원특별자치도' ELSE '강원도' END
+              WHEN starts_with(tok, '충북') THEN '충청북도'
+              WHEN starts_with(tok, '충남') THEN '충청남도'
+              WHEN starts_with(tok, '전북') THEN CASE WHEN contains(tok, '특별') THEN '전북특별자치도' ELSE '전라북도' END
+              WHEN starts_with(tok, '전남') THEN '전라남도'
+              WHEN starts_with(tok, '경북') THEN '경상북도'
+              WHEN starts_with(tok, '경남') THEN '경상남도'
+              WHEN starts_with(tok, '제주') THEN '제주특별자치도'
+              ELSE tok END AS region
+  FROM e)
+"""
+
+PREPARED_PEOPLE_SQL = _PREPARED_PEOPLE + """
+SELECT source_path, container, row, gender, birth_year, age_band, region FROM f
+"""
+
+REGION_SEX_COUNTS_SQL = _PREPARED_PEOPLE + """
+SELECT region AS x, gender AS category, COUNT(*) AS value FROM f GROUP BY 1, 2
+"""
+
+SEOUL_AGE_SEX_COUNTS_SQL = _PREPARED_PEOPLE + """
+, k AS (SELECT * FROM f WHERE contains(region, '서울'))
+SELECT age_band AS x, gender AS category, COUNT(*) AS value, (SELECT COUNT(*) FROM k) AS total
+FROM k GROUP BY 1, 2
+"""

@@ -19,6 +19,9 @@ CASES = [
     (intake.count_all, intake.FEMALE_COUNT_SQL),
     (intake.value_counts, intake.AGE_BAND_COUNTS_SQL),
     (intake.crosstab_dense, intake.AGE_SEX_DENSE_SQL),
+    (intake.prepare_people, intake.PREPARED_PEOPLE_SQL),
+    (intake.group_counts, intake.REGION_SEX_COUNTS_SQL),
+    (intake.demographic_report, intake.SEOUL_AGE_SEX_COUNTS_SQL),
     (urlscreen.merge_url_corpus, urlscreen.MERGED_CORPUS_SQL),
     (urlscreen.corpus_label_conflicts, urlscreen.CORPUS_LABEL_CONFLICTS_SQL),
     (urlscreen.load_blocklist, urlscreen.BLOCKLIST_SUMMARY_SQL),
