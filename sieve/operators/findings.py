@@ -13,7 +13,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieve.functions.detect import inline_name, pii_type
@@ -120,22 +120,32 @@ def detect_pii(cells: DataFrame, dedupe_mode: str = "by_location", inline: bool
 def drop_audit(cells: DataFrame, dedupe_mode: str = "by_location", inline: bool = True) -> DataFrame:
     """Cells rejected by detection ('classify:None') or by dedupe ('dedupe:<mode>').
 
-    Findings plus audit rows account for every input cell. Uses a window so
-    each surplus copy of a key is listed once.
+    Findings plus audit rows account for every input cell. Identical copies
+    are first collapsed into counts (a partial aggregation, so a key holding
+    millions of copies shrinks before any shuffle); the kept row per key is
+    the first of those distinct rows, and each distinct row is listed as many
+    times as it was dropped: all its copies, or all but one for the kept row.
     """
     typed = type_cells(cells)
     unclassified = keep_where(typed, F.col("pii_type").isNull()).select(
         *CELL_COLUMNS, F.lit(None).cast("string").alias("pii_type"),
         F.lit("classify:None").alias("drop_reason"), "norm_text",
     )
-    found = typed_findings(cells, inline=inline)
     if dedupe_mode == "none":
         return unclassified
-    ordered = found.withColumn("_key", dedupe_key(dedupe_mode)).withColumn("_ord", first_order(found))
-    w = Window.partitionBy("_key").orderBy("_ord")
-    dropped = ordered.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).select(
-        *CELL_COLUMNS, "pii_type", F.lit(f"dedupe:{dedupe_mode}").alias("drop_reason"),
-        F.lit(None).cast("string").alias("norm_text"),
+    found = typed_findings(cells, inline=inline)
+    keyed = found.select(dedupe_key(dedupe_mode).alias("_key"), first_order(found).alias("_ord"),
+                         F.struct(*CELL_COLUMNS, "pii_type").alias("_row"))
+    copies = keyed.groupBy("_key", "_ord", "_row").agg(F.count("*").alias("_n"))
+    # The smallest (order, row) pair: rows tied in order are told apart by their content.
+    kept = copies.groupBy("_key").agg(F.min(F.struct("_ord", "_row")).alias("_kept"))
+    n_dropped = F.col("_n") - F.when(F.struct("_ord", "_row").eqNullSafe(F.col("_kept")), 1).otherwise(0)
+    dropped = (
+        copies.join(kept, "_key")
+        .select(F.explode(F.array_repeat(F.col("_row"), n_dropped.cast("int"))).alias("_r"))
+        .select("_r.*")
+        .select(*CELL_COLUMNS, "pii_type", F.lit(f"dedupe:{dedupe_mode}").alias("drop_reason"),
+                F.lit(None).cast("string").alias("norm_text"))
     )
     return unclassified.unionByName(dropped)
 
