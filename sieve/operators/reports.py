@@ -90,6 +90,17 @@ def top_k(counts: DataFrame, group: list[str], k: int, n: str = "n", label: str
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def cap_some(counts: DataFrame, capped: list[str], k: int) -> DataFrame:
+    """Keep the top ``k`` labels of the ``capped`` statistics and every label of the others.
+
+    One ranking over the already-aggregated counts; the input plan is not
+    split into two branches, so it runs once.
+    """
+    w = Window.partitionBy("stat").orderBy(F.col("n").desc(), F.col("label").asc())
+    ranked = counts.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(~F.col("stat").isin(capped) | (F.col("_rank") <= k)).drop("_rank")
+
+
 def demographic_report(prepared: DataFrame, region_pattern: str | None = None,
                        keys: tuple[str, ...] = ("age_band", "gender")) -> DataFrame:
     """Counts by age band and sex (or the given keys), optionally within matching regions, with the total."""
@@ -144,8 +155,7 @@ def pii_breakdown(masked: DataFrame, top_n: int = 20) -> DataFrame:
     )
     counts = labelled.groupBy("stat", "label").agg(F.count("*").alias("n"))
     capped = ["name_family", "phone_prefix", "address_region", "email_domain", "dl_region", "card_bin4"]
-    ranked = top_k(counts.where(F.col("stat").isin(capped)), ["stat"], top_n).drop("rank")
-    return ranked.unionByName(counts.where(~F.col("stat").isin(capped)))
+    return cap_some(counts, capped, top_n)
 
 
 def profile_people(people: DataFrame, top_n: int = 10) -> DataFrame:
@@ -171,8 +181,7 @@ def profile_people(people: DataFrame, top_n: int = 10) -> DataFrame:
         "p.stat", "p.label")
     counts = labelled.groupBy("stat", "label").agg(F.count("*").alias("n"))
     capped = ["email_domain_top10", "family_name_top10", "address_region_top10"]
-    ranked = top_k(counts.where(F.col("stat").isin(capped)), ["stat"], top_n).drop("rank")
-    return ranked.unionByName(counts.where(~F.col("stat").isin(capped)))
+    return cap_some(counts, capped, top_n)
 
 
 def exposure_by_file(findings: DataFrame) -> DataFrame:

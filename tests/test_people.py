@@ -87,3 +87,10 @@ def test_chart_shares_sum_to_one(spark):
     out = R.chart_series(counts).collect()
     assert len(out) == 4
     assert abs(sum(r.share for r in out) - 1.0) < 1e-12
+
+
+def test_cap_some_keeps_top_k_of_capped_stats_only(spark):
+    rows = [("a", "x", 3), ("a", "y", 3), ("a", "z", 1), ("b", "x", 1), ("b", "y", 2), ("b", "z", 5)]
+    counts = spark.createDataFrame(rows, "stat string, label string, n bigint")
+    out = sorted(tuple(r) for r in R.cap_some(counts, ["a"], 2).collect())
+    assert out == [("a", "x", 3), ("a", "y", 3), ("b", "x", 1), ("b", "y", 2), ("b", "z", 5)]
