@@ -8,7 +8,7 @@ document format needs nothing but a function that produces this schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sieve.functions.text import hash16, normalize_text, py_str_double, strip_ws
@@ -134,6 +134,28 @@ def pdf_table_cells(grids: DataFrame) -> DataFrame:
     return as_cells(out)
 
 
+def line_anchors(words: DataFrame, y_tol: float = 2.5) -> DataFrame:
+    """The top of each line's first word, per (source_path, page).
+
+    Lines are anchored, not chained: walking the page's distinct tops in
+    order, a top more than ``y_tol`` below the current anchor starts a new
+    line. That walk is sequential, so it is a fold; it runs over the sorted
+    distinct tops of one page only (one double per top), and the anchor list
+    grows only when a line starts.
+    """
+    tops = (words.where(F.col("x0").isNotNull() & F.col("top").isNotNull())
+            .groupBy("source_path", "page").agg(F.array_sort(F.collect_set("top")).alias("tops")))
+    tol = F.lit(float(y_tol))
+    init = F.struct(F.lit(None).cast("double").alias("last"), F.array().cast("array<double>").alias("anchors"))
+
+    def step(acc, t):
+        new = acc["last"].isNull() | (t - acc["last"] > tol)
+        return F.struct(F.when(new, t).otherwise(acc["last"]).alias("last"),
+                        F.when(new, F.concat(acc["anchors"], F.array(t))).otherwise(acc["anchors"]).alias("anchors"))
+
+    return tops.select("source_path", "page", F.explode(F.aggregate("tops", init, step)["anchors"]).alias("anchor_top"))
+
+
 def assemble_lines(words: DataFrame, y_tol: float = 2.5) -> DataFrame:
     """Group a page's words into lines.
 
@@ -143,60 +165,32 @@ def assemble_lines(words: DataFrame, y_tol: float = 2.5) -> DataFrame:
     with tolerance 2.5 give lines at 0, 4 and 9. Each line's words are ordered
     by x0, normalised and joined by one space; empty lines are dropped.
 
-    The fold runs per page inside one task (a page is small and bounded), after
-    a single shuffle on (source_path, page).
+    A word belongs to the line of the largest anchor at or above it, found
+    with a running "last anchor" over the page's rows (sorted and spillable,
+    no page-sized array of words). Words are gathered per line only to build
+    the line's text.
     """
     boxed = words.where(F.col("x0").isNotNull() & F.col("top").isNotNull())
-    pages = boxed.groupBy("source_path", "page").agg(
-        F.array_sort(F.collect_list(F.struct("top", "x0", "text"))).alias("w")
-    )
-    tol = F.lit(float(y_tol))
-    init = F.struct(F.lit(None).cast("double").alias("anchor"),
-                    F.array().cast("array<double>").alias("anchors"))
-
-    def step(acc, w):
-        new_anchor = F.when(acc["anchor"].isNull() | (F.abs(w["top"] - acc["anchor"]) > tol), w["top"]).otherwise(
-            acc["anchor"])
-        return F.struct(new_anchor.alias("anchor"),
-                        F.concat(acc["anchors"], F.array(new_anchor)).alias("anchors"))
-
-    folded = pages.select(
-        "source_path", "page", "w",
-        F.aggregate("w", init, step)["anchors"].alias("anchors"),
-    )
-    tagged = folded.select(
-        "source_path", "page",
-        F.arrays_zip(F.col("w").alias("w"), F.col("anchors").alias("a")).alias("wa"),
-        F.array_distinct("anchors").alias("line_anchors"),
-    )
-    lines = tagged.select(
-        "source_path", "page",
-        F.explode(F.transform(
-            "line_anchors",
-            lambda a: F.struct(
-                a.alias("anchor_top"),
-                F.array_join(
-                    F.filter(
-                        F.transform(
-                            F.array_sort(F.transform(F.filter("wa", lambda x: x["a"] == a),
-                                                     lambda x: F.struct(x["w"]["x0"].alias("x0"),
-                                                                        x["w"]["text"].alias("text")))),
-                            lambda x: normalize_text(x["text"]),
-                        ),
-                        lambda s: s != "",
-                    ),
-                    " ",
-                ).alias("text"),
-            ),
-        )).alias("line"),
-    )
+    marks = line_anchors(words, y_tol).select(
+        "source_path", "page", F.col("anchor_top").alias("top"), F.lit(0).alias("_kind"), "anchor_top",
+        F.lit(None).cast("double").alias("x0"), F.lit(None).cast("string").alias("text"))
+    placed = boxed.select("source_path", "page", "top", F.lit(1).alias("_kind"),
+                          F.lit(None).cast("double").alias("anchor_top"), "x0", "text")
+    w = (Window.partitionBy("source_path", "page").orderBy("top", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    assigned = (marks.unionByName(placed)
+                .withColumn("anchor_top", F.last("anchor_top", ignorenulls=True).over(w))
+                .where(F.col("_kind") == 1))
+    lines = assigned.groupBy("source_path", "page", "anchor_top").agg(
+        F.array_sort(F.collect_list(F.struct("x0", "text"))).alias("w"))
+    text = F.array_join(F.filter(F.transform("w", lambda x: normalize_text(x["text"])), lambda t: t != ""), " ")
     return lines.select(
         "source_path",
         "page",
-        F.col("line.anchor_top").alias("anchor_top"),
+        "anchor_top",
         F.concat(F.lit("line::page="), F.col("page").cast("string"), F.lit("::"),
-                 F.bround(F.col("line.anchor_top"), 0).cast("bigint").cast("string")).alias("line_id"),
-        F.col("line.text").alias("text"),
+                 F.bround(F.col("anchor_top"), 0).cast("bigint").cast("string")).alias("line_id"),
+        text.alias("text"),
     ).where(F.col("text") != "")
 
 

@@ -90,3 +90,37 @@ def test_replay_matches_brute_force(spark, small_dir):
         listed |= added
     assert {d: (r.n_checks, r.n_list_hits, r.n_model_positive, r.n_added) for d, r in got.items()} == expect
     assert os.path.isdir(store.additions)
+
+
+def _py_normalize(s):
+    for ch in "​‌‍﻿⁠":
+        s = s.replace(ch, "")
+    for ch in "‐‑‒–—":
+        s = s.replace(ch, "-")
+    return " ".join(s.split())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lines_match_a_sequential_scan(spark, data_root, folder):
+    words = load(spark, os.path.join(data_root, folder), "pdf_words")
+    pages = collections.defaultdict(list)
+    for r in words.collect():
+        if r.x0 is not None and r.top is not None:
+            pages[(r.source_path, r.page)].append(r)
+    expect = set()
+    for (path, page), ws in pages.items():
+        ws.sort(key=lambda r: (r.top, r.x0))
+        lines, anchor = [], None
+        for r in ws:
+            if anchor is None or abs(r.top - anchor) > 2.5:
+                anchor = r.top
+                lines.append((anchor, []))
+            lines[-1][1].append(r)
+        for a, members in lines:
+            members.sort(key=lambda r: (r.x0, r.text))
+            text = " ".join(t for t in (_py_normalize(m.text) for m in members) if t)
+            if text:
+                expect.add((path, page, a, text))
+    got = {(r.source_path, r.page, r.anchor_top, r.text)
+           for r in intake.assemble_lines(spark, os.path.join(data_root, folder)).collect()}
+    assert got == expect
