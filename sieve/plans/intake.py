@@ -522,3 +522,41 @@ SEOUL_AGE_SEX_COUNTS_SQL = _PREPARED_PEOPLE + """
 SELECT age_band AS x, gender AS category, COUNT(*) AS value, (SELECT COUNT(*) FROM k) AS total
 FROM k GROUP BY 1, 2
 """
+
+WORD_CELLS_SQL = f"""
+WITH w AS (
+  SELECT *, regexp_replace(text, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS t FROM pdf_words)
+SELECT substr(sha256(concat_ws('||', source_path, 'pdf_text', CAST(page AS VARCHAR),
+                               coalesce(CAST(x0 AS VARCHAR), 'None'), coalesce(CAST(top AS VARCHAR), 'None'), t)),
+              1, 16) AS id,
+       source_path, 'pdf_text' AS source_type, 'page=' || page AS container, CAST(NULL AS BIGINT) AS row,
+       CAST(NULL AS INTEGER) AS col, '' AS header,
+       CASE WHEN x0 IS NOT NULL AND top IS NOT NULL THEN [x0, top, x1, bottom] END AS bbox, t AS text
+FROM w WHERE t <> ''
+"""
+
+ENRICHED_PEOPLE_SQL = f"""
+WITH p AS (
+  SELECT *, regexp_replace(coalesce(rrn, ''), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS s,
+         regexp_replace(phone, '[^0-9]', '', 'g') AS pd, regexp_replace(card, '[^0-9]', '', 'g') AS cd
+  FROM person_rows),
+d AS (
+  SELECT *, CASE WHEN regexp_matches(s, '^[0-9]{{6}}-?[0-9]{{7}}$') THEN replace(s, '-', '') END AS g FROM p),
+e AS (
+  SELECT *,
+         CASE WHEN substr(g, 7, 1) IN ('1', '3') THEN '남' WHEN substr(g, 7, 1) IN ('2', '4') THEN '여' END AS gender,
+         CASE WHEN substr(g, 7, 1) IN ('1', '2') THEN 1900 + CAST(substr(g, 1, 2) AS INTEGER)
+              WHEN substr(g, 7, 1) IN ('3', '4') THEN 2000 + CAST(substr(g, 1, 2) AS INTEGER) END AS birth_year,
+         substr(g, 3, 2) AS birth_month
+  FROM d)
+SELECT source_path, container, row, gender, birth_year, birth_month, 2025 - birth_year AS age,
+       CAST(floor((2025 - birth_year) / 10.0) * 10 AS BIGINT) || 's' AS age_band,
+       nullif(regexp_extract(regexp_replace(address, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g'), '^[^{_WS_CHARS}]+', 0), '')
+         AS region_first,
+       nullif(regexp_extract(driver_license, '^([0-9]{{2}})-', 1), '') AS dl_region,
+       nullif(regexp_extract(email, '@(.+)$', 1), '') AS email_domain,
+       nullif(left(pd, 3), '') AS phone_first3, nullif(left(pd, 2), '') AS phone_first2,
+       nullif(upper(left(passport, 1)), '') AS passport_head, nullif(left(cd, 4), '') AS card_bin4,
+       nullif(left(regexp_replace(name, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g'), 1), '') AS family_name
+FROM e
+"""

@@ -16,6 +16,8 @@ CASES = [
     (intake.dl_region_names, intake.DL_REGION_NAMES_SQL),
     (intake.table_to_cells, intake.PERSON_CELLS_SQL),
     (intake.pdf_table_cells, intake.TABLE_CELLS_SQL),
+    (intake.pdf_word_cells, intake.WORD_CELLS_SQL),
+    (intake.enrich_people, intake.ENRICHED_PEOPLE_SQL),
     (intake.count_all, intake.FEMALE_COUNT_SQL),
     (intake.value_counts, intake.AGE_BAND_COUNTS_SQL),
     (intake.crosstab_dense, intake.AGE_SEX_DENSE_SQL),
