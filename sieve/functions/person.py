@@ -138,10 +138,3 @@ def email_domain(email: Column) -> Column:
     """Text after the first '@', case kept; null when empty or absent."""
     return F.nullif(F.regexp_extract(email, "@(.+)$", 1), F.lit(""))
 
-
-def digits_only(c: Column) -> Column:
-    return F.regexp_replace(c, "[^0-9]", "")
-
-
-def nonempty(c: Column) -> Column:
-    return F.nullif(c, F.lit(""))

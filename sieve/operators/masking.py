@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sieve.functions.detect import pii_type
 from sieve.functions.mask import mask_by_type, parse_types
 from sieve.functions.text import normalize_text, strip_ws
-from sieve.operators.findings import FINDING_COLUMNS
 from sieve.operators.rows import keep_where
 
 OUTPUT_MODES = ("both", "masked_only", "replace")
@@ -114,4 +113,4 @@ def residual_pii(masked: DataFrame) -> DataFrame:
 
 
 __all__ = ["mask_findings", "mask_person_table", "apply_masks", "mask_apply_report", "reconcile_ids",
-           "residual_pii", "OUTPUT_MODES", "FINDING_COLUMNS"]
+           "residual_pii", "OUTPUT_MODES"]

@@ -22,7 +22,6 @@ BLOCKLIST_SCHEMA = T.StructType([
 
 AS_OF_UTC = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 LIST_ORDER = {"benign": 0, "phishing": 1}
-SEED = 42
 
 
 def _list_rank(list_name: Column) -> Column:

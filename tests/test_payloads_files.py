@@ -5,8 +5,6 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import functions as F
-
 from sieve.operators import payloads as PL
 from sieve.sources import files as FS
 from sieve.sources import xlsx as X
