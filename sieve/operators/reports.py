@@ -17,6 +17,12 @@ from sieve.functions.text import WS, digits_only_ascii, is_blank, strip_ws
 EMPTY_LABEL = "(빈값)"
 
 
+def sort_counts(counts: DataFrame) -> DataFrame:
+    """Counts in label order: by x, then category when present, compared as text (so 100s+ precedes 10s)."""
+    keys = [k for k in ("x", "category") if k in counts.columns]
+    return counts.orderBy(*[F.col(k).cast("string").asc_nulls_first() for k in keys])
+
+
 def count_all(df: DataFrame) -> DataFrame:
     """One row ('all', n) even when n is 0."""
     return df.agg(F.count("*").alias("value")).select(F.lit("all").alias("x"), "value")

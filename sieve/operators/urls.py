@@ -106,13 +106,23 @@ def balance_classes(merged: DataFrame, key: str = "url") -> DataFrame:
 # ---- blocklist ------------------------------------------------------------
 
 def read_blocklist(spark: SparkSession, *paths: str) -> DataFrame:
-    """The union of the blocklist tables that exist among ``paths``; none gives an empty table."""
+    """The union of the blocklist tables that exist among ``paths``; none gives an empty table.
+
+    A path ending in ``.csv`` is a one-column list with a header line (``url``),
+    read as text; anything else is a Parquet table with ``url`` and ``listed_at``.
+    """
     found = [p for p in paths if p and exists(spark, p)]
     if not found:
         return spark.createDataFrame([], BLOCKLIST_SCHEMA)
     out = None
     for p in found:
-        df = spark.read.parquet(p).select(F.col("url").cast("string"), F.col("listed_at").cast("timestamp"))
+        if p.lower().rstrip("/").endswith(".csv"):
+            df = (spark.read.schema("url string").option("header", True)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(p)
+                  .where(F.col("url").isNotNull())
+                  .select("url", F.lit(None).cast("timestamp").alias("listed_at")))
+        else:
+            df = spark.read.parquet(p).select(F.col("url").cast("string"), F.col("listed_at").cast("timestamp"))
         out = df if out is None else out.unionByName(df)
     return out
 

@@ -38,10 +38,15 @@ def write_jsonl(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("ignoreNullFields", False).option("encoding", "UTF-8").json(path)
 
 
-def _csv_options(io):
+# Null marker for reading: an empty field is null, a quoted empty field ("") stays an empty string.
+_READ_NULL = "\u0000"
+
+
+def _csv_options(io, reading: bool = False):
     """Header line, doubled quotes, UTF-8, and edge spaces kept (Spark trims them by default)."""
-    return (io.option("header", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    io = (io.option("header", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    return io.option("nullValue", _READ_NULL) if reading else io
 
 
 def write_findings_csv(findings: DataFrame, path: str) -> None:
@@ -57,7 +62,22 @@ def write_findings_csv(findings: DataFrame, path: str) -> None:
 def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """CSV files with a header, every column read as text; fields may span lines."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return _csv_options(spark.read.schema(schema)).option("multiLine", True).csv(path)
+    return _csv_options(spark.read.schema(schema), reading=True).option("multiLine", True).csv(path)
+
+
+def read_findings_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Cells or findings written as CSV, typed back: row and col as integers, bbox parsed from its JSON text.
+
+    A value that does not parse (say, a row of ``1.5``) becomes null instead of failing the read.
+    """
+    cols = columns or FINDING_COLUMNS
+    raw = read_csv_strings(spark, path, cols)
+    typed = {
+        "row": F.col("row").try_cast("bigint"),
+        "col": F.col("col").try_cast("int"),
+        "bbox": F.from_json(F.col("bbox"), "array<double>"),
+    }
+    return raw.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in cols])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -94,7 +114,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"unsupported file type {ext!r}: {path}")
     kind = TABLE_FORMATS[ext]
     if kind == "csv":
-        return _csv_options(spark.read).option("inferSchema", False).option("multiLine", True).csv(path)
+        return _csv_options(spark.read, reading=True).option("inferSchema", False).option("multiLine", True).csv(path)
     if kind == "json":
         return spark.read.option("multiLine", True).json(path)
     if kind == "jsonl":

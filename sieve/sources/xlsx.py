@@ -336,12 +336,14 @@ def first_sheet_table(spark: SparkSession, path: str) -> DataFrame:
     return rows.groupBy("row").pivot("header").agg(F.first("text")).orderBy("row")
 
 
-def write_patched(spark: SparkSession, paths: list[str], edits: DataFrame, out_dir: str) -> DataFrame:
+def write_patched(spark: SparkSession, paths: list[str], edits: DataFrame, out_dir: str,
+                  dry_run: bool = False) -> DataFrame:
     """Write a masked copy of each workbook under ``paths`` that has edits.
 
     ``edits`` holds (source_path, container, row, col, new_text). Edits are
     grouped per file and joined to the file's bytes, and each copy is written
-    by the task that patched it. Returns one row per file.
+    by the task that patched it. Returns one row per file; with ``dry_run``
+    the copies are patched and counted but nothing is written.
     """
     per_file = edits.groupBy("source_path").agg(
         F.collect_list(F.struct("container", "row", "col", "new_text")).alias("edits"))
@@ -359,8 +361,9 @@ def write_patched(spark: SparkSession, paths: list[str], edits: DataFrame, out_d
                 try:
                     e = [(x["container"], x["row"], x["col"], x["new_text"]) for x in file_edits]
                     data, applied, skipped = patch_workbook(bytes(content), e)
-                    write_bytes(target, data)
-                    rows.append((src, target, applied, skipped, None))
+                    if not dry_run:
+                        write_bytes(target, data)
+                    rows.append((src, None if dry_run else target, applied, skipped, None))
                 except Exception as ex:  # one broken file does not stop the others
                     rows.append((src, None, 0, 0, f"{type(ex).__name__}: {ex}"[:500]))
             yield pd.DataFrame(rows, columns=["source_path", "output_path", "applied", "skipped", "error"])

@@ -77,3 +77,38 @@ def test_jsonl_and_csv_round_trips(spark):
     csv = FS.read_csv_strings(spark, os.path.join(folder, "c"), FS.FINDING_COLUMNS).orderBy("id").collect()
     assert csv[0].text == ' 홍"길동​ ' and csv[0].row == "1" and csv[0].bbox is None
     assert csv[1].bbox == "[50.0,10.0,70.0,20.0]" and csv[1].text == "a,b\nc" and csv[1].row is None
+
+
+def test_findings_csv_reads_back_typed(spark):
+    folder = tempfile.mkdtemp(prefix="sieve-csv-")
+    rows = [("i1", "email", "p", "pdf_text", "page=1", None, None, "", [50.0, 10.0, 70.0, 20.0], "x@y.example"),
+            ("i2", "name", "p", "xlsx", "s", 3, 2, "성명", None, "홍길동")]
+    df = spark.createDataFrame(rows, FS.FINDING_SCHEMA)
+    FS.write_findings_csv(df, os.path.join(folder, "f"))
+    back = FS.read_findings_csv(spark, os.path.join(folder, "f"))
+    assert back.schema.simpleString() == df.schema.simpleString()
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_blocklist_skips_its_header(spark):
+    from sieve.operators import urls as UR
+    folder = tempfile.mkdtemp(prefix="sieve-blcsv-")
+    path = os.path.join(folder, "blocklist.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("url\nhttp://bad.example.com\n https://go.example/AbC \n")
+    got = sorted(r.url for r in UR.read_blocklist(spark, path, os.path.join(folder, "absent")).collect())
+    assert got == [" https://go.example/AbC ", "http://bad.example.com"]
+    assert UR.read_blocklist(spark, os.path.join(folder, "absent")).count() == 0
+
+
+def test_dry_run_writes_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="sieve-dry-")
+    src = os.path.join(folder, "in", "a.xlsx")
+    X.write_bytes(src, X.build_workbook({"s": [["성명"], ["홍길동"]]}))
+    edits = spark.createDataFrame([(src, "s", 1, 1, "홍*동")],
+                                  "source_path string, container string, row bigint, col int, new_text string")
+    out = os.path.join(folder, "out")
+    got = X.write_patched(spark, [os.path.join(folder, "in")], edits, out, dry_run=True).collect()
+    assert [(r.applied, r.skipped, r.output_path) for r in got] == [(1, 0, None)] and not os.path.exists(out)
+    got = X.write_patched(spark, [os.path.join(folder, "in")], edits, out).collect()
+    assert X.decode_workbook(open(got[0].output_path, "rb").read()) == [("s", 1, 1, "성명", "홍*동")]

@@ -94,3 +94,8 @@ def test_cap_some_keeps_top_k_of_capped_stats_only(spark):
     counts = spark.createDataFrame(rows, "stat string, label string, n bigint")
     out = sorted(tuple(r) for r in R.cap_some(counts, ["a"], 2).collect())
     assert out == [("a", "x", 3), ("a", "y", 3), ("b", "x", 1), ("b", "y", 2), ("b", "z", 5)]
+
+
+def test_sort_counts_orders_labels_as_text(spark):
+    counts = spark.createDataFrame([("10s", 1), ("100s+", 2), ("9s", 3)], "x string, value bigint")
+    assert [r.x for r in R.sort_counts(counts).collect()] == ["100s+", "10s", "9s"]
