@@ -112,3 +112,32 @@ def test_dry_run_writes_nothing(spark):
     assert [(r.applied, r.skipped, r.output_path) for r in got] == [(1, 0, None)] and not os.path.exists(out)
     got = X.write_patched(spark, [os.path.join(folder, "in")], edits, out).collect()
     assert X.decode_workbook(open(got[0].output_path, "rb").read()) == [("s", 1, 1, "성명", "홍*동")]
+
+
+def _shared_strings_workbook(values):
+    """A workbook whose cells point into sharedStrings.xml, as spreadsheet programs write them."""
+    ns = X.NS
+    sst = "".join(f"<si><t>{v}</t></si>" for v in values)
+    cells = "".join(f'<row r="{i + 1}"><c r="A{i + 1}" t="s" s="3"><v>{i}</v></c></row>' for i in range(len(values)))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(X.build_workbook({"s": [["x"]]}))) as src, zipfile.ZipFile(buf, "w") as z:
+        for item in src.infolist():
+            data = src.read(item.filename)
+            if item.filename == "xl/worksheets/sheet1.xml":
+                data = f'<worksheet xmlns="{ns}"><sheetData>{cells}</sheetData></worksheet>'.encode()
+            z.writestr(item, data)
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}">{sst}</sst>')
+    return buf.getvalue()
+
+
+def test_patch_blanks_unused_shared_strings_and_keeps_style():
+    # Made-up values: a header, a fake resident number and a non-personal note.
+    data = _shared_strings_workbook(["주민번호", "900101-1234567", "비고"])
+    assert X.decode_workbook(data) == [("s", 1, 1, "주민번호", "900101-1234567"), ("s", 2, 1, "주민번호", "비고")]
+    out, applied, skipped = X.patch_workbook(data, [("s", 1, 1, "900101-1******")])
+    assert (applied, skipped) == (1, 0)
+    z = zipfile.ZipFile(io.BytesIO(out))
+    everything = b"".join(z.read(n) for n in z.namelist())
+    assert b"1234567" not in everything and "비고".encode() in everything
+    assert b's="3"' in z.read("xl/worksheets/sheet1.xml")
+    assert X.decode_workbook(out) == [("s", 1, 1, "주민번호", "900101-1******"), ("s", 2, 1, "주민번호", "비고")]
