@@ -216,3 +216,21 @@ def column_profile(cells: DataFrame, findings: DataFrame) -> DataFrame:
     return out.select(*key, "n_cells", nf.alias("n_findings"),
                       F.try_divide(nf.cast("double"), F.col("n_cells").cast("double")).alias("share"),
                       "main_type")
+
+
+def mask_uniqueness(masked: DataFrame) -> DataFrame:
+    """Per type: distinct masked values, and how many of them come from exactly one original value.
+
+    ``masked`` holds ``text`` (the detected value) and ``masked_text``. A
+    masked value with a single source still points at one person's value,
+    so the share of such values measures what the partial masks leave
+    exposed. Counting distinct sources is a two-level aggregation (by value,
+    then by masked value), so a masked value shared by millions of rows is
+    pre-aggregated before it is shuffled.
+    """
+    per_value = masked.groupBy("pii_type", "masked_text").agg(F.count_distinct("text").alias("n_sources"))
+    return (
+        per_value.groupBy("pii_type")
+        .agg(F.count("*").alias("n_masked_values"), F.count_if(F.col("n_sources") == 1).alias("n_single_source"))
+        .withColumn("share_single_source", F.col("n_single_source") / F.col("n_masked_values"))
+    )

@@ -307,6 +307,11 @@ def top_k_counts(spark, data_dir):
     return R.top_k(counts, ["source_path"], 10)
 
 
+def mask_uniqueness(spark, data_dir):
+    """How many masked values of each type still identify a single original value."""
+    return R.mask_uniqueness(M.mask_findings(findings(spark, data_dir), output_mode="both"))
+
+
 def column_pii_profile(spark, data_dir):
     cells = sheet_cells(spark, data_dir)
     return R.column_profile(cells, sheet_findings(spark, data_dir))

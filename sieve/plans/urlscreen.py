@@ -171,6 +171,21 @@ def save_load_model(spark, data_dir):
 
 # ---- blocklist and screening ---------------------------------------------
 
+def model_positive_rate_by_day(spark, data_dir, preset: ML.Preset = ML.SERVED):
+    """Per UTC day of checked_at: unlisted parseable checks the model scored, and the share it flagged.
+
+    A sudden change in the share is the first sign that the traffic no
+    longer looks like the corpus the model was trained on.
+    """
+    marked = UR.mark_listed(checks(spark, data_dir), blocklist(spark, data_dir)).where(~F.col("listed"))
+    scored = ML.score(fitted(spark, data_dir, preset), marked).where(F.col("probability").isNotNull())
+    return (
+        scored.groupBy(UR.utc_day(F.col("checked_at")).alias("day"))
+        .agg(F.count("*").alias("n_scored"), F.count_if(F.col("prediction") == 1).alias("n_positive"))
+        .withColumn("share_positive", F.col("n_positive") / F.col("n_scored"))
+    )
+
+
 def load_blocklist(spark, data_dir):
     return UR.load_blocklist(blocklist(spark, data_dir))
 

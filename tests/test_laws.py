@@ -124,3 +124,34 @@ def test_lines_match_a_sequential_scan(spark, data_root, folder):
     got = {(r.source_path, r.page, r.anchor_top, r.text)
            for r in intake.assemble_lines(spark, os.path.join(data_root, folder)).collect()}
     assert got == expect
+
+
+def test_mask_uniqueness_matches_brute_force(spark, small_dir):
+    from sieve.operators import masking as M
+    both = M.mask_findings(intake.findings(spark, small_dir), output_mode="both").collect()
+    sources = collections.defaultdict(set)
+    for r in both:
+        sources[(r.pii_type, r.masked_text)].add(r.text)
+    expect = collections.defaultdict(lambda: [0, 0])
+    for (t, _), s in sources.items():
+        expect[t][0] += 1
+        expect[t][1] += len(s) == 1
+    got = {r.pii_type: [r.n_masked_values, r.n_single_source] for r in intake.mask_uniqueness(spark, small_dir).collect()}
+    assert got == dict(expect)
+
+
+def test_positive_rate_matches_screening(spark, small_dir):
+    model = urlscreen.fitted(spark, small_dir, SMALL)
+    checks = urlscreen.checks(spark, small_dir)
+    from sieve.operators import screening as S
+    screened = S.screen(checks, urlscreen.blocklist(spark, small_dir), model).join(
+        checks.select("check_id", "checked_at"), "check_id").collect()
+    expect = collections.defaultdict(lambda: [0, 0])
+    for r in screened:
+        if r.source == "model":
+            day = r.checked_at.astimezone(__import__("datetime").timezone.utc).date()
+            expect[day][0] += 1
+            expect[day][1] += r.verdict == "malicious"
+    rate = urlscreen.model_positive_rate_by_day(spark, small_dir, SMALL)
+    got = {r.day: [r.n_scored, r.n_positive] for r in rate.collect()}
+    assert got == dict(expect)
