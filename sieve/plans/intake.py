@@ -355,6 +355,21 @@ def scan_documents(spark, data_dir):
     return scan_manifest(cells, found)
 
 
+def scan_workbooks(spark: SparkSession, roots: list[str], dedupe_mode: str = "by_location") -> tuple:
+    """Scan workbook files end to end: decode, detect, and report per file.
+
+    Returns (cells, findings, manifest). Cells and findings are written once
+    to the shared folder; a file that cannot be decoded becomes a manifest
+    row with its error and zero counts, and the other files go on.
+    """
+    from sieve.sources import xlsx as X
+    decoded = cut_lineage(spark, X.xlsx_cells(spark, roots), "scan-decoded")
+    cells = decoded.where(F.col("error").isNull()).drop("error")
+    errors = decoded.where(F.col("error").isNotNull()).select("source_path", "error")
+    found = cut_lineage(spark, FD.detect_pii(cells, dedupe_mode=dedupe_mode, inline=False), "scan-findings")
+    return cells, found, scan_manifest(cells, found, errors)
+
+
 def scan_manifest(cells: DataFrame, found: DataFrame, errors: DataFrame | None = None) -> DataFrame:
     """One row per file: n_cells, pii_rows and error (files that failed count 0 and 0)."""
     n_cells = cells.groupBy("source_path").agg(F.count("*").alias("n_cells"))

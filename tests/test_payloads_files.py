@@ -141,3 +141,18 @@ def test_patch_blanks_unused_shared_strings_and_keeps_style():
     assert b"1234567" not in everything and "비고".encode() in everything
     assert b's="3"' in z.read("xl/worksheets/sheet1.xml")
     assert X.decode_workbook(out) == [("s", 1, 1, "주민번호", "900101-1******"), ("s", 2, 1, "주민번호", "비고")]
+
+
+def test_workbook_scan_reports_broken_files_as_rows(spark):
+    from sieve.plans import intake
+    folder = tempfile.mkdtemp(prefix="sieve-scan-")
+    # Made-up people for the test.
+    X.write_bytes(os.path.join(folder, "a", "people.xlsx"),
+                  X.build_workbook({"s": [["성명", "연락처", "비고"], ["홍길동", "010-1234-5678", "메모"]]}))
+    X.write_bytes(os.path.join(folder, "b", "empty.xlsx"), X.build_workbook({"s": [["비고"], ["메모"]]}))
+    with open(os.path.join(folder, "b", "broken.XLSX"), "wb") as f:
+        f.write(b"PK\x03\x04 deliberately truncated archive for the test")
+    cells, found, manifest = intake.scan_workbooks(spark, [folder])
+    got = {os.path.basename(r.source_path): (r.n_cells, r.pii_rows, r.error is None) for r in manifest.collect()}
+    assert got == {"people.xlsx": (3, 2, True), "empty.xlsx": (1, 0, True), "broken.XLSX": (0, 0, False)}
+    assert sorted(r.pii_type for r in found.collect()) == ["name", "phone"]
