@@ -126,9 +126,15 @@ def train_test_split(spark, data_dir):
 # ---- models --------------------------------------------------------------
 
 def train_url_model(spark, data_dir):
-    """Hold-out scores of the served model; the fitted pipeline is also saved."""
-    ML.save(spark, fitted(spark, data_dir), "served")
-    return _holdout(spark, data_dir, ML.SERVED)
+    """Hold-out scores of the served model.
+
+    The fitted pipeline (feature stage included) is saved, and its hold-out
+    report (accuracy, per-class precision, recall, F1) is written beside it.
+    """
+    path = ML.save(spark, fitted(spark, data_dir), "served")
+    holdout = cut_lineage(spark, _holdout(spark, data_dir, ML.SERVED), "served-holdout")
+    ML.classification_report(holdout).write.mode("errorifexists").parquet(path + "-report")
+    return holdout
 
 
 def train_url_model_whois_dns(spark, data_dir):
