@@ -7,8 +7,8 @@ pipeline saves the feature stage with the trees, so a loaded model scores a
 URL exactly as the one in memory.
 
 Training reads the URL with ``normalize`` on (trimmed, http/https prefix
-dropped); serving reads it as written. That asymmetry is the served model's
-contract and is kept: ``model_url`` is chosen by the caller.
+dropped); serving reads it as written. That asymmetry is part of how the
+served model is defined and is kept: ``model_url`` is chosen by the caller.
 
 Host lookups (domain age, SOA TTL) are not part of the feature stage: they
 come from a snapshot table joined before the pipeline, as columns
