@@ -31,6 +31,7 @@ LINE_TOLERANCE = 2.5
 # ---- shared stages -------------------------------------------------------
 
 def sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracted spreadsheet cells, typed to the cell schema."""
     return C.as_cells(load(spark, data_dir, "sheet_cells"))
 
 
@@ -47,18 +48,22 @@ def findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings of spreadsheet cells only (no PDF lines, so no inline names)."""
     return FD.detect_pii(sheet_cells(spark, data_dir), inline=False)
 
 
 def masked_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All findings with their text replaced by its mask."""
     return M.mask_findings(findings(spark, data_dir))
 
 
 def masked_sheet_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spreadsheet findings with their text replaced by its mask."""
     return M.mask_findings(sheet_findings(spark, data_dir))
 
 
 def people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide person table, one row per person."""
     return load(spark, data_dir, "person_rows")
 
 
@@ -87,22 +92,27 @@ def table_to_cells(spark, data_dir):
 
 
 def pdf_word_cells(spark, data_dir):
+    """PDF words as cells: trimmed, blanks dropped, box kept as bbox."""
     return C.pdf_word_cells(load(spark, data_dir, "pdf_words"))
 
 
 def pdf_table_cells(spark, data_dir):
+    """PDF table grids as cells, the first grid row serving as the header."""
     return C.pdf_table_cells(load(spark, data_dir, "pdf_grids"))
 
 
 def assemble_lines(spark, data_dir):
+    """PDF words grouped into text lines per page (tolerance 2.5 points, anchored on each line's first word)."""
     return C.assemble_lines(load(spark, data_dir, "pdf_words"), LINE_TOLERANCE)
 
 
 def union_cells(spark, data_dir):
+    """Every cell of every file: sheet cells, PDF words, PDF table cells and assembled lines."""
     return C.as_cells(document_cells(spark, data_dir))
 
 
 def inline_names(spark, data_dir):
+    """Names written inline as '성명: 이름' in assembled PDF lines, one per line."""
     return FD.inline_names(assemble_lines(spark, data_dir))
 
 
@@ -116,12 +126,14 @@ def pii_type_flags(spark, data_dir):
 
 
 def classify_pii_job(spark, data_dir):
+    """Each distinct sheet cell's normalised text and its detector type (first detector wins)."""
     cells = C.distinct_cells(sheet_cells(spark, data_dir))
     norm = normalize_text(F.col("text"))
     return cells.select("id", norm.alias("norm_text"), classify_pii(norm, F.col("header")).alias("pii_type"))
 
 
 def header_fallback_job(spark, data_dir):
+    """Sheet cells the detectors missed that an exact header match still types."""
     cells = C.distinct_cells(sheet_cells(spark, data_dir)).withColumn("_n", normalize_text(F.col("text")))
     typed = cells.withColumn("_c", classify_pii(F.col("_n"), F.col("header"))).withColumn(
         "pii_type", header_fallback(F.col("_n"), F.col("header")))
@@ -130,57 +142,69 @@ def header_fallback_job(spark, data_dir):
 
 
 def detect_pii(spark, data_dir):
+    """Typed, normalised and deduplicated findings of all cells and PDF lines."""
     return findings(spark, data_dir).select(*FD.FINDING_COLUMNS)
 
 
 def dedupe_findings(spark, data_dir):
+    """Sheet findings deduplicated by location and type, keeping the first in a fixed order."""
     return FD.dedupe_findings(FD.typed_findings(sheet_cells(spark, data_dir), inline=False), "by_location")
 
 
 def dedupe_findings_by_text(spark, data_dir):
+    """Sheet findings merged by equal type and value within one column of one sheet."""
     return FD.dedupe_findings(FD.typed_findings(sheet_cells(spark, data_dir), inline=False), "by_text")
 
 
 def drop_audit(spark, data_dir):
+    """Sheet cells rejected by detection or by dedupe, with the reason; findings plus drops cover every cell."""
     return FD.drop_audit(sheet_cells(spark, data_dir), inline=False).select(
         "id", "source_path", "container", "row", "col", "header", "text", "pii_type", "drop_reason", "norm_text")
 
 
 def duplicate_locations(spark, data_dir):
+    """Sheet locations that carry more than one typed row, with their types and texts."""
     return FD.duplicate_locations(sheet_cells(spark, data_dir))
 
 
 # ---- masking -------------------------------------------------------------
 
 def mask_findings(spark, data_dir):
+    """Every finding with its text masked by its type; rows and ids unchanged."""
     return masked_findings(spark, data_dir).select(*FD.FINDING_COLUMNS)
 
 
 def mask_person_table(spark, data_dir):
+    """The wide person table with every personal field masked by its type."""
     return M.mask_person_table(people(spark, data_dir))
 
 
 def reconcile_ids(spark, data_dir):
+    """One row checking that masking kept every finding: counts and missing or extra ids."""
     before = findings(spark, data_dir)
     return M.reconcile_ids(before, M.mask_findings(before))
 
 
 def residual_pii_after_masking(spark, data_dir):
+    """Masked findings whose masked text is still detected as personal data."""
     both = M.mask_findings(findings(spark, data_dir), output_mode="both")
     return M.residual_pii(both)
 
 
 def _sheet_edits(spark, data_dir) -> DataFrame:
+    """Sheet findings with the detected text and its mask side by side."""
     return M.mask_findings(sheet_findings(spark, data_dir), output_mode="both")
 
 
 def apply_masks_to_cells(spark, data_dir):
+    """Each sheet cell with its new text: the mask where the cell still holds the detected value."""
     cells = sheet_cells(spark, data_dir).select("source_path", "container", "row", "col", "text")
     locs = cells.groupBy("source_path", "container", "row", "col").agg(F.min("text").alias("text"))
     return M.apply_masks(locs, _sheet_edits(spark, data_dir))
 
 
 def mask_apply_report(spark, data_dir):
+    """Per workbook: mask edits counted, applied and skipped."""
     edits = _sheet_edits(spark, data_dir)
     return M.mask_apply_report(edits, apply_masks_to_cells(spark, data_dir))
 
@@ -188,21 +212,25 @@ def mask_apply_report(spark, data_dir):
 # ---- people --------------------------------------------------------------
 
 def map_headers(spark, data_dir):
+    """Each distinct sheet header with the person field it fills (exact match) and its cell count."""
     cells = sheet_cells(spark, data_dir)
     return cells.groupBy("header").agg(F.count("*").alias("n_cells")).select(
         "header", PP.header_field(F.col("header")).alias("field"), "n_cells")
 
 
 def pivot_people(spark, data_dir):
+    """Masked sheet findings turned into one row per person with six named fields."""
     return PP.pivot_people(masked_sheet_findings(spark, data_dir))
 
 
 def prepare_people(spark, data_dir):
+    """Person rows with sex, birth year, age band and official region name (lenient RRN rule)."""
     return PP.prepare_people(people(spark, data_dir), AS_OF).select(
         "source_path", "container", "row", "gender", "birth_year", "age_band", "region")
 
 
 def enrich_people(spark, data_dir):
+    """Person rows with strict-rule RRN attributes and per-field labels for ad hoc counts."""
     return PP.enrich_people(people(spark, data_dir), AS_OF).select(
         "source_path", "container", "row", "gender", "birth_year", "birth_month", "age", "age_band",
         "region_first", "dl_region", "email_domain", "phone_first3", "phone_first2", "passport_head",
@@ -210,14 +238,17 @@ def enrich_people(spark, data_dir):
 
 
 def decode_rrn(spark, data_dir):
+    """Each distinct resident number decoded under the four rules side by side."""
     return PP.decode_rrn_table(people(spark, data_dir))
 
 
 def dl_region_names(spark, data_dir):
+    """Each distinct licence number with its region code, region name and row count."""
     return PP.dl_region_names(people(spark, data_dir))
 
 
 def filter_people_strict(spark, data_dir):
+    """Enriched people kept by ANDed filters with strict semantics (an example selection)."""
     enriched = PP.enrich_people(people(spark, data_dir), AS_OF)
     kept = apply_filters(enriched, [
         ("gender", "eq", "남"),
@@ -229,6 +260,7 @@ def filter_people_strict(spark, data_dir):
 
 
 def filter_people_lenient(spark, data_dir):
+    """Prepared people kept by ANDed filters with lenient semantics (an example selection)."""
     prepared = PP.prepare_people(people(spark, data_dir), AS_OF)
     kept = apply_filters(prepared, [
         ("region", "CONTAINS", "서울|경기"),
@@ -240,27 +272,33 @@ def filter_people_lenient(spark, data_dir):
 
 
 def count_all(spark, data_dir):
+    """Enriched women counted as one labelled row, 0 when none."""
     enriched = PP.enrich_people(people(spark, data_dir), AS_OF)
     return R.count_all(apply_filters(enriched, [("gender", "eq", "여")]))
 
 
 def value_counts(spark, data_dir):
+    """Enriched people per age band, missing bands labelled."""
     return R.value_counts(PP.enrich_people(people(spark, data_dir), AS_OF), "age_band")
 
 
 def crosstab_dense(spark, data_dir):
+    """Dense age band by sex counts with zero cells filled in."""
     return R.crosstab_dense(PP.enrich_people(people(spark, data_dir), AS_OF), "age_band", "gender")
 
 
 def group_counts(spark, data_dir):
+    """Prepared people per observed (region, sex) pair."""
     return R.group_counts(PP.prepare_people(people(spark, data_dir), AS_OF), ["region", "gender"])
 
 
 def chart_series(spark, data_dir):
+    """Zero-filled region by sex counts with each cell's share, ready for a chart."""
     return R.chart_series(group_counts(spark, data_dir))
 
 
 def demographic_report(spark, data_dir):
+    """People from Seoul by age band and sex, with the grand total on every row."""
     prepared = PP.prepare_people(people(spark, data_dir), AS_OF)
     return R.demographic_report(prepared, region_pattern="서울")
 
@@ -277,24 +315,29 @@ def masked_people_age_sex_counts(spark, data_dir):
 
 
 def profile_people(spark, data_dir):
+    """Seven label distributions describing the person table."""
     return R.profile_people(people(spark, data_dir))
 
 
 # ---- finding reports -----------------------------------------------------
 
 def pii_type_counts(spark, data_dir):
+    """Findings per personal-data type, all eight types listed."""
     return R.type_counts(findings(spark, data_dir))
 
 
 def pii_breakdown(spark, data_dir):
+    """Ten label distributions over masked findings, as the summary charts show them."""
     return R.pii_breakdown(masked_findings(spark, data_dir))
 
 
 def pii_exposure_by_file(spark, data_dir):
+    """Per file and type: findings and distinct exposed values."""
     return R.exposure_by_file(findings(spark, data_dir))
 
 
 def approx_distinct_pii_values(spark, data_dir):
+    """Approximate distinct exposed values per type (HyperLogLog)."""
     return R.approx_distinct_values(findings(spark, data_dir))
 
 
@@ -313,6 +356,7 @@ def mask_uniqueness(spark, data_dir):
 
 
 def column_pii_profile(spark, data_dir):
+    """Per sheet column: locations, findings, their share and the main type."""
     cells = sheet_cells(spark, data_dir)
     return R.column_profile(cells, sheet_findings(spark, data_dir))
 

@@ -7,8 +7,10 @@ from sieve.session import load
 
 
 def extract_json_payloads(spark, data_dir):
+    """Per reply: the JSON object it carries and whether a chart can use it."""
     return PL.extract_json_payloads(load(spark, data_dir, "model_replies"))
 
 
 def reply_chart_points(spark, data_dir):
+    """One row per chart data point in the replies' payloads."""
     return PL.chart_points(extract_json_payloads(spark, data_dir))

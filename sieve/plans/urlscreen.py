@@ -22,10 +22,12 @@ from sieve.session import cut_lineage, load, new_path
 
 
 def _table(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled URL lists as read."""
     return load(spark, data_dir, "url_corpus")
 
 
@@ -35,14 +37,17 @@ def checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocklist table as read."""
     return UR.read_blocklist(spark, _table(data_dir, "blocklist"))
 
 
 def merged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled row per distinct URL."""
     return UR.merge_url_corpus(corpus(spark, data_dir))
 
 
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged corpus tagged train or test."""
     return UR.train_test_split(merged_corpus(spark, data_dir))
 
 
@@ -55,6 +60,7 @@ def with_host_features(spark: SparkSession, data_dir: str, rows: DataFrame) -> D
 
 
 def _training_rows(spark: SparkSession, data_dir: str, preset: ML.Preset) -> DataFrame:
+    """Train/test rows for a preset, with host features when the preset uses them."""
     rows = split_corpus(spark, data_dir)
     if preset.host_features:
         rows = with_host_features(spark, data_dir, rows)
@@ -73,6 +79,7 @@ def fitted(spark: SparkSession, data_dir: str, preset: ML.Preset = ML.SERVED) ->
 
 
 def _holdout(spark: SparkSession, data_dir: str, preset: ML.Preset) -> DataFrame:
+    """The preset's scores on the test rows whose URL parses."""
     model = fitted(spark, data_dir, preset)
     test = _training_rows(spark, data_dir, preset).where(F.col("split") == "test")
     scored = ML.score(model, test, normalize=preset.scaled)
@@ -84,6 +91,7 @@ def _holdout(spark: SparkSession, data_dir: str, preset: ML.Preset) -> DataFrame
 # ---- corpus --------------------------------------------------------------
 
 def url_parts(spark, data_dir):
+    """Scheme, host and path of each distinct corpus URL, split as urlparse splits it."""
     urls = corpus(spark, data_dir).where(F.col("url").isNotNull()).select("url").distinct()
     parsed = U.with_url_parts(urls, "url", "_p_")
     return parsed.select("url", F.col("_p_scheme").alias("scheme"), F.col("_p_host").alias("host"),
@@ -91,35 +99,42 @@ def url_parts(spark, data_dir):
 
 
 def url_features_raw(spark, data_dir):
+    """The seven raw lexical features of each distinct corpus URL as written."""
     urls = corpus(spark, data_dir).where(F.col("url").isNotNull()).select("url").distinct()
     return U.with_features(urls, "url", scaled=False).select("url", *U.FEATURES)
 
 
 def url_features_scaled(spark, data_dir):
+    """The seven scaled features of each distinct corpus URL in training form."""
     urls = corpus(spark, data_dir).select("url").distinct()
     norm = urls.withColumn("norm_url", F.expr(U.normalize_url_sql("coalesce(`url`, '')")))
     return U.with_features(norm, "norm_url", scaled=True).select("url", "norm_url", *U.FEATURES)
 
 
 def host_features(spark, data_dir):
+    """Domain age and SOA TTL of each checked host, from the captured snapshot."""
     hosts = U.with_host(checks(spark, data_dir).select("url"), "url").select("host").where(
         F.col("host").isNotNull() & (F.col("host") != "")).distinct()
     return UR.host_features(hosts, load(spark, data_dir, "host_snapshot"))
 
 
 def merge_url_corpus(spark, data_dir):
+    """The two lists merged into one row per URL, benign winning conflicts."""
     return merged_corpus(spark, data_dir)
 
 
 def corpus_label_conflicts(spark, data_dir):
+    """URLs listed in both lists or with both labels."""
     return UR.corpus_label_conflicts(corpus(spark, data_dir))
 
 
 def balance_classes(spark, data_dir):
+    """Every phishing URL and as many benign ones, chosen by seeded hash."""
     return UR.balance_classes(merged_corpus(spark, data_dir))
 
 
 def train_test_split(spark, data_dir):
+    """Each merged URL tagged train or test by a seeded hash of the URL."""
     return split_corpus(spark, data_dir).select("url", "label", "split")
 
 
@@ -138,34 +153,41 @@ def train_url_model(spark, data_dir):
 
 
 def train_url_model_whois_dns(spark, data_dir):
+    """Hold-out scores of the preset with domain age and SOA TTL; the model is saved."""
     ML.save(spark, fitted(spark, data_dir, ML.WHOIS_DNS), "whois-dns")
     return _holdout(spark, data_dir, ML.WHOIS_DNS)
 
 
 def train_url_model_dns_weighted(spark, data_dir):
+    """Hold-out scores of the SOA TTL preset with weighted positives; the model is saved."""
     ML.save(spark, fitted(spark, data_dir, ML.DNS_WEIGHTED), "dns-weighted")
     return _holdout(spark, data_dir, ML.DNS_WEIGHTED)
 
 
 def train_url_model_notebook(spark, data_dir):
+    """Hold-out scores of the deeper preset with an https flag; the model is saved."""
     ML.save(spark, fitted(spark, data_dir, ML.NOTEBOOK), "notebook")
     return _holdout(spark, data_dir, ML.NOTEBOOK)
 
 
 def evaluate_url_model(spark, data_dir):
+    """Accuracy and per-class precision, recall, F1 and support of the served model."""
     return ML.classification_report(_holdout(spark, data_dir, ML.SERVED))
 
 
 def feature_importances(spark, data_dir):
+    """One importance per feature of the served model."""
     return ML.importances(spark, fitted(spark, data_dir), ML.SERVED)
 
 
 def score_urls(spark, data_dir):
+    """Each distinct checked URL scored by the served model in serving form."""
     urls = checks(spark, data_dir).select("url").distinct()
     return ML.score(fitted(spark, data_dir), urls, normalize=False).select("url", "probability", "prediction")
 
 
 def save_load_model(spark, data_dir):
+    """Scores of the served model and of a saved-and-loaded copy, side by side."""
     model = fitted(spark, data_dir)
     loaded = ML.load(ML.save(spark, model, "served"))
     urls = U.with_url_parts(checks(spark, data_dir).select("url").distinct(), "url", "_v_").where(
@@ -193,26 +215,32 @@ def model_positive_rate_by_day(spark, data_dir, preset: ML.Preset = ML.SERVED):
 
 
 def load_blocklist(spark, data_dir):
+    """Each listed URL with how often and when it was first listed."""
     return UR.load_blocklist(blocklist(spark, data_dir))
 
 
 def blocklist_match(spark, data_dir):
+    """Each check marked listed when its URL is exactly a listed URL."""
     return UR.blocklist_match(checks(spark, data_dir), blocklist(spark, data_dir))
 
 
 def daily_blocklist_hits(spark, data_dir):
+    """Per day: checks, blocklist hits and their share."""
     return UR.daily_blocklist_hits(checks(spark, data_dir), blocklist(spark, data_dir))
 
 
 def top_checked_hosts(spark, data_dir):
+    """The twenty hosts with most checks."""
     return UR.top_hosts(checks(spark, data_dir), 20)
 
 
 def late_url_checks(spark, data_dir):
+    """Per day: checks that arrived more than an hour late, and the longest delay."""
     return UR.late_checks(checks(spark, data_dir))
 
 
 def lateness_quantiles_approx(spark, data_dir):
+    """Per day: approximate median and 99th percentile of arrival delay."""
     return UR.lateness_quantiles(checks(spark, data_dir))
 
 
@@ -232,10 +260,12 @@ def screen_batch(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
 
 
 def screen_url_batch(spark, data_dir):
+    """Every check screened against the blocklist, then the model; new positives appended."""
     return screen_batch(spark, data_dir, blocklist_store(spark, data_dir))
 
 
 def grow_blocklist(spark, data_dir):
+    """The model-positive URLs a screening run adds to the blocklist."""
     store = blocklist_store(spark, data_dir)
     screen_batch(spark, data_dir, store)
     return spark.read.parquet(store.additions).select("url")
@@ -278,6 +308,7 @@ def replay_daily(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
 
 
 def blocklist_replay_daily(spark, data_dir):
+    """Checks replayed day by day, each day's positives joining the list for later days."""
     return replay_daily(spark, data_dir, blocklist_store(spark, data_dir))
 
 
