@@ -37,11 +37,13 @@ def batch_name(batch_id: int) -> str:
 
 def start_url_screen(spark: SparkSession, source_dir: str, store: S.BlocklistStore, model: PipelineModel,
                      output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
-                     dedupe_delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
+                     dedupe_delay: str = "7 days", available_now: bool = True,
+                     interval: str = "10 seconds") -> StreamingQuery:
     """Start the screening stream over the Parquet files in ``source_dir``.
 
     With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running. Verdicts go to ``output_dir/batch=<id>``.
+    otherwise it keeps running, starting a micro-batch every ``interval``.
+    Verdicts go to ``output_dir/batch=<id>``.
     """
     checks = (
         spark.readStream.schema(CHECK_SCHEMA)
@@ -60,7 +62,7 @@ def start_url_screen(spark: SparkSession, source_dir: str, store: S.BlocklistSto
         store.append(S.new_positives(session.read.parquet(out), listed), part=name)
 
     writer = checks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
