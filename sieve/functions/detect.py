@@ -81,24 +81,35 @@ def has_label(header: Column, pii_type: str) -> Column:
     return _any([h.contains(lbl.lower()) for lbl in LABELS[pii_type]])
 
 
-def detector_flags(norm: Column, header: Column) -> dict[str, Column]:
-    """The eight detectors, each true or false, on normalised text."""
+def digit_count(norm: Column) -> Column:
+    """Number of ASCII digits in the text (0 for null)."""
+    return F.coalesce(F.length(F.regexp_replace(norm, "[^0-9]", "")), F.lit(0))
+
+
+def detector_flags(norm: Column, header: Column, n_digits: Column | None = None) -> dict[str, Column]:
+    """The eight detectors, each true or false, on normalised text.
+
+    ``n_digits`` (the text's ASCII digit count, see ``digit_count``) lets
+    each digit-based detector skip its patterns when the text cannot hold
+    enough digits: a phone needs 8, a passport 7, a licence and a card 12,
+    a resident number 13. Pass it as a precomputed column to count once.
+    """
     present = F.coalesce(norm, F.lit("")) != ""
     s = F.coalesce(norm, F.lit(""))
-    n_digits = F.length(F.regexp_replace(s, "[^0-9]", ""))
+    nd = digit_count(s) if n_digits is None else n_digits
     flags = {
-        "email": s.rlike(EMAIL_RE) | (has_label(header, "email") & s.contains("@")),
-        "phone": s.rlike(KR_PHONE_RE) | s.rlike(INTL_PHONE_RE)
-        | (has_label(header, "phone") & s.rlike(E164_RE)),
-        "rrn": s.rlike(RRN_RE),
-        "card": s.rlike(CARD16_RE) | s.rlike(CARD465_RE)
-        | (has_label(header, "card") & n_digits.between(12, 19)),
-        "passport": s.rlike(PASSPORT_RE)
-        | (has_label(header, "passport") & s.rlike(PASSPORT_LABELLED_RE)),
-        "driver_license": s.rlike(DL_HYPHEN_RE)
-        | (has_label(header, "driver_license") & s.rlike(DL_12_RE)),
+        "email": (s.contains("@") & s.rlike(EMAIL_RE)) | (has_label(header, "email") & s.contains("@")),
+        "phone": (nd >= 8) & (s.rlike(KR_PHONE_RE) | s.rlike(INTL_PHONE_RE)
+                              | (has_label(header, "phone") & s.rlike(E164_RE))),
+        "rrn": (nd >= 13) & s.rlike(RRN_RE),
+        "card": (nd >= 12) & (s.rlike(CARD16_RE) | s.rlike(CARD465_RE)
+                              | (has_label(header, "card") & nd.between(12, 19))),
+        "passport": (nd >= 1) & (s.rlike(PASSPORT_RE)
+                                 | (has_label(header, "passport") & s.rlike(PASSPORT_LABELLED_RE))),
+        "driver_license": (nd >= 12) & (s.rlike(DL_HYPHEN_RE)
+                                        | (has_label(header, "driver_license") & s.rlike(DL_12_RE))),
         "address": has_label(header, "address")
-        | (s.rlike(ADDRESS_HINT_RE) & s.rlike("[시군구]") & s.rlike("[동읍면리로길]")),
+        | (s.rlike("[시군구]") & s.rlike("[동읍면리로길]") & s.rlike(ADDRESS_HINT_RE)),
         "name": has_label(header, "name")
         & ~_any([s.contains(w) for w in NAME_STOP_WORDS])
         & s.rlike(NAME_RE),
@@ -106,9 +117,9 @@ def detector_flags(norm: Column, header: Column) -> dict[str, Column]:
     return {k: present & v for k, v in flags.items()}
 
 
-def classify_pii(norm: Column, header: Column) -> Column:
+def classify_pii(norm: Column, header: Column, n_digits: Column | None = None) -> Column:
     """The first detector that fires, in detection order; null when none does."""
-    flags = detector_flags(norm, header)
+    flags = detector_flags(norm, header, n_digits)
     out = F.lit(None).cast("string")
     for t in reversed(DETECTION_ORDER):
         out = F.when(flags[t], F.lit(t)).otherwise(out)
@@ -132,9 +143,9 @@ def header_fallback(norm: Column, header: Column) -> Column:
     )
 
 
-def pii_type(norm: Column, header: Column) -> Column:
+def pii_type(norm: Column, header: Column, n_digits: Column | None = None) -> Column:
     """Detector type, else the header fallback type."""
-    return F.coalesce(classify_pii(norm, header), header_fallback(norm, header))
+    return F.coalesce(classify_pii(norm, header, n_digits), header_fallback(norm, header))
 
 
 INLINE_NAME_RE = r"(성명|이름)[" + WS[1:-1] + r"]*[: ]?[" + WS[1:-1] + r"]*([가-힣]{2,4})"

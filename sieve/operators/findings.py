@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sieve.functions.detect import inline_name, pii_type
+from sieve.functions.detect import digit_count, inline_name, pii_type
 from sieve.functions.text import normalize_text
 from sieve.operators.cells import CELL_COLUMNS
 from sieve.operators.rows import explode_rows, keep_where
@@ -29,8 +29,8 @@ DEDUPE_MODES = ("by_location", "by_id", "by_text", "none")
 def type_cells(cells: DataFrame) -> DataFrame:
     """Add ``norm_text`` and ``pii_type`` (detector, else header fallback) to every cell."""
     norm = normalize_text(F.col("text"))
-    return cells.withColumn("norm_text", norm).withColumn(
-        "pii_type", pii_type(F.col("norm_text"), F.col("header")))
+    typed = cells.withColumn("norm_text", norm).withColumn("_nd", digit_count(F.col("norm_text")))
+    return typed.withColumn("pii_type", pii_type(F.col("norm_text"), F.col("header"), F.col("_nd"))).drop("_nd")
 
 
 def typed_findings(cells: DataFrame, inline: bool = True) -> DataFrame:
