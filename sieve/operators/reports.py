@@ -28,15 +28,27 @@ def count_all(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("value")).select(F.lit("all").alias("x"), "value")
 
 
-def value_counts(df: DataFrame, key: str, empty_label: str = EMPTY_LABEL) -> DataFrame:
-    """Rows per value of ``key``; null is labelled ``empty_label``."""
-    return (df.groupBy(F.coalesce(F.col(key).cast("string"), F.lit(empty_label)).alias("x"))
-            .agg(F.count("*").alias("value")))
+def value_counts(df: DataFrame, key: str, empty_label: str = EMPTY_LABEL, limit: int | None = None) -> DataFrame:
+    """Rows per value of ``key``; null is labelled ``empty_label``.
+
+    With ``limit``, only the ``limit`` largest counts are kept (ties to the
+    smaller label), taken per partition before one small merge.
+    """
+    counts = (df.groupBy(F.coalesce(F.col(key).cast("string"), F.lit(empty_label)).alias("x"))
+              .agg(F.count("*").alias("value")))
+    if limit is None:
+        return counts
+    return counts.orderBy(F.col("value").desc(), F.col("x").asc()).limit(limit)
 
 
 def group_counts(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Counts of observed key combinations as (x[, category], value); nulls kept, unknown keys ignored."""
-    keys = [k for k in keys if k in df.columns][:2]
+    """Counts of observed key combinations as (x[, category], value); nulls kept, unknown keys ignored.
+
+    At most two known keys are accepted; a third is an error rather than silently dropped.
+    """
+    keys = [k for k in keys if k in df.columns]
+    if len(keys) > 2:
+        raise ValueError(f"at most two grouping keys, got {keys}")
     if not keys:
         return count_all(df)
     names = ["x", "category"][: len(keys)]

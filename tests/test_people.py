@@ -99,3 +99,14 @@ def test_cap_some_keeps_top_k_of_capped_stats_only(spark):
 def test_sort_counts_orders_labels_as_text(spark):
     counts = spark.createDataFrame([("10s", 1), ("100s+", 2), ("9s", 3)], "x string, value bigint")
     assert [r.x for r in R.sort_counts(counts).collect()] == ["100s+", "10s", "9s"]
+
+
+def test_counts_reject_a_third_key_and_honour_limit(spark):
+    import pytest
+    df = spark.createDataFrame([("a", "x", "p"), ("a", "y", "q"), ("b", "x", "p"), (None, "x", "p")],
+                               "k1 string, k2 string, k3 string")
+    with pytest.raises(ValueError):
+        R.group_counts(df, ["k1", "k2", "k3"])
+    assert R.group_counts(df, ["k1", "nope"]).count() == 3
+    top = R.value_counts(df, "k1", limit=2).collect()
+    assert [(r.x, r.value) for r in top] == [("a", 2), ("(빈값)", 1)]
