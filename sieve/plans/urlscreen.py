@@ -75,7 +75,7 @@ def fitted(spark: SparkSession, data_dir: str, preset: ML.Preset = ML.SERVED) ->
         train = _training_rows(spark, data_dir, preset).where(F.col("split") == "train")
         return ML.fit(spark, train, preset, normalize=normalize)
 
-    return ML.cached_fit(spark, (preset.name, os.path.abspath(data_dir)), make)
+    return ML.cached_fit(spark, (preset, data_dir), make)
 
 
 def _holdout(spark: SparkSession, data_dir: str, preset: ML.Preset) -> DataFrame:

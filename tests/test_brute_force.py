@@ -279,3 +279,91 @@ def test_profile_people(spark, folder):
     capped = {"email_domain_top10", "family_name_top10", "address_region_top10"}
     got = {(r.stat, r.label): r.n for r in intake.profile_people(spark, folder).collect()}
     assert got == _capped(counts, capped, 10)
+
+
+def _py_masks():
+    import re
+
+    def keep_last(s, n):
+        idx = [i for i, ch in enumerate(s) if re.match(r"\d", ch)]
+        star = set(idx[:-n] if n else idx) if len(idx) > n else set()
+        return "".join("*" if i in star else ch for i, ch in enumerate(s))
+
+    def keep_first(s, n):
+        idx = [i for i, ch in enumerate(s) if re.match(r"\d", ch)]
+        star = set(idx[n:])
+        return "".join("*" if i in star else ch for i, ch in enumerate(s))
+
+    def name(v):
+        t = v.strip()
+        return t if len(t) <= 1 else (t[0] + "*" if len(t) == 2 else t[0] + "*" * (len(t) - 2) + t[-1])
+
+    def passport(v):
+        t = v.strip()
+        return t if len(t) <= 5 else t[:5] + "*" * (len(t) - 5)
+
+    def driver_license(v):
+        t = v.strip()
+        m = re.fullmatch(r"(\d{2})-(\d{2})-(\d)\d{5}-\d{2}", t)
+        return f"{m.group(1)}-{m.group(2)}-{m.group(3)}*****-**" if m else keep_last(t, 3)
+
+    def rrn(v):
+        t = v.strip()
+        m = re.fullmatch(r"(\d{6})-?(\d)\d{6}", t)
+        return f"{m.group(1)}-{m.group(2)}******" if m else keep_first(t, 7)
+
+    def address(v):
+        out = []
+        for part in re.split(r"([,;/])", v):
+            if part in (",", ";", "/"):
+                out.append(part)
+                continue
+            tokens = part.split()
+            admin = [i for i, tok in enumerate(tokens) if tok[-1:] in ("시", "군", "구")]
+            if admin:
+                cut = admin[1] if len(admin) > 1 else admin[0]
+                tokens = tokens[:cut + 1] + [re.sub(r"[\d가-힣]", "*", tok) for tok in tokens[cut + 1:]]
+            out.append(" ".join(tokens))
+        return "".join(out)
+
+    def email(v):
+        t = v.strip()
+        if "@" not in t:
+            return t
+        local, domain = t.split("@", 1)
+        return (local if len(local) <= 2 else local[:2] + "*" * (len(local) - 2)) + "@" + domain
+
+    def phone(v):
+        if len(re.findall(r"\d", v)) <= 7:
+            return v
+        m = re.match(r"(?:\D*\d){3}", v)
+        return m.group(0) + keep_last(v[m.end():], 4)
+
+    def card(v):
+        t = v.strip()
+        sep = r"[-\s]?"
+        m = re.fullmatch(rf"(\d{{4}}){sep}(\d{{2}})\d{{2}}{sep}\d{{4}}{sep}\d(\d{{3}})", t)
+        if m:
+            return f"{m.group(1)}-{m.group(2)}**-****-*{m.group(3)}"
+        m = re.fullmatch(rf"(\d{{4}}){sep}(\d{{2}})\d{{4}}{sep}\d{{2}}(\d{{3}})", t)
+        if m:
+            return f"{m.group(1)}-{m.group(2)}****-**{m.group(3)}"
+        return keep_last(t, 3)
+
+    return {"name": name, "passport": passport, "driver_license": driver_license, "rrn": rrn,
+            "address": address, "email": email, "phone": phone, "card": card}
+
+
+def test_mask_person_table(spark, folder):
+    masks = _py_masks()
+    raw = load(spark, folder, "person_rows").collect()
+    got = intake.mask_person_table(spark, folder).collect()
+    fields = ["address", "driver_license", "email", "name", "phone", "rrn", "passport", "card"]
+
+    def key(r):
+        return (r.source_path, r.container, r.row)
+    want = collections.Counter()
+    for r in raw:
+        want[(key(r),) + tuple(v if not v else masks[f](v) for f, v in ((f, getattr(r, f)) for f in fields))] += 1
+    have = collections.Counter((key(r),) + tuple(getattr(r, f) for f in fields) for r in got)
+    assert have == want
