@@ -367,3 +367,87 @@ def test_mask_person_table(spark, folder):
         want[(key(r),) + tuple(v if not v else masks[f](v) for f, v in ((f, getattr(r, f)) for f in fields))] += 1
     have = collections.Counter((key(r),) + tuple(getattr(r, f) for f in fields) for r in got)
     assert have == want
+
+
+def _py_classifier():
+    import re
+    d = "[0-9]"
+    nod, nod_after = "(?<![0-9])", "(?![0-9])"
+    pats = {
+        "email": re.compile(r"\b[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}\b", re.I),
+        "phone": [re.compile(nod + rf"01[016789][-\s]?{d}{{3,4}}[-\s]?{d}{{4}}" + nod_after),
+                  re.compile(nod + rf"(?:\+82|00\s?82)[-\s]?1[016789][-\s]?{d}{{3,4}}[-\s]?{d}{{4}}" + nod_after)],
+        "phone_label": re.compile(nod + rf"\+?{d}{{8,15}}" + nod_after),
+        "rrn": re.compile(nod + rf"{d}{{6}}-?{d}{{7}}" + nod_after),
+        "card": [re.compile(nod + rf"{d}{{4}}[-\s]?{d}{{4}}[-\s]?{d}{{4}}[-\s]?{d}{{4}}" + nod_after),
+                 re.compile(nod + rf"{d}{{4}}[-\s]?{d}{{6}}[-\s]?{d}{{5}}" + nod_after)],
+        "passport": re.compile(rf"\b[A-Z]{{1,2}}{d}{{7,8}}\b"),
+        "passport_label": re.compile(rf"[A-Z].*{d}"),
+        "dl": re.compile(nod + rf"{d}{{2}}-{d}{{2}}-{d}{{6}}-{d}{{2}}" + nod_after),
+        "dl_label": re.compile(nod + rf"{d}{{12}}" + nod_after),
+    }
+    labels = {"name": ["이름", "성명", "성 명", "name", "full name"], "email": ["이메일", "email", "e-mail"],
+              "phone": ["연락처", "전화", "휴대폰", "phone", "tel"], "address": ["주소", "address"],
+              "passport": ["여권", "passport"], "driver_license": ["운전면허", "driver", "dl"],
+              "card": ["카드", "신용카드", "card", "pan"]}
+    stop = ["급여", "항목", "세", "보험", "수당", "지원", "금", "연금", "합계", "공제", "지급", "식대", "직위", "소속"]
+    regions = ["대한민국", "서울", "부산", "대구", "인천", "광주", "대전", "울산", "세종", "경기", "강원", "충북", "충남",
+               "전북", "전남", "경북", "경남", "제주"]
+    fallback = {"name": ["성명", "이름", "한글이름", "영문이름", "대표자", "담당자", "name", "full name"],
+                "email": ["이메일", "email", "email 주소"], "phone": ["연락처", "전화", "전화번호", "mobile", "phone"],
+                "address": ["주소", "집주소", "address"]}
+
+    def classify(s, header):
+        if not s:
+            return None
+        h = (header or "").lower()
+
+        def lab(t):
+            return any(x in h for x in labels[t])
+        digits = len(re.findall("[0-9]", s))
+        if pats["email"].search(s) or (lab("email") and "@" in s):
+            return "email"
+        if any(p.search(s) for p in pats["phone"]) or (lab("phone") and pats["phone_label"].search(s)):
+            return "phone"
+        if pats["rrn"].search(s):
+            return "rrn"
+        if any(p.search(s) for p in pats["card"]) or (lab("card") and 12 <= digits <= 19):
+            return "card"
+        if pats["passport"].search(s) or (lab("passport") and pats["passport_label"].search(s)):
+            return "passport"
+        if pats["dl"].search(s) or (lab("driver_license") and pats["dl_label"].search(s)):
+            return "driver_license"
+        if lab("address") or (any(r in s for r in regions) and re.search("[시군구]", s)
+                              and re.search("[동읍면리로길]", s)):
+            return "address"
+        if lab("name") and not any(w in s for w in stop) and re.fullmatch("[가-힣]{2,4}", s):
+            return "name"
+        return None
+
+    def fallback_type(s, header):
+        h = (header or "").strip().lower()
+        if h in fallback["name"]:
+            return "name" if 1 <= len(s.replace(" ", "").replace("·", "")) <= 50 else None
+        for t in ("email", "phone", "address"):
+            if h in fallback[t]:
+                return t
+        return None
+
+    return classify, fallback_type
+
+
+def test_detectors_match_python_re(spark, folder):
+    classify, fallback_type = _py_classifier()
+    cells = {r.id: r for r in load(spark, folder, "sheet_cells").collect()}
+    want_p11, want_fb = {}, {}
+    for i, r in cells.items():
+        s = _norm(r.text or "")
+        want_p11[i] = (s, classify(s, r.header))
+        if want_p11[i][1] is None:
+            fb = fallback_type(s, r.header)
+            if fb is not None:
+                want_fb[i] = (r.header, r.text, fb)
+    got_p11 = {r.id: (r.norm_text, r.pii_type) for r in intake.classify_pii_job(spark, folder).collect()}
+    assert got_p11 == want_p11
+    got_fb = {r.id: (r.header, r.text, r.pii_type) for r in intake.header_fallback_job(spark, folder).collect()}
+    assert got_fb == want_fb
