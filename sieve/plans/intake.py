@@ -120,16 +120,15 @@ def inline_names(spark, data_dir):
 
 def pii_type_flags(spark, data_dir):
     """Each detector evaluated on its own, per distinct cell."""
-    cells = C.distinct_cells(sheet_cells(spark, data_dir))
-    flags = detector_flags(normalize_text(F.col("text")), F.col("header"))
+    cells = C.distinct_cells(sheet_cells(spark, data_dir)).withColumn("_n", normalize_text(F.col("text")))
+    flags = detector_flags(F.col("_n"), F.col("header"))
     return cells.select("id", *[flags[t].alias(f"is_{t}") for t in DETECTION_ORDER])
 
 
 def classify_pii_job(spark, data_dir):
     """Each distinct sheet cell's normalised text and its detector type (first detector wins)."""
-    cells = C.distinct_cells(sheet_cells(spark, data_dir))
-    norm = normalize_text(F.col("text"))
-    return cells.select("id", norm.alias("norm_text"), classify_pii(norm, F.col("header")).alias("pii_type"))
+    cells = C.distinct_cells(sheet_cells(spark, data_dir)).withColumn("norm_text", normalize_text(F.col("text")))
+    return cells.select("id", "norm_text", classify_pii(F.col("norm_text"), F.col("header")).alias("pii_type"))
 
 
 def header_fallback_job(spark, data_dir):

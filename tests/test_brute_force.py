@@ -397,32 +397,29 @@ def _py_classifier():
                 "email": ["이메일", "email", "email 주소"], "phone": ["연락처", "전화", "전화번호", "mobile", "phone"],
                 "address": ["주소", "집주소", "address"]}
 
-    def classify(s, header):
+    def flags(s, header):
         if not s:
-            return None
+            return {t: False for t in ORDER}
         h = (header or "").lower()
 
         def lab(t):
             return any(x in h for x in labels[t])
         digits = len(re.findall("[0-9]", s))
-        if pats["email"].search(s) or (lab("email") and "@" in s):
-            return "email"
-        if any(p.search(s) for p in pats["phone"]) or (lab("phone") and pats["phone_label"].search(s)):
-            return "phone"
-        if pats["rrn"].search(s):
-            return "rrn"
-        if any(p.search(s) for p in pats["card"]) or (lab("card") and 12 <= digits <= 19):
-            return "card"
-        if pats["passport"].search(s) or (lab("passport") and pats["passport_label"].search(s)):
-            return "passport"
-        if pats["dl"].search(s) or (lab("driver_license") and pats["dl_label"].search(s)):
-            return "driver_license"
-        if lab("address") or (any(r in s for r in regions) and re.search("[시군구]", s)
-                              and re.search("[동읍면리로길]", s)):
-            return "address"
-        if lab("name") and not any(w in s for w in stop) and re.fullmatch("[가-힣]{2,4}", s):
-            return "name"
-        return None
+        return {
+            "email": bool(pats["email"].search(s)) or (lab("email") and "@" in s),
+            "phone": any(p.search(s) for p in pats["phone"]) or (lab("phone") and bool(pats["phone_label"].search(s))),
+            "rrn": bool(pats["rrn"].search(s)),
+            "card": any(p.search(s) for p in pats["card"]) or (lab("card") and 12 <= digits <= 19),
+            "passport": bool(pats["passport"].search(s)) or (lab("passport") and bool(pats["passport_label"].search(s))),
+            "driver_license": bool(pats["dl"].search(s)) or (lab("driver_license") and bool(pats["dl_label"].search(s))),
+            "address": lab("address") or (any(r in s for r in regions) and bool(re.search("[시군구]", s))
+                                          and bool(re.search("[동읍면리로길]", s))),
+            "name": lab("name") and not any(w in s for w in stop) and bool(re.fullmatch("[가-힣]{2,4}", s)),
+        }
+
+    def classify(s, header):
+        f = flags(s, header)
+        return next((t for t in ORDER if f[t]), None)
 
     def fallback_type(s, header):
         h = (header or "").strip().lower()
@@ -433,11 +430,14 @@ def _py_classifier():
                 return t
         return None
 
-    return classify, fallback_type
+    return flags, classify, fallback_type
+
+
+ORDER = ["email", "phone", "rrn", "card", "passport", "driver_license", "address", "name"]
 
 
 def test_detectors_match_python_re(spark, folder):
-    classify, fallback_type = _py_classifier()
+    flags, classify, fallback_type = _py_classifier()
     cells = {r.id: r for r in load(spark, folder, "sheet_cells").collect()}
     want_p11, want_fb = {}, {}
     for i, r in cells.items():
@@ -451,3 +451,6 @@ def test_detectors_match_python_re(spark, folder):
     assert got_p11 == want_p11
     got_fb = {r.id: (r.header, r.text, r.pii_type) for r in intake.header_fallback_job(spark, folder).collect()}
     assert got_fb == want_fb
+    want_flags = {i: tuple(flags(_norm(r.text or ""), r.header)[t] for t in ORDER) for i, r in cells.items()}
+    got_flags = {r.id: tuple(r[f"is_{t}"] for t in ORDER) for r in intake.pii_type_flags(spark, folder).collect()}
+    assert got_flags == want_flags
