@@ -33,12 +33,14 @@ def type_cells(cells: DataFrame) -> DataFrame:
     return typed.withColumn("pii_type", pii_type(F.col("norm_text"), F.col("header"), F.col("_nd"))).drop("_nd")
 
 
-def typed_findings(cells: DataFrame, inline: bool = True) -> DataFrame:
+def typed_findings(cells: DataFrame, inline: bool = True, keep_raw: bool = False) -> DataFrame:
     """Typed cells with text normalised, plus inline names of typed lines; not deduplicated.
 
     Each cell yields up to two findings in one pass: the cell itself when it
     has a type, and, for a typed PDF line, the name written inline in it.
     ``_pass`` is 0 for cell findings and 1 for inline names, which sort last.
+    With ``keep_raw`` each finding also carries ``_raw``, the cell's text as
+    extracted (the name itself for an inline name).
     """
     typed = type_cells(cells)
     if inline:
@@ -46,16 +48,17 @@ def typed_findings(cells: DataFrame, inline: bool = True) -> DataFrame:
             "_name", F.when(F.col("source_type") == "pdf_line", inline_name(F.col("norm_text"))))
     extra = [c for c in ("_top", "_x0") if c in cells.columns]
 
-    def finding(pii_type: Column, text: Column, pass_no: int) -> Column:
+    def finding(pii_type: Column, text: Column, raw: Column, pass_no: int) -> Column:
         return F.struct(
             F.col("id"), pii_type.alias("pii_type"), F.col("source_path"), F.col("source_type"),
             F.col("container"), F.col("row"), F.col("col"), F.col("header"), F.col("bbox"), text.alias("text"),
-            *[F.col(c) for c in extra], F.lit(pass_no).alias("_pass"))
+            *[F.col(c) for c in extra], F.lit(pass_no).alias("_pass"), *([raw.alias("_raw")] if keep_raw else []))
 
     has_type = F.col("pii_type").isNotNull()
-    candidates = [F.when(has_type, finding(F.col("pii_type"), F.col("norm_text"), 0))]
+    candidates = [F.when(has_type, finding(F.col("pii_type"), F.col("norm_text"), F.col("text"), 0))]
     if inline:
-        candidates.append(F.when(has_type & F.col("_name").isNotNull(), finding(F.lit("name"), F.col("_name"), 1)))
+        candidates.append(F.when(has_type & F.col("_name").isNotNull(),
+                                 finding(F.lit("name"), F.col("_name"), F.col("_name"), 1)))
     return explode_rows(typed, candidates)
 
 
@@ -120,7 +123,8 @@ def detect_pii(cells: DataFrame, dedupe_mode: str = "by_location", inline: bool
 def drop_audit(cells: DataFrame, dedupe_mode: str = "by_location", inline: bool = True) -> DataFrame:
     """Cells rejected by detection ('classify:None') or by dedupe ('dedupe:<mode>').
 
-    Findings plus audit rows account for every input cell. Identical copies
+    Rows are listed as extracted (raw text). Findings plus audit rows
+    account for every input cell. Identical copies
     are first collapsed into counts (a partial aggregation, so a key holding
     millions of copies shrinks before any shuffle); the kept row per key is
     the first of those distinct rows, and each distinct row is listed as many
@@ -133,9 +137,10 @@ def drop_audit(cells: DataFrame, dedupe_mode: str = "by_location", inline: bool
     )
     if dedupe_mode == "none":
         return unclassified
-    found = typed_findings(cells, inline=inline)
-    keyed = found.select(dedupe_key(dedupe_mode).alias("_key"), first_order(found).alias("_ord"),
-                         F.struct(*CELL_COLUMNS, "pii_type").alias("_row"))
+    found = typed_findings(cells, inline=inline, keep_raw=True)
+    # The audit lists rows as extracted, so a dropped copy shows its raw text.
+    row = F.struct(*[F.col("_raw").alias("text") if c == "text" else F.col(c) for c in CELL_COLUMNS], "pii_type")
+    keyed = found.select(dedupe_key(dedupe_mode).alias("_key"), first_order(found).alias("_ord"), row.alias("_row"))
     copies = keyed.groupBy("_key", "_ord", "_row").agg(F.count("*").alias("_n"))
     # The smallest (order, row) pair: rows tied in order are told apart by their content.
     kept = copies.groupBy("_key").agg(F.min(F.struct("_ord", "_row")).alias("_kept"))

@@ -69,3 +69,13 @@ def test_findings_plus_drops_cover_every_cell(spark):
     drops = FD.drop_audit(cells, inline=False)
     assert found + drops.count() == len(rows)
     assert sorted(r.drop_reason for r in drops.collect()) == ["classify:None", "dedupe:by_location"]
+
+
+def test_dropped_copies_show_raw_text(spark):
+    # A made-up name cell delivered twice with edge spaces.
+    row = ("a", "f.xlsx", "xlsx", "s", 1, 1, "성명", None, " 홍길동 ")
+    cells = spark.createDataFrame([row, row], C.CELL_SCHEMA)
+    drops = FD.drop_audit(cells, inline=False).collect()
+    assert [(d.text, d.drop_reason, d.pii_type, d.norm_text) for d in drops] == [
+        (" 홍길동 ", "dedupe:by_location", "name", None)]
+    assert [f.text for f in FD.detect_pii(cells, inline=False).collect()] == ["홍길동"]
