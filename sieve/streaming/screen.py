@@ -14,6 +14,10 @@ adding to it, and reads only additions of batches before it.
 Redelivered checks (same ``check_id``) are answered once: the stream drops
 duplicates within a watermark on ``received_at``, so the dedupe state is
 bounded by the watermark delay instead of growing with every check ever seen.
+``received_at`` is stamped when a check lands, so files arrive in its order
+and a first delivery is never behind the watermark; a redelivery carries its
+original's ``received_at``, so the only rows the watermark can discard are
+copies of checks already answered.
 """
 
 from __future__ import annotations
