@@ -134,6 +134,26 @@ def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
     return _unescape(v.text)
 
 
+def _positions(root: ET.Element) -> Iterator[tuple[int, int, ET.Element]]:
+    """(row, col, element) of every cell; rows and cells without an ``r`` reference follow the previous one."""
+    row_no = 0
+    for row in root.iter(f"{_Q}row"):
+        row_no = int(row.get("r")) if row.get("r") else row_no + 1
+        col_no = 0
+        for c in row.findall(f"{_Q}c"):
+            m = _CELL_REF.match(c.get("r", ""))
+            col_no = col_index(m.group(1)) if m else col_no + 1
+            yield (int(m.group(2)) if m else row_no), col_no, c
+
+
+def _sheet_cells(root: ET.Element, shared: list[str]) -> Iterator[tuple[int, int, str]]:
+    """(row, col, value) of every cell that holds a value."""
+    for r, col, c in _positions(root):
+        val = _cell_value(c, shared)
+        if val is not None:
+            yield r, col, val
+
+
 def decode_workbook(data: bytes, na_values: list[str] | None = None) -> list[tuple[str, int, int, str, str]]:
     """(sheet, data row, col, header, text) for every non-empty cell below each sheet's header row."""
     na = set(NA_VALUES if na_values is None else na_values)
@@ -143,14 +163,8 @@ def decode_workbook(data: bytes, na_values: list[str] | None = None) -> list[tup
         for name, part in _sheet_parts(z):
             root = ET.fromstring(z.read(part))
             cells: dict[int, dict[int, str]] = {}
-            for c in root.iter(f"{_Q}c"):
-                m = _CELL_REF.match(c.get("r", ""))
-                if not m:
-                    continue
-                val = _cell_value(c, shared)
-                if val is None:
-                    continue
-                cells.setdefault(int(m.group(2)), {})[col_index(m.group(1))] = val
+            for r, c, val in _sheet_cells(root, shared):
+                cells.setdefault(r, {})[c] = val
             if not cells:
                 continue
             head_row = min(cells)
@@ -221,6 +235,7 @@ def patch_workbook(data: bytes, edits: list[tuple[str, int, int, str]]) -> tuple
     """
     src = zipfile.ZipFile(io.BytesIO(data))
     parts = dict(_sheet_parts(src))
+    shared = _shared_strings(src)
     by_sheet: dict[str, dict[tuple[int, int], str]] = {}
     for sheet, row, col, text in edits:
         by_sheet.setdefault(sheet, {})[(int(row), int(col))] = text
@@ -231,17 +246,14 @@ def patch_workbook(data: bytes, edits: list[tuple[str, int, int, str]]) -> tuple
             skipped += len(sheet_edits)
             continue
         root = ET.fromstring(src.read(parts[sheet]))
-        rows = [int(r.get("r")) for r in root.iter(f"{_Q}row") if r.get("r")]
-        head = min(rows) if rows else 1
+        placed = list(_positions(root))
+        # The header row is the first row holding a value, exactly as decoding finds it.
+        head = min((r for r, _, _ in _sheet_cells(root, shared)), default=1)
         todo = {(head + r, c): t for (r, c), t in sheet_edits.items()}
-        for c in root.iter(f"{_Q}c"):
-            m = _CELL_REF.match(c.get("r", ""))
-            if not m:
-                continue
-            key = (int(m.group(2)), col_index(m.group(1)))
-            if key not in todo:
+        for r, col, c in placed:
+            if (r, col) not in todo:
                 continue
-            text = todo.pop(key)
+            text = todo.pop((r, col))
             for child in list(c):
                 c.remove(child)
             c.set("t", "inlineStr")

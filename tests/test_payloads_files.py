@@ -156,3 +156,35 @@ def test_workbook_scan_reports_broken_files_as_rows(spark):
     got = {os.path.basename(r.source_path): (r.n_cells, r.pii_rows, r.error is None) for r in manifest.collect()}
     assert got == {"people.xlsx": (3, 2, True), "empty.xlsx": (1, 0, True), "broken.XLSX": (0, 0, False)}
     assert sorted(r.pii_type for r in found.collect()) == ["name", "phone"]
+
+
+def test_rows_and_cells_without_references():
+    ns = X.NS
+    sheet = (f'<worksheet xmlns="{ns}"><sheetData><row><c t="inlineStr"><is><t>성명</t></is></c>'
+             f'<c t="inlineStr"><is><t>비고</t></is></c></row>'
+             f'<row><c t="inlineStr"><is><t>홍길동</t></is></c><c t="n"><v>12</v></c></row></sheetData></worksheet>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(X.build_workbook({"s": [["x"]]}))) as src, zipfile.ZipFile(buf, "w") as z:
+        for item in src.infolist():
+            z.writestr(item, sheet.encode() if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename))
+    data = buf.getvalue()
+    assert X.decode_workbook(data) == [("s", 1, 1, "성명", "홍길동"), ("s", 1, 2, "비고", "12")]
+    out, applied, skipped = X.patch_workbook(data, [("s", 1, 1, "홍*동")])
+    assert (applied, skipped) == (1, 0)
+    assert X.decode_workbook(out)[0] == ("s", 1, 1, "성명", "홍*동")
+
+
+def test_patch_uses_the_decoders_header_row():
+    ns = X.NS
+    # A styled but empty first row sits above the header row.
+    sheet = (f'<worksheet xmlns="{ns}"><sheetData><row r="1"><c r="A1" s="2"/></row>'
+             f'<row r="2"><c r="A2" t="inlineStr"><is><t>성명</t></is></c></row>'
+             f'<row r="3"><c r="A3" t="inlineStr"><is><t>홍길동</t></is></c></row></sheetData></worksheet>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(X.build_workbook({"s": [["x"]]}))) as src, zipfile.ZipFile(buf, "w") as z:
+        for item in src.infolist():
+            z.writestr(item, sheet.encode() if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename))
+    data = buf.getvalue()
+    assert X.decode_workbook(data) == [("s", 1, 1, "성명", "홍길동")]
+    out, applied, _ = X.patch_workbook(data, [("s", 1, 1, "홍*동")])
+    assert applied == 1 and X.decode_workbook(out) == [("s", 1, 1, "성명", "홍*동")]
