@@ -126,11 +126,9 @@ def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
     if t == "b":
         return "True" if v.text.strip() == "1" else "False"
     if t == "n":
+        # Stored with a point or an exponent it is a float (1.0 stays "1.0"), otherwise an integer.
         num = v.text.strip()
-        if re.fullmatch(r"-?[0-9]+", num):
-            return num
-        f = float(num)
-        return str(int(f)) if f.is_integer() and abs(f) < 1e16 else repr(f)
+        return str(float(num)) if ("." in num or "e" in num.lower()) else str(int(num))
     return _unescape(v.text)
 
 

@@ -188,3 +188,16 @@ def test_patch_uses_the_decoders_header_row():
     assert X.decode_workbook(data) == [("s", 1, 1, "성명", "홍길동")]
     out, applied, _ = X.patch_workbook(data, [("s", 1, 1, "홍*동")])
     assert applied == 1 and X.decode_workbook(out) == [("s", 1, 1, "성명", "홍*동")]
+
+
+def test_number_cells_print_as_stored_type():
+    ns = X.NS
+    sheet = (f'<worksheet xmlns="{ns}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>n</t></is></c></row>'
+             + "".join(f'<row r="{i}"><c r="A{i}"><v>{v}</v></c></row>'
+                       for i, v in enumerate(["12", "1.0", "1.5", "1E+16", "-3"], start=2))
+             + '<row r="7"><c r="A7" t="b"><v>1</v></c></row></sheetData></worksheet>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(X.build_workbook({"s": [["x"]]}))) as src, zipfile.ZipFile(buf, "w") as z:
+        for item in src.infolist():
+            z.writestr(item, sheet.encode() if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename))
+    assert [c[4] for c in X.decode_workbook(buf.getvalue())] == ["12", "1.0", "1.5", "1e+16", "-3", "True"]
