@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions.text import hash16
+from sieve.session import cut_lineage
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -52,8 +53,8 @@ for _prefix, _uri in {
 NA_VALUES = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
              "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
-DECODED_SCHEMA = "source_path string, container string, row bigint, col int, header string, text string, " \
-                 "error string"
+DECODED_SCHEMA = "source_path string, sheet_no int, container string, row bigint, col int, header string, " \
+                 "text string, error string"
 PATCH_SCHEMA = "source_path string, output_path string, applied bigint, skipped bigint, error string"
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
@@ -152,13 +153,17 @@ def _sheet_cells(root: ET.Element, shared: list[str]) -> Iterator[tuple[int, int
             yield r, col, val
 
 
-def decode_workbook(data: bytes, na_values: list[str] | None = None) -> list[tuple[str, int, int, str, str]]:
-    """(sheet, data row, col, header, text) for every non-empty cell below each sheet's header row."""
+def decode_workbook(data: bytes, na_values: list[str] | None = None,
+                    with_position: bool = False) -> list[tuple]:
+    """(sheet, data row, col, header, text) for every non-empty cell below each sheet's header row.
+
+    With ``with_position`` each tuple starts with the sheet's 1-based position in the workbook.
+    """
     na = set(NA_VALUES if na_values is None else na_values)
     out = []
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared = _shared_strings(z)
-        for name, part in _sheet_parts(z):
+        for position, (name, part) in enumerate(_sheet_parts(z), start=1):
             root = ET.fromstring(z.read(part))
             cells: dict[int, dict[int, str]] = {}
             for r, c, val in _sheet_cells(root, shared):
@@ -173,7 +178,8 @@ def decode_workbook(data: bytes, na_values: list[str] | None = None) -> list[tup
                 for col, val in sorted(cells[r].items()):
                     if val in na:
                         continue
-                    out.append((name, r - head_row, col, header.get(col, f"Unnamed: {col - 1}"), val))
+                    cell = (name, r - head_row, col, header.get(col, f"Unnamed: {col - 1}"), val)
+                    out.append((position,) + cell if with_position else cell)
     return out
 
 
@@ -312,38 +318,45 @@ def _workbook_files(spark: SparkSession, paths: list[str], recursive: bool = Tru
 def decode_files(files: DataFrame, na_values: list[str] | None = None) -> DataFrame:
     """(path, content) rows → decoded cells, or one error row per undecodable file."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["source_path", "container", "row", "col", "header", "text", "error"]
+        cols = ["source_path", "sheet_no", "container", "row", "col", "header", "text", "error"]
         for pdf in batches:
             rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 src = _local_path(path)
                 try:
-                    for sheet, r, c, h, t in decode_workbook(bytes(content), na_values):
-                        rows.append((src, sheet, r, c, h, t, None))
+                    for pos, sheet, r, c, h, t in decode_workbook(bytes(content), na_values, with_position=True):
+                        rows.append((src, pos, sheet, r, c, h, t, None))
                 except Exception as e:  # a broken file becomes an error row
-                    rows.append((src, None, None, None, None, None, f"{type(e).__name__}: {e}"[:500]))
-            yield pd.DataFrame(rows, columns=cols).astype({"row": "Int64", "col": "Int32"})
+                    rows.append((src, None, None, None, None, None, None, f"{type(e).__name__}: {e}"[:500]))
+            yield pd.DataFrame(rows, columns=cols).astype({"sheet_no": "Int32", "row": "Int64", "col": "Int32"})
 
     return files.mapInPandas(run, DECODED_SCHEMA)
 
 
-def xlsx_cells(spark: SparkSession, paths: list[str], na_values: list[str] | None = None) -> DataFrame:
-    """Cells of every sheet of the workbooks under ``paths``, plus an ``error`` column for broken files."""
+def xlsx_cells(spark: SparkSession, paths: list[str], na_values: list[str] | None = None,
+               with_position: bool = False) -> DataFrame:
+    """Cells of every sheet of the workbooks under ``paths``, plus an ``error`` column for broken files.
+
+    With ``with_position`` a ``sheet_no`` column gives each sheet's position in its workbook.
+    """
     decoded = decode_files(_workbook_files(spark, paths), na_values)
-    return decoded.select(
+    out = decoded.select(
         F.when(F.col("error").isNull(), hash16(F.col("source_path"), F.lit("xlsx"), F.col("container"),
                                                F.col("row").cast("string"), F.col("col").cast("string"),
                                                F.substring("text", 1, 50))).alias("id"),
         "source_path", F.lit("xlsx").alias("source_type"), "container", "row", "col", "header",
-        F.lit(None).cast("array<double>").alias("bbox"), "text", "error")
+        F.lit(None).cast("array<double>").alias("bbox"), "text", "error", "sheet_no")
+    return out if with_position else out.drop("sheet_no")
 
 
 def first_sheet_table(spark: SparkSession, path: str) -> DataFrame:
-    """The first sheet of one workbook as a wide all-text table (header row as column names)."""
-    cells = xlsx_cells(spark, [path]).where(F.col("error").isNull())
-    first = cells.groupBy("source_path").agg(F.min_by("container", F.struct("row", "col")).alias("sheet"))
-    rows = cells.join(first, ["source_path"]).where(F.col("container") == F.col("sheet"))
-    return rows.groupBy("row").pivot("header").agg(F.first("text")).orderBy("row")
+    """The first sheet of one workbook as a wide all-text table: header row as column names, in sheet order."""
+    cells = cut_lineage(spark, xlsx_cells(spark, [path], with_position=True)
+                        .where(F.col("error").isNull() & (F.col("sheet_no") == 1)), "first-sheet")
+    # One row per column of the sheet: the header names, in column order.
+    headers = list(dict.fromkeys(r["header"] for r in cells.select("col", "header").distinct().orderBy("col").collect()))
+    wide = cells.groupBy("row").pivot("header", headers).agg(F.first("text"))
+    return wide.orderBy("row").select(*[F.col(f"`{h}`") for h in headers])
 
 
 def write_patched(spark: SparkSession, paths: list[str], edits: DataFrame, out_dir: str,

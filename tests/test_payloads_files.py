@@ -201,3 +201,25 @@ def test_number_cells_print_as_stored_type():
         for item in src.infolist():
             z.writestr(item, sheet.encode() if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename))
     assert [c[4] for c in X.decode_workbook(buf.getvalue())] == ["12", "1.0", "1.5", "1e+16", "-3", "True"]
+
+
+def test_read_table_by_extension(spark):
+    import json as _json
+    import pytest
+    folder = tempfile.mkdtemp(prefix="sieve-tables-")
+    with open(os.path.join(folder, "t.csv"), "w", encoding="utf-8") as f:
+        f.write('name,rrn\n홍길동,"0501014234567"\n')
+    with open(os.path.join(folder, "t.json"), "w", encoding="utf-8") as f:
+        _json.dump([{"name": "홍길동", "n": 1}, {"name": "김철수", "n": 2}], f, ensure_ascii=False)
+    with open(os.path.join(folder, "t.jsonl"), "w", encoding="utf-8") as f:
+        f.write('{"name": "홍길동"}\n\n{"name": "김철수"}\n')
+    X.write_bytes(os.path.join(folder, "t.xlsx"), X.build_workbook({"first": [["name", "rrn"], ["홍길동", "0501014234567"]],
+                                                                     "second": [["other"], ["x"]]}))
+    csv = FS.read_table(spark, os.path.join(folder, "t.csv")).collect()
+    assert [tuple(r) for r in csv] == [("홍길동", "0501014234567")]
+    assert sorted(r["name"] for r in FS.read_table(spark, os.path.join(folder, "t.json")).collect()) == ["김철수", "홍길동"]
+    assert FS.read_table(spark, os.path.join(folder, "t.jsonl")).count() == 2
+    first = FS.read_table(spark, os.path.join(folder, "t.xlsx")).collect()
+    assert [(r["name"], r["rrn"]) for r in first] == [("홍길동", "0501014234567")]
+    with pytest.raises(ValueError):
+        FS.read_table(spark, os.path.join(folder, "t.txt"))
