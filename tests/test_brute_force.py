@@ -454,3 +454,48 @@ def test_detectors_match_python_re(spark, folder):
     want_flags = {i: tuple(flags(_norm(r.text or ""), r.header)[t] for t in ORDER) for i, r in cells.items()}
     got_flags = {r.id: tuple(r[f"is_{t}"] for t in ORDER) for r in intake.pii_type_flags(spark, folder).collect()}
     assert got_flags == want_flags
+
+
+def _py_raw(u):
+    import re
+    try:
+        p = urlparse(u)
+    except ValueError:
+        return None
+    return {"url_length": len(u), "num_dots": u.count("."), "has_ip": int(bool(re.search(r"\d+\.\d+\.\d+\.\d+", u))),
+            "num_special_chars": len(re.findall(r"[^\w]", u)), "has_at_symbol": int("@" in u),
+            "path_length": len(p.path), "num_digits": len(re.findall(r"\d", u))}
+
+
+def test_url_parts_and_features_on_the_corpus(spark, folder):
+    import math
+    import re
+    urls = {r.url for r in load(spark, folder, "url_corpus").collect()}
+    parts = {r.url: (r.scheme, r.host, r.path, r.valid) for r in urlscreen.url_parts(spark, folder).collect()}
+    want_parts = {}
+    for u in urls - {None}:
+        try:
+            p = urlparse(u)
+            want_parts[u] = (p.scheme, p.hostname or "", p.path, True)
+        except ValueError:
+            want_parts[u] = (None, None, None, False)
+    assert parts == want_parts
+    raw = {r.url: r for r in urlscreen.url_features_raw(spark, folder).collect()}
+    for u in urls - {None}:
+        want = _py_raw(u)
+        got = raw[u]
+        assert (None if want is None else tuple(want.values())) == (
+            None if got.url_length is None else tuple(got[k] for k in want or {})), u
+    scaled = {r.url: r for r in urlscreen.url_features_scaled(spark, folder).collect()}
+    for u in urls:
+        norm = re.sub(r"^https?://", "", (u or "").strip())
+        got = scaled[u]
+        assert got.norm_url == norm
+        want = _py_raw(norm)
+        if want is None:
+            assert got.url_length is None
+            continue
+        assert (got.url_length, got.has_ip, got.num_special_chars, got.has_at_symbol) == (
+            int(want["url_length"] > 75), want["has_ip"], int(want["num_special_chars"] > 5), want["has_at_symbol"])
+        for k in ("num_dots", "path_length", "num_digits"):
+            assert abs(got[k] - math.log1p(want[k])) < 1e-12
