@@ -6,8 +6,10 @@ content when there is a closed fence, else the span from the first ``{`` to
 the last ``}``. It counts only if it parses as a JSON object; truncated or
 prose-only replies give null.
 
-Parsing uses Spark's variant parser. Unlike a strict parser it ignores text
-after a complete value, which the brace span makes rare.
+Validity follows a strict JSON parser: the candidate, wrapped in ``[`` and
+``]``, must parse as an array of exactly one element. Text after the object,
+a second object or a truncated one make the array invalid or longer, while
+duplicate keys and NaN or Infinity literals are accepted.
 """
 
 from __future__ import annotations
@@ -28,16 +30,28 @@ def json_candidate(text: Column) -> Column:
     return F.when(text.rlike(FENCE_RE), fenced).otherwise(F.regexp_extract(text, BRACES_RE, 1))
 
 
+JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
+
+
 def json_object(candidate: Column) -> Column:
-    """The candidate when it parses as a JSON object, else null."""
-    return F.when(candidate.startswith("{") & F.try_parse_json(candidate).isNotNull(), candidate)
+    """The candidate when it parses, in full, as one JSON object; else null."""
+    wrapped = F.from_json(F.concat(F.lit("["), candidate, F.lit("]")), "array<string>", JSON_OPTIONS)
+    return F.when(candidate.startswith("{") & (F.coalesce(F.size(wrapped), F.lit(-1)) == 1), candidate)
 
 
 def has_any_key(payload: Column, keys: list[str]) -> Column:
-    """True when the JSON object has one of ``keys`` at the top level; false for null."""
-    k = F.json_object_keys(payload)
-    hit = None
+    """True when the JSON object has one of ``keys`` at the top level; false for null.
+
+    The key listing reads standard JSON; for an object it cannot read (NaN or
+    Infinity literals) the keys are looked up by name instead, where a key
+    holding JSON null counts as absent.
+    """
+    listed = F.json_object_keys(payload)
+    by_name = F.from_json(payload, "struct<" + ", ".join(f"`{k}`: string" for k in keys) + ">", JSON_OPTIONS)
+    hit_listed = None
+    hit_named = None
     for key in keys:
-        c = F.array_contains(k, key)
-        hit = c if hit is None else hit | c
-    return F.coalesce(hit, F.lit(False))
+        a, b = F.array_contains(listed, key), by_name[key].isNotNull()
+        hit_listed = a if hit_listed is None else hit_listed | a
+        hit_named = b if hit_named is None else hit_named | b
+    return F.coalesce(F.when(listed.isNotNull(), hit_listed), hit_named, F.lit(False))
