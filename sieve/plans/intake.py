@@ -384,17 +384,24 @@ def masked_export_people(spark, data_dir):
     return FS.read_csv_strings(spark, path, people_cols)
 
 
-def scan_documents(spark, data_dir):
+def scan_documents(spark, data_dir, pdf_mode: str = "both", line_tolerance: float = LINE_TOLERANCE,
+                   aggregate_lines: bool = True, dedupe_mode: str = "by_location"):
     """Per file: cells extracted, findings detected, and an error message for files that failed.
 
+    ``pdf_mode`` ('text', 'table' or 'both') picks the PDF extractions,
+    ``aggregate_lines`` adds assembled lines (and their inline names) to
+    detection, ``line_tolerance`` is the line grouping tolerance in points.
     The cell table and the finding table are written once to the shared
     folder; the manifest is two grouped counts over them.
     """
     words, grids = load(spark, data_dir, "pdf_words"), load(spark, data_dir, "pdf_grids")
-    cells = cut_lineage(spark, C.all_cells(sheet_cells(spark, data_dir), words, grids, LINE_TOLERANCE, "both",
+    cells = cut_lineage(spark, C.all_cells(sheet_cells(spark, data_dir), words, grids, line_tolerance, pdf_mode,
                                            with_lines=False), "scan-cells")
-    lines = C.line_cells(C.assemble_lines(words, LINE_TOLERANCE)).withColumn("_x0", F.lit(None).cast("double"))
-    found = cut_lineage(spark, FD.detect_pii(cells.unionByName(lines)), "scan-findings")
+    detected = cells
+    if aggregate_lines and pdf_mode in ("text", "both"):
+        lines = C.line_cells(C.assemble_lines(words, line_tolerance)).withColumn("_x0", F.lit(None).cast("double"))
+        detected = cells.unionByName(lines)
+    found = cut_lineage(spark, FD.detect_pii(detected, dedupe_mode=dedupe_mode), "scan-findings")
     return scan_manifest(cells, found)
 
 

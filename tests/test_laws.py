@@ -155,3 +155,13 @@ def test_positive_rate_matches_screening(spark, small_dir):
     rate = urlscreen.model_positive_rate_by_day(spark, small_dir, SMALL)
     got = {r.day: [r.n_scored, r.n_positive] for r in rate.collect()}
     assert got == dict(expect)
+
+
+def test_scan_options_choose_the_extractions(spark, small_dir):
+    sheet = load(spark, small_dir, "sheet_cells").count()
+    tables = intake.pdf_table_cells(spark, small_dir).count()
+    rows = intake.scan_documents(spark, small_dir, pdf_mode="table", aggregate_lines=False).collect()
+    assert sum(r.n_cells for r in rows) == sheet + tables
+    with_lines = sum(r.pii_rows for r in intake.scan_documents(spark, small_dir).collect())
+    without = sum(r.pii_rows for r in intake.scan_documents(spark, small_dir, aggregate_lines=False).collect())
+    assert with_lines >= without
