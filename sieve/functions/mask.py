@@ -10,16 +10,50 @@ Null and empty text pass through every mask unchanged.
 
 from __future__ import annotations
 
+import functools
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sieve.functions.text import WS, strip_ws
 
+# Decimal digits, used by the exact shapes (13-digit RRN, 16-digit card, ...).
 DIGIT = r"\p{Nd}"
-NON_DIGIT = r"\P{Nd}"
 _SEP = f"[-{WS[1:-1]}]?"
 
 
+@functools.lru_cache(maxsize=None)
+def _counted_digit_ranges() -> str:
+    """Characters that count as digits when masks keep or star digits one by one.
+
+    These are decimal digits plus the other digit characters (superscripts,
+    subscripts, circled digits ...), derived from the Unicode data Python
+    ships, as Java-regex class ranges.
+    """
+    extra = [cp for cp in range(sys.maxunicode + 1) if chr(cp).isdigit() and not chr(cp).isdecimal()]
+    ranges, start, prev = [], None, None
+    for cp in extra:
+        if start is None:
+            start = prev = cp
+        elif cp == prev + 1:
+            prev = cp
+        else:
+            ranges.append((start, prev))
+            start = prev = cp
+    if start is not None:
+        ranges.append((start, prev))
+    return "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges)
+
+
+def counted_digit() -> str:
+    return f"[\\p{{Nd}}{_counted_digit_ranges()}]"
+
+
+def not_counted_digit() -> str:
+    return f"[^\\p{{Nd}}{_counted_digit_ranges()}]"
+
+
 def _passthrough(c: Column, masked: Column) -> Column:
     return F.when(c.isNull() | (c == ""), c).otherwise(masked)
 
@@ -34,14 +68,16 @@ def mask_keep_prefix(c: Column, keep: int, mask_char: str = "*") -> Column:
 
 def mask_digits_keep_last(c: Column, last_keep: int, mask_char: str = "*") -> Column:
     """Star every digit except the last ``last_keep``; other characters stay."""
-    return F.regexp_replace(c, f"{DIGIT}(?=(?:{NON_DIGIT}*{DIGIT}){{{last_keep}}})", mask_char)
+    d, nd = counted_digit(), not_counted_digit()
+    return F.regexp_replace(c, f"{d}(?=(?:{nd}*{d}){{{last_keep}}})", mask_char)
 
 
 def mask_digits_keep_first(c: Column, first_keep: int, mask_char: str = "*") -> Column:
     """Keep the first ``first_keep`` digits and star the digits after them."""
-    prefix = F.regexp_extract(c, f"^(?:{NON_DIGIT}*{DIGIT}){{0,{first_keep}}}", 0)
+    d, nd = counted_digit(), not_counted_digit()
+    prefix = F.regexp_extract(c, f"^(?:{nd}*{d}){{0,{first_keep}}}", 0)
     rest = c.substr(F.length(prefix) + 1, F.length(c) + 1)
-    return F.concat(prefix, F.regexp_replace(rest, DIGIT, mask_char))
+    return F.concat(prefix, F.regexp_replace(rest, d, mask_char))
 
 
 def mask_name(c: Column) -> Column:
@@ -93,7 +129,8 @@ def _mask_address_segment(seg: Column) -> Column:
     masked = F.transform(
         tokens,
         lambda tok, i: F.when(cut.isNotNull() & (i + 1 > cut),
-                              F.regexp_replace(tok, f"[{DIGIT}가-힣]", "*")).otherwise(tok),
+                              F.regexp_replace(tok, f"[\\p{{Nd}}{_counted_digit_ranges()}가-힣]", "*"))
+        .otherwise(tok),
     )
     return F.array_join(masked, " ")
 
@@ -117,8 +154,9 @@ def mask_email(c: Column) -> Column:
 
 def mask_phone(c: Column) -> Column:
     """Keep the first 3 and last 4 digits and every separator; 7 digits or fewer stay."""
-    n_digits = F.length(F.regexp_replace(c, NON_DIGIT, ""))
-    prefix = F.regexp_extract(c, f"^(?:{NON_DIGIT}*{DIGIT}){{3}}", 0)
+    d, nd = counted_digit(), not_counted_digit()
+    n_digits = F.length(F.regexp_replace(c, nd, ""))
+    prefix = F.regexp_extract(c, f"^(?:{nd}*{d}){{3}}", 0)
     rest = c.substr(F.length(prefix) + 1, F.length(c) + 1)
     masked = F.when(n_digits <= 7, c).otherwise(F.concat(prefix, mask_digits_keep_last(rest, 4)))
     return _passthrough(c, masked)

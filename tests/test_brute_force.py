@@ -285,12 +285,12 @@ def _py_masks():
     import re
 
     def keep_last(s, n):
-        idx = [i for i, ch in enumerate(s) if re.match(r"\d", ch)]
+        idx = [i for i, ch in enumerate(s) if ch.isdigit()]
         star = set(idx[:-n] if n else idx) if len(idx) > n else set()
         return "".join("*" if i in star else ch for i, ch in enumerate(s))
 
     def keep_first(s, n):
-        idx = [i for i, ch in enumerate(s) if re.match(r"\d", ch)]
+        idx = [i for i, ch in enumerate(s) if ch.isdigit()]
         star = set(idx[n:])
         return "".join("*" if i in star else ch for i, ch in enumerate(s))
 
@@ -322,7 +322,8 @@ def _py_masks():
             admin = [i for i, tok in enumerate(tokens) if tok[-1:] in ("시", "군", "구")]
             if admin:
                 cut = admin[1] if len(admin) > 1 else admin[0]
-                tokens = tokens[:cut + 1] + [re.sub(r"[\d가-힣]", "*", tok) for tok in tokens[cut + 1:]]
+                tokens = tokens[:cut + 1] + ["".join("*" if (ch.isdigit() or "가" <= ch <= "힣") else ch for ch in tok)
+                                             for tok in tokens[cut + 1:]]
             out.append(" ".join(tokens))
         return "".join(out)
 
@@ -334,10 +335,11 @@ def _py_masks():
         return (local if len(local) <= 2 else local[:2] + "*" * (len(local) - 2)) + "@" + domain
 
     def phone(v):
-        if len(re.findall(r"\d", v)) <= 7:
+        idx = [i for i, ch in enumerate(v) if ch.isdigit()]
+        if len(idx) <= 7:
             return v
-        m = re.match(r"(?:\D*\d){3}", v)
-        return m.group(0) + keep_last(v[m.end():], 4)
+        cut = idx[2] + 1
+        return v[:cut] + keep_last(v[cut:], 4)
 
     def card(v):
         t = v.strip()

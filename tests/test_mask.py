@@ -22,6 +22,9 @@ CASES = [
     ("card", "4111 1111 1111 1111", "4111-11**-****-*111"), ("card", "378282246310005", "3782-82****-**005"),
     ("card", "1234-5678-9012", "****-****-*012"),
     ("name", None, None), ("email", "", ""), ("unknown", "keep me", "keep me"),
+    # Superscript and circled digits count as digits when digits are starred one by one.
+    ("card", "1234-5678-901²", "****-****-*01²"), ("phone", "010-1234-567⑧", "010-****-567⑧"),
+    ("address", "서울시 강남구 역삼로 ①", "서울시 강남구 *** *"),
 ]
 
 
