@@ -22,6 +22,8 @@ from sieve.functions.text import strip_ws
 FENCE_RE = r"(?s)```(?:json)?(.*?)```"
 BRACES_RE = r"(?s)(\{.*\})"
 CHART_KEYS = ["chart_data", "analysis_text"]
+# NaN and Infinity literals are valid, as a strict Python JSON parser accepts them.
+JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
 
 def json_candidate(text: Column) -> Column:
@@ -30,9 +32,6 @@ def json_candidate(text: Column) -> Column:
     return F.when(text.rlike(FENCE_RE), fenced).otherwise(F.regexp_extract(text, BRACES_RE, 1))
 
 
-JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
-
-
 def json_object(candidate: Column) -> Column:
     """The candidate when it parses, in full, as one JSON object; else null."""
     wrapped = F.from_json(F.concat(F.lit("["), candidate, F.lit("]")), "array<string>", JSON_OPTIONS)
