@@ -165,3 +165,43 @@ def test_scan_options_choose_the_extractions(spark, small_dir):
     with_lines = sum(r.pii_rows for r in intake.scan_documents(spark, small_dir).collect())
     without = sum(r.pii_rows for r in intake.scan_documents(spark, small_dir, aggregate_lines=False).collect())
     assert with_lines >= without
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_inline_names_match_python_re(spark, data_root, folder):
+    import re
+    path = os.path.join(data_root, folder)
+    pattern = re.compile(r"(성명|이름)\s*[: ]?\s*([가-힣]{2,4})")
+    expect = set()
+    for r in intake.assemble_lines(spark, path).collect():
+        m = pattern.search(r.text)
+        if m:
+            expect.add((r.source_path, r.page, r.line_id, m.group(2)))
+    got = {(r.source_path, r.page, r.line_id, r.name) for r in intake.inline_names(spark, path).collect()}
+    assert got == expect
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_host_features_match_urllib(spark, data_root, folder):
+    import datetime as dt
+    from urllib.parse import urlparse
+    path = os.path.join(data_root, folder)
+    hosts = set()
+    for r in load(spark, path, "url_checks").collect():
+        try:
+            h = urlparse(r.url).hostname
+        except ValueError:
+            continue
+        if h:
+            hosts.add(h)
+    snap = {r.host: r for r in load(spark, path, "host_snapshot").collect()}
+    as_of = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    expect = {}
+    for h in hosts:
+        s = snap.get(h)
+        dates = s.creation_dates if s is not None else None
+        days = (as_of - dates[0].astimezone(dt.timezone.utc)).days if dates else -1
+        ttl = s.soa_ttl if s is not None and s.soa_ttl is not None else -1
+        expect[h] = (days, ttl)
+    got = {r.host: (r.domain_created_days, r.soa_default_ttl) for r in urlscreen.host_features(spark, path).collect()}
+    assert got == expect
