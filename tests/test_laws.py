@@ -205,3 +205,18 @@ def test_host_features_match_urllib(spark, data_root, folder):
         expect[h] = (days, ttl)
     got = {r.host: (r.domain_created_days, r.soa_default_ttl) for r in urlscreen.host_features(spark, path).collect()}
     assert got == expect
+
+
+def test_split_is_the_same_at_every_scale(spark, data_root):
+    small = {r.url: r.split for r in urlscreen.train_test_split(spark, os.path.join(data_root, "sf0.001")).collect()}
+    larger = {r.url: r.split for r in urlscreen.train_test_split(spark, os.path.join(data_root, "sf0.01")).collect()}
+    common = set(small) & set(larger)
+    assert common and all(small[u] == larger[u] for u in common)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_balanced_classes_law(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    merged = collections.Counter(r.label for r in urlscreen.merge_url_corpus(spark, path).collect())
+    got = collections.Counter(r.label for r in urlscreen.balance_classes(spark, path).collect())
+    assert got[1] == merged[1] and got[0] == min(merged[0], merged[1])
