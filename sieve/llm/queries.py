@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm import bpe, exact_dedup, simhash, token_files
+from sieve.llm import bpe, exact_dedup, hmm, simhash, token_files, toxicity
 from sieve.session import load, new_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -47,3 +47,29 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(load(spark, data_dir, "documents"), path), path)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Fit on the labelled documents outside the held-out fifth."""
+    labels = load(spark, data_dir, "labels").select(F.col("doc_id").alias("labelled"), "toxic")
+    docs = load(spark, data_dir, "documents").select("doc_id", "text").where(~held_out(5, 0))
+    return toxicity.fit(docs.join(labels, F.col("doc_id") == F.col("labelled")))
+
+
+def held_out(parts: int, remainder: int) -> Column:
+    """Whether a document is held out of training, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == remainder, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of them is held out of training."""
+    scores = toxicity.score(load(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability by a hidden Markov model and by word frequencies."""
+    scores = hmm.score(load(spark, data_dir, "documents"), ~held_out(7, 2))
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

@@ -158,4 +158,5 @@ def read_token_files(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
                     yield pa.RecordBatch.from_arrays([reader.ids[own], pa.array(starts[own]), pa.array(reader.lengths[own]),
                                                       pa.array(ids, pa.binary())], names=schema.names)
 
-    return manifest.select("path", "start").repartition("path").mapInArrow(run, schema)
+    # A number of partitions keeps Spark from joining these few small rows in one task.
+    return manifest.select("path", "start").repartition(max(1, manifest.count()), "path").mapInArrow(run, schema)
