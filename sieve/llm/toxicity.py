@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,21 +27,36 @@ FOUND_VOTERS = 256
 #: Insults that vote whatever the sample holds.
 INSULTS = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "fool", "idiot", "imbecile",
            "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
-#: Lengths of the word beginnings that can become voters, marked by an asterisk.
+#: Lengths of the word beginnings that can become voters. One asterisk after a beginning
+#: stands for a word that starts so, two for several different ones.
 PREFIXES = range(3, 9)
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def terms(text: str) -> set[str]:
-    """A text's distinct lower-cased words and their beginnings."""
-    words = set(WORD.findall(text.lower()))
-    return words | {w[:n] + "*" for w in words for n in PREFIXES if len(w) >= n}
+def terms(words: set[str], lengths: Iterable[int] = PREFIXES) -> set[str]:
+    """Distinct words and what they begin with."""
+    starts: set[str] = set()
+    again: set[str] = set()
+    for n in lengths:
+        for word in words:
+            if len(word) >= n:
+                (again if word[:n] in starts else starts).add(word[:n])
+    return words | {p + "*" for p in starts} | {p + "**" for p in again}
 
 
-def voters_in(words: set[str], voters: dict[str, int], lengths: list[int]) -> set[int]:
+def words_of(text: str) -> set[str]:
+    """A text's distinct words, lower-cased."""
+    return set(WORD.findall(text.lower()))
+
+
+def votes_on(words: set[str], voters: dict[str, int], lengths: list[int]) -> list[int]:
     """The voters that speak up on a text with these words."""
-    found = {voters[w] for w in words if w in voters}
-    return found | {voters[p] for w in words for n in lengths if (p := w[:n] + "*") in voters}
+    return sorted(voters[t] for t in terms(words, lengths) & voters.keys())
+
+
+def prefix_lengths(voters: dict[str, int]) -> list[int]:
+    """The lengths of beginnings that any voter looks at."""
+    return sorted({len(v.rstrip("*")) for v in voters if v.endswith("*")})
 
 
 @dataclass(frozen=True)
@@ -53,10 +68,10 @@ class ToxicityModel:
     bias: float
 
     def scorer(self):
-        lengths = sorted({len(v) - 1 for v in self.voters if v.endswith("*")})
+        lengths = prefix_lengths(self.voters)
 
         def score(text: str) -> float:
-            votes = voters_in(set(WORD.findall(text.lower())), self.voters, lengths)
+            votes = votes_on(words_of(text), self.voters, lengths)
             return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[v] for v in votes), -30, 30))))
 
         return score
@@ -71,14 +86,32 @@ def choose_voters(counts: dict[str, tuple[int, int]], toxic: int) -> list[str]:
     """
     least = max(3, toxic // 200)
     good = {t for t, (bad, fine) in counts.items() if bad >= least and bad >= 9 * fine}
-
-    def shorter(term: str) -> str | None:
-        stem = term[:-2] if term.endswith("*") else term[:PREFIXES[-1]]
-        return stem + "*" if len(stem) >= PREFIXES[0] else None
-
-    covered = {t for t in good if (up := shorter(t)) in good and counts[up][0] > counts[t][0]}
-    replaced = {shorter(t) for t in good - covered}
-    return sorted(good - covered - replaced, key=lambda t: (-counts[t][0], t))[:FOUND_VOTERS]
+    redundant = set()
+    for term in good:
+        stem = term.rstrip("*")
+        wider = {stem[:n] + mark for n in range(PREFIXES[0], len(stem) + 1) for mark in ("*", "**")[:1 + term.endswith("**")]}
+        wider = (wider - {term}) & good
+        if any(counts[w][0] > counts[term][0] for w in wider):
+            redundant.add(term)
+        else:
+            redundant |= wider
+    return sorted(good - redundant, key=lambda t: (-counts[t][0], t))[:FOUND_VOTERS]
+
+
+def useful(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Which voters to keep: those on a twentieth of the toxic texts, and those that find others.
+
+    A word that is typical only of one much-copied toxic text finds nothing new.
+    """
+    toxic = votes[labels == 1]
+    support = toxic.sum(0)
+    keep = support >= max(3, 0.05 * len(toxic))
+    missed = ~toxic[:, keep].any(1)
+    for j in np.argsort(-support, kind="stable"):
+        if not keep[j] and (toxic[:, j].astype(bool) & missed).sum() >= max(3, len(toxic) // 200):
+            keep[j] = True
+            missed &= toxic[:, j] == 0
+    return keep
 
 
 def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
@@ -86,8 +119,8 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.n
 
     ``votes`` is a 0/1 matrix of texts by voters; its last column is the voter that speaks
     up when no other does. Accuracies start from the labels and are re-estimated from the
-    posteriors; the labels stay as prior counts. A voter that usually speaks up together
-    with others counts for less, by the sum of its correlations within the toxic texts.
+    posteriors; the labels stay as prior counts. Where several voters speak up, their evidence
+    counts for less the more they correlate within the toxic texts.
     """
     posterior = labels.astype(float)
     for _ in range(rounds):
@@ -99,8 +132,9 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.n
         together = (votes * belief[:, None]).T @ votes / max(belief.sum(), 1e-9) - np.outer(hit, hit)
         correlation = np.clip(together / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(correlation, 0)
-        weight = np.log(hit / alarm) / (1 + correlation.sum(0))
-        posterior = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + votes @ weight, -30, 30)))
+        repeated = ((votes @ correlation) * votes).sum(1) / np.clip(votes.sum(1), 1, None)
+        evidence = votes @ np.log(hit / alarm) / (1 + repeated)
+        posterior = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + evidence, -30, 30)))
     return posterior
 
 
@@ -133,7 +167,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", f
         found: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found[label == 1].update(terms(text))
+                found[label == 1].update(terms(words_of(text)))
         names = list(found[0].keys() | found[1].keys())
         for i in range(0, len(names), 100_000):
             own = names[i:i + 100_000]
@@ -147,11 +181,11 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", f
     # At most a few thousand terms: each is in 0.5 % of the sampled toxic texts.
     found = choose_voters({r["term"]: (r["bad"], r["fine"]) for r in counted.toLocalIterator()}, toxic)
     voters = {t: i for i, t in enumerate(dict.fromkeys([*found, *INSULTS]))}
-    lengths = sorted({len(v) - 1 for v in voters if v.endswith("*")})
+    lengths = prefix_lengths(voters)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = [sorted(voters_in(set(WORD.findall(t.lower())), voters, lengths)) for t in batch.column(0).to_pylist()]
+            votes = [votes_on(words_of(t), voters, lengths) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.list_(pa.int32())), batch.column(1)], names=["votes", "label"])
 
     # Texts with equal votes and labels are one row, of which there are fewer than sampled texts.
@@ -159,16 +193,20 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", f
     size = sum(p["count"] for p in patterns)
     if not size:
         return ToxicityModel(voters, np.full(len(voters), 4.0), -2.0)
-    matrix = np.zeros((size, len(voters) + 1))
-    labels, at = np.zeros(size), 0
+    matrix, labels, at = np.zeros((size, len(voters))), np.zeros(size), 0
     for p in sorted(patterns, key=lambda p: (p["votes"], p["label"])):
         own = slice(at, at := at + p["count"])
-        matrix[own, p["votes"] or [-1]] = 1
+        matrix[own, p["votes"]] = 1
         labels[own] = p["label"] == 1
-    weights, bias = fit_linear(matrix[:, :-1], label_model(matrix, labels))
-    silent = ~matrix[:, :-1].any(0)
-    weights[silent] = np.median(weights[~silent & (weights > 0)]) if (~silent & (weights > 0)).any() else 4.0
-    return ToxicityModel(voters, weights, bias)
+    keep = useful(matrix, labels)
+    matrix = matrix[:, keep]
+    silent = 1 - matrix.any(1, keepdims=True)
+    weights, bias = fit_linear(matrix, label_model(np.hstack([matrix, silent]), labels))
+    # Insults that the sample lacks count as much as the usual voter.
+    usual = float(np.median(weights)) if len(weights) else 4.0
+    names = [v for v, k in zip(voters, keep, strict=True) if k]
+    others = [v for v in INSULTS if v not in names]
+    return ToxicityModel({v: i for i, v in enumerate([*names, *others])}, np.append(weights, [usual] * len(others)), bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
