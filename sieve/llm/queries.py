@@ -11,11 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm import bpe, exact_dedup, hmm, simhash, token_files, toxicity
+from sieve.llm import (bpe, exact_dedup, hmm, html_text, licenses, mixing, neighbours, simhash, token_files,
+                       toxicity)
 from sieve.session import load, new_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 
+#: Sources and languages move a fifth of the way towards equal shares; topics keep theirs.
+MIX = {"source": 0.8, "lang": 0.8, "topic": 1.0}
+
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -73,3 +77,26 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = hmm.score(load(spark, data_dir, "documents"), ~held_out(7, 2))
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    found = neighbours.nearest(load(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return html_text.extract_text(load(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that carries a known licence notice, with the licence."""
+    return licenses.find_licenses(load(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents sampled so that sources, languages and topics meet their target shares."""
+    mixed = mixing.mix(load(spark, data_dir, "documents"), MIX, topic=mixing.text_topic)
+    return mixed.select("row.doc_id", "row.source", "row.lang", "tokens", "probability")

@@ -15,8 +15,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -24,6 +25,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 FIT_ROWS = 20_000
 #: Largest number of voters found in the sample.
 FOUND_VOTERS = 256
+#: Log odds that a label is right: it is one more voter on the texts that the fit uses.
+LABEL_TRUST = 7.0
 #: Insults that vote whatever the sample holds.
 INSULTS = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "fool", "idiot", "imbecile",
            "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
@@ -134,6 +137,7 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.n
         np.fill_diagonal(correlation, 0)
         repeated = ((votes @ correlation) * votes).sum(1) / np.clip(votes.sum(1), 1, None)
         evidence = votes @ np.log(hit / alarm) / (1 + repeated)
+        evidence += LABEL_TRUST * (2 * labels - 1)
         posterior = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + evidence, -30, 30)))
     return posterior
 
@@ -229,7 +233,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
     @F.pandas_udf("double")
-    def rate(texts: Column) -> Column:
+    def rate(texts: pd.Series) -> pd.Series:
         scorer = model.scorer()
         return texts.fillna("").map(scorer).astype("float64")
 
