@@ -23,8 +23,8 @@ from sieve.llm.words import encoded_documents, words_of
 #: How the vocabulary's byte-level pre-tokenizer splits a text.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Words encoded in one call.
-BLOCK_WORDS = 20_000
+#: Words encoded in one call, and documents that share a table of distinct words.
+BLOCK_WORDS, PART_ROWS = 20_000, 1500
 
 
 def byte_symbols() -> dict[str, int]:
@@ -90,6 +90,14 @@ def word_encoder(vocabulary: Vocabulary):
     return encode
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into smaller ones; what a part has used goes back to the system after it."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(start, PART_ROWS)
+            pa.default_memory_pool().release_unused()
+
+
 def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text: the id column, ``n_tokens`` and the packed ``ids``.
 
@@ -105,10 +113,10 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(Vocabulary(spec.value))
-        for batch in batches:
-            ids = [x.tobytes() for x in encoded_documents(batch.column(1), encoder)]
+        for part in parts(batches):
+            ids = [x.tobytes() for x in encoded_documents(part.column(1), encoder)]
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())],
+            yield pa.RecordBatch.from_arrays([part.column(0), counts, pa.array(ids, pa.binary())],
                                              names=[id_col, "n_tokens", "ids"])
 
     return docs.select(F.col(id_col), words_of(F.col(text_col)).alias("words")).mapInArrow(run, schema)
@@ -129,16 +137,14 @@ def decode(tokens: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(Vocabulary(spec.value).pieces, pa.binary())
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                packed = [x or b"" for x in part.column(kept.index(ids_col)).to_pylist()]
-                found = pieces.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
-                ends = np.cumsum([0] + [len(x) // 4 for x in packed])
-                at = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1)[ends] if len(found) else ends
-                data = memoryview(found.buffers()[2] or b"") if len(found) else b""
-                texts = [bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(at, at[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(kept))), pa.array(texts, pa.string())],
-                                                 names=[*kept, text_col])
+        for part in parts(batches):
+            packed = [x or b"" for x in part.column(kept.index(ids_col)).to_pylist()]
+            found = pieces.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
+            ends = np.cumsum([0] + [len(x) // 4 for x in packed])
+            at = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1)[ends] if len(found) else ends
+            data = memoryview(found.buffers()[2] or b"") if len(found) else b""
+            texts = [bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(at, at[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(kept))), pa.array(texts, pa.string())],
+                                             names=[*kept, text_col])
 
     return tokens.select(*kept).mapInArrow(run, schema)

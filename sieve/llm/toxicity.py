@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -232,10 +231,15 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    @F.pandas_udf("double")
-    def rate(texts: pd.Series) -> pd.Series:
-        scorer = model.scorer()
-        return texts.fillna("").map(scorer).astype("float64")
+    schema = StructType([StructField("row", docs.select(F.struct("*").alias("row")).schema[0].dataType)])
 
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    return rows.withColumn("score", rate("text")).where(F.col("score") < threshold).select("row.*")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rate = model.scorer()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                keep = [rate(text.as_py()) < threshold for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0).filter(pa.array(keep, pa.bool_()))], names=["row"])
+
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return docs.select(F.struct("*").alias("row"), text.alias("text")).mapInArrow(run, schema).select("row.*")
