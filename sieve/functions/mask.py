@@ -204,11 +204,11 @@ def mask_by_type(pii_type: Column, text: Column, masks: dict | None = None) -> C
 
 
 def parse_types(spec: str | list[str] | None) -> list[str]:
-    """'all', '*' or None → every type; else the known names in a comma list."""
+    """'all', '*' or None → every type; else the known names in a comma list, none if it is empty."""
     if spec is None:
         return list(MASKS)
     items = spec.split(",") if isinstance(spec, str) else list(spec)
     items = [s.strip().lower() for s in items if s and s.strip()]
-    if not items or any(s in ("all", "*") for s in items):
+    if any(s in ("all", "*") for s in items):
         return list(MASKS)
     return [s for s in MASKS if s in items]

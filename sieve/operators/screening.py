@@ -22,9 +22,9 @@ from sieve.session import exists
 class BlocklistStore:
     """A blocklist made of base tables and an append-only additions folder.
 
-    ``additions`` holds one sub-folder per append (``part=<name>``), so an
-    append can be redone (same name, overwrite) without duplicating rows and
-    readers can select only some of them.
+    ``additions`` holds a folder for each writer and in it one for each append
+    (``writer=<name>/part=<name>``), so an append can be redone (same names,
+    overwrite) without duplicating rows, and no writer replaces another's.
     """
 
     def __init__(self, spark: SparkSession, base: list[str], additions: str):
@@ -32,22 +32,22 @@ class BlocklistStore:
         self.base = list(base)
         self.additions = additions
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """All listed rows; with ``before``, only the additions whose part sorts before it."""
+    def read(self, before: str | None = None, writer: str = "batch") -> DataFrame:
+        """All listed rows; with ``before``, of ``writer``'s own additions only the parts that sort before it."""
         base = UR.read_blocklist(self.spark, *self.base)
         if not exists(self.spark, self.additions):
             return base
         # Part names are text (batch numbers zero-padded, ISO days), compared as text.
-        adds = self.spark.read.schema("url string, listed_at timestamp, part string").parquet(self.additions)
+        adds = self.spark.read.schema("url string, listed_at timestamp, writer string, part string").parquet(self.additions)
         if before is not None:
-            adds = adds.where(F.col("part") < F.lit(before))
+            adds = adds.where((F.col("writer") != F.lit(writer)) | (F.col("part") < F.lit(before)))
         return base.unionByName(adds.select("url", "listed_at"))
 
-    def append(self, urls: DataFrame, part: str, listed_at=None) -> None:
+    def append(self, urls: DataFrame, part: str, listed_at=None, writer: str = "batch") -> None:
         """Write ``urls`` (column url) as the addition named ``part``, replacing any earlier try of it."""
         stamp = F.current_timestamp() if listed_at is None else F.lit(listed_at).cast("timestamp")
         out = urls.select(F.col("url").cast("string"), stamp.alias("listed_at"))
-        out.write.mode("overwrite").parquet(os.path.join(self.additions, f"part={part}"))
+        out.write.mode("overwrite").parquet(os.path.join(self.additions, f"writer={writer}", f"part={part}"))
 
 
 def screen(checks: DataFrame, blocklist: DataFrame, model: PipelineModel) -> DataFrame:

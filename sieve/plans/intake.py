@@ -402,7 +402,11 @@ def scan_documents(spark, data_dir, pdf_mode: str = "both", line_tolerance: floa
         lines = C.line_cells(C.assemble_lines(words, line_tolerance)).withColumn("_x0", F.lit(None).cast("double"))
         detected = cells.unionByName(lines)
     found = cut_lineage(spark, FD.detect_pii(detected, dedupe_mode=dedupe_mode), "scan-findings")
-    return scan_manifest(cells, found)
+    files = sheet_cells(spark, data_dir).select("source_path").unionByName(words.select("source_path")).unionByName(
+        grids.select("source_path")).distinct()
+    return files.join(scan_manifest(cells, found), "source_path", "left").select(
+        "source_path", F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
+        F.coalesce("pii_rows", F.lit(0)).cast("bigint").alias("pii_rows"), "error")
 
 
 def scan_workbooks(spark: SparkSession, roots: list[str], dedupe_mode: str = "by_location") -> tuple:

@@ -9,6 +9,7 @@ so the 200-tree model is trained once however many reports use it.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -244,9 +245,9 @@ def lateness_quantiles_approx(spark, data_dir):
     return UR.lateness_quantiles(checks(spark, data_dir))
 
 
-def blocklist_store(spark: SparkSession, data_dir: str) -> S.BlocklistStore:
-    """The input blocklist plus a fresh additions folder for this run."""
-    return S.BlocklistStore(spark, [_table(data_dir, "blocklist")], new_path(spark, "blocklist-additions"))
+def blocklist_store(spark: SparkSession, data_dir: str, additions: str | None = None) -> S.BlocklistStore:
+    """The input blocklist plus the additions in a lasting folder, or in a fresh one for this run."""
+    return S.BlocklistStore(spark, [_table(data_dir, "blocklist")], additions or new_path(spark, "blocklist-additions"))
 
 
 def screen_batch(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
@@ -255,7 +256,7 @@ def screen_batch(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
     listed = store.read()
     result = cut_lineage(spark, S.screen(checks(spark, data_dir), listed, fitted(spark, data_dir, preset)),
                          "screened")
-    store.append(S.new_positives(result, listed), part="batch")
+    store.append(S.new_positives(result, listed), part=uuid.uuid4().hex)
     return result
 
 
@@ -287,11 +288,11 @@ def replay_daily(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
     days = [r["day"] for r in base.select("day").distinct().orderBy("day").collect()]
     for day in days:
         part = day.isoformat()
-        listed = store.read(before=part)
+        listed = store.read(before=part, writer="replay")
         day_checks = base.where(F.col("day") == F.lit(day)).drop("day")
         out = os.path.join(screened_dir, f"day={part}")
         S.screen(day_checks, listed, model).write.mode("overwrite").parquet(out)
-        store.append(S.new_positives(spark.read.parquet(out), listed), part=part)
+        store.append(S.new_positives(spark.read.parquet(out), listed), part=part, writer="replay")
     screened = spark.read.schema(
         "check_id bigint, url string, verdict string, source string, probability double, day date"
     ).parquet(screened_dir)

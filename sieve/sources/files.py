@@ -25,7 +25,7 @@ FINDING_COLUMNS = ["id", "pii_type", "source_path", "source_type", "container",
 
 # Extensions read_table understands, and the reader each one uses.
 TABLE_FORMATS = {".csv": "csv", ".json": "json", ".jsonl": "jsonl", ".xlsx": "xlsx"}
-DOCUMENT_GLOB = "*.{xlsx,pdf,XLSX,PDF,Xlsx,Pdf}"
+DOCUMENT_GLOB = "*.{[xX][lL][sS][xX],[pP][dD][fF]}"
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: str = CELL_SCHEMA) -> DataFrame:

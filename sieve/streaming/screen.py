@@ -26,9 +26,11 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sieve.operators import screening as S
+from sieve.session import exists
 
 CHECK_SCHEMA = "check_id bigint, checked_at timestamp, received_at timestamp, url string"
 VERDICT_SCHEMA = "check_id bigint, url string, verdict string, source string, probability double, batch string"
@@ -41,29 +43,31 @@ def batch_name(batch_id: int) -> str:
 
 def start_url_screen(spark: SparkSession, source_dir: str, store: S.BlocklistStore, model: PipelineModel,
                      output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
-                     dedupe_delay: str = "7 days", available_now: bool = True,
-                     interval: str = "10 seconds") -> StreamingQuery:
+                     available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Start the screening stream over the Parquet files in ``source_dir``.
 
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running, starting a micro-batch every ``interval``.
-    Verdicts go to ``output_dir/batch=<id>``.
+    Verdicts go to ``output_dir/batch=<id>``. A check that is delivered again, in the same
+    batch or any later one, is answered once, however late its first delivery was.
     """
     checks = (
         spark.readStream.schema(CHECK_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
-        .withWatermark("received_at", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["check_id"])
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         name = batch_name(batch_id)
-        listed = store.read(before=name)
+        listed = store.read(before=name, writer="stream")
+        batch = batch.dropDuplicates(["check_id"])
+        if exists(session, output_dir):
+            answered = read_verdicts(session, output_dir).where(F.col("batch") < name).select("check_id")
+            batch = batch.join(answered, "check_id", "left_anti")
         out = os.path.join(output_dir, f"batch={name}")
         S.screen(batch, listed, model).write.mode("overwrite").parquet(out)
-        store.append(S.new_positives(session.read.parquet(out), listed), part=name)
+        store.append(S.new_positives(session.read.parquet(out), listed), part=name, writer="stream")
 
     writer = checks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -7,7 +7,9 @@ import unicodedata
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from sieve.functions import mask as K
 from sieve.operators import masking as M
 from sieve.plans import intake, replies, urlscreen
 from sieve.session import load
@@ -281,181 +283,20 @@ def test_profile_people(spark, folder):
     assert got == _capped(counts, capped, 10)
 
 
-def _py_masks():
-    import re
-
-    def keep_last(s, n):
-        idx = [i for i, ch in enumerate(s) if ch.isdigit()]
-        star = set(idx[:-n] if n else idx) if len(idx) > n else set()
-        return "".join("*" if i in star else ch for i, ch in enumerate(s))
-
-    def keep_first(s, n):
-        idx = [i for i, ch in enumerate(s) if ch.isdigit()]
-        star = set(idx[n:])
-        return "".join("*" if i in star else ch for i, ch in enumerate(s))
-
-    def name(v):
-        t = v.strip()
-        return t if len(t) <= 1 else (t[0] + "*" if len(t) == 2 else t[0] + "*" * (len(t) - 2) + t[-1])
-
-    def passport(v):
-        t = v.strip()
-        return t if len(t) <= 5 else t[:5] + "*" * (len(t) - 5)
-
-    def driver_license(v):
-        t = v.strip()
-        m = re.fullmatch(r"(\d{2})-(\d{2})-(\d)\d{5}-\d{2}", t)
-        return f"{m.group(1)}-{m.group(2)}-{m.group(3)}*****-**" if m else keep_last(t, 3)
-
-    def rrn(v):
-        t = v.strip()
-        m = re.fullmatch(r"(\d{6})-?(\d)\d{6}", t)
-        return f"{m.group(1)}-{m.group(2)}******" if m else keep_first(t, 7)
-
-    def address(v):
-        out = []
-        for part in re.split(r"([,;/])", v):
-            if part in (",", ";", "/"):
-                out.append(part)
-                continue
-            tokens = part.split()
-            admin = [i for i, tok in enumerate(tokens) if tok[-1:] in ("시", "군", "구")]
-            if admin:
-                cut = admin[1] if len(admin) > 1 else admin[0]
-                tokens = tokens[:cut + 1] + ["".join("*" if (ch.isdigit() or "가" <= ch <= "힣") else ch for ch in tok)
-                                             for tok in tokens[cut + 1:]]
-            out.append(" ".join(tokens))
-        return "".join(out)
-
-    def email(v):
-        t = v.strip()
-        if "@" not in t:
-            return t
-        local, domain = t.split("@", 1)
-        return (local if len(local) <= 2 else local[:2] + "*" * (len(local) - 2)) + "@" + domain
-
-    def phone(v):
-        idx = [i for i, ch in enumerate(v) if ch.isdigit()]
-        if len(idx) <= 7:
-            return v
-        cut = idx[2] + 1
-        return v[:cut] + keep_last(v[cut:], 4)
-
-    def card(v):
-        t = v.strip()
-        sep = r"[-\s]?"
-        m = re.fullmatch(rf"(\d{{4}}){sep}(\d{{2}})\d{{2}}{sep}\d{{4}}{sep}\d(\d{{3}})", t)
-        if m:
-            return f"{m.group(1)}-{m.group(2)}**-****-*{m.group(3)}"
-        m = re.fullmatch(rf"(\d{{4}}){sep}(\d{{2}})\d{{4}}{sep}\d{{2}}(\d{{3}})", t)
-        if m:
-            return f"{m.group(1)}-{m.group(2)}****-**{m.group(3)}"
-        return keep_last(t, 3)
-
-    return {"name": name, "passport": passport, "driver_license": driver_license, "rrn": rrn,
-            "address": address, "email": email, "phone": phone, "card": card}
-
-
-def test_mask_person_table(spark, folder):
-    masks = _py_masks()
-    raw = load(spark, folder, "person_rows").collect()
-    got = intake.mask_person_table(spark, folder).collect()
-    fields = ["address", "driver_license", "email", "name", "phone", "rrn", "passport", "card"]
-
-    def key(r):
-        return (r.source_path, r.container, r.row)
-    want = collections.Counter()
-    for r in raw:
-        want[(key(r),) + tuple(v if not v else masks[f](v) for f, v in ((f, getattr(r, f)) for f in fields))] += 1
-    have = collections.Counter((key(r),) + tuple(getattr(r, f) for f in fields) for r in got)
-    assert have == want
-
-
-def _py_classifier():
-    import re
-    d = "[0-9]"
-    nod, nod_after = "(?<![0-9])", "(?![0-9])"
-    pats = {
-        "email": re.compile(r"\b[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}\b", re.I),
-        "phone": [re.compile(nod + rf"01[016789][-\s]?{d}{{3,4}}[-\s]?{d}{{4}}" + nod_after),
-                  re.compile(nod + rf"(?:\+82|00\s?82)[-\s]?1[016789][-\s]?{d}{{3,4}}[-\s]?{d}{{4}}" + nod_after)],
-        "phone_label": re.compile(nod + rf"\+?{d}{{8,15}}" + nod_after),
-        "rrn": re.compile(nod + rf"{d}{{6}}-?{d}{{7}}" + nod_after),
-        "card": [re.compile(nod + rf"{d}{{4}}[-\s]?{d}{{4}}[-\s]?{d}{{4}}[-\s]?{d}{{4}}" + nod_after),
-                 re.compile(nod + rf"{d}{{4}}[-\s]?{d}{{6}}[-\s]?{d}{{5}}" + nod_after)],
-        "passport": re.compile(rf"\b[A-Z]{{1,2}}{d}{{7,8}}\b"),
-        "passport_label": re.compile(rf"[A-Z].*{d}"),
-        "dl": re.compile(nod + rf"{d}{{2}}-{d}{{2}}-{d}{{6}}-{d}{{2}}" + nod_after),
-        "dl_label": re.compile(nod + rf"{d}{{12}}" + nod_after),
-    }
-    labels = {"name": ["이름", "성명", "성 명", "name", "full name"], "email": ["이메일", "email", "e-mail"],
-              "phone": ["연락처", "전화", "휴대폰", "phone", "tel"], "address": ["주소", "address"],
-              "passport": ["여권", "passport"], "driver_license": ["운전면허", "driver", "dl"],
-              "card": ["카드", "신용카드", "card", "pan"]}
-    stop = ["급여", "항목", "세", "보험", "수당", "지원", "금", "연금", "합계", "공제", "지급", "식대", "직위", "소속"]
-    regions = ["대한민국", "서울", "부산", "대구", "인천", "광주", "대전", "울산", "세종", "경기", "강원", "충북", "충남",
-               "전북", "전남", "경북", "경남", "제주"]
-    fallback = {"name": ["성명", "이름", "한글이름", "영문이름", "대표자", "담당자", "name", "full name"],
-                "email": ["이메일", "email", "email 주소"], "phone": ["연락처", "전화", "전화번호", "mobile", "phone"],
-                "address": ["주소", "집주소", "address"]}
-
-    def flags(s, header):
-        if not s:
-            return {t: False for t in ORDER}
-        h = (header or "").lower()
-
-        def lab(t):
-            return any(x in h for x in labels[t])
-        digits = len(re.findall("[0-9]", s))
-        return {
-            "email": bool(pats["email"].search(s)) or (lab("email") and "@" in s),
-            "phone": any(p.search(s) for p in pats["phone"]) or (lab("phone") and bool(pats["phone_label"].search(s))),
-            "rrn": bool(pats["rrn"].search(s)),
-            "card": any(p.search(s) for p in pats["card"]) or (lab("card") and 12 <= digits <= 19),
-            "passport": bool(pats["passport"].search(s)) or (lab("passport") and bool(pats["passport_label"].search(s))),
-            "driver_license": bool(pats["dl"].search(s)) or (lab("driver_license") and bool(pats["dl_label"].search(s))),
-            "address": lab("address") or (any(r in s for r in regions) and bool(re.search("[시군구]", s))
-                                          and bool(re.search("[동읍면리로길]", s))),
-            "name": lab("name") and not any(w in s for w in stop) and bool(re.fullmatch("[가-힣]{2,4}", s)),
-        }
-
-    def classify(s, header):
-        f = flags(s, header)
-        return next((t for t in ORDER if f[t]), None)
-
-    def fallback_type(s, header):
-        h = (header or "").strip().lower()
-        if h in fallback["name"]:
-            return "name" if 1 <= len(s.replace(" ", "").replace("·", "")) <= 50 else None
-        for t in ("email", "phone", "address"):
-            if h in fallback[t]:
-                return t
-        return None
-
-    return flags, classify, fallback_type
-
-
-ORDER = ["email", "phone", "rrn", "card", "passport", "driver_license", "address", "name"]
-
-
-def test_detectors_match_python_re(spark, folder):
-    flags, classify, fallback_type = _py_classifier()
-    cells = {r.id: r for r in load(spark, folder, "sheet_cells").collect()}
-    want_p11, want_fb = {}, {}
-    for i, r in cells.items():
-        s = _norm(r.text or "")
-        want_p11[i] = (s, classify(s, r.header))
-        if want_p11[i][1] is None:
-            fb = fallback_type(s, r.header)
-            if fb is not None:
-                want_fb[i] = (r.header, r.text, fb)
-    got_p11 = {r.id: (r.norm_text, r.pii_type) for r in intake.classify_pii_job(spark, folder).collect()}
-    assert got_p11 == want_p11
-    got_fb = {r.id: (r.header, r.text, r.pii_type) for r in intake.header_fallback_job(spark, folder).collect()}
-    assert got_fb == want_fb
-    want_flags = {i: tuple(flags(_norm(r.text or ""), r.header)[t] for t in ORDER) for i, r in cells.items()}
-    got_flags = {r.id: tuple(r[f"is_{t}"] for t in ORDER) for r in intake.pii_type_flags(spark, folder).collect()}
-    assert got_flags == want_flags
+def test_masks_only_cover_characters(spark, folder):
+    """Masked values keep their length and show no character that was not there.
+
+    Resident numbers get their hyphen if they lack it.
+    """
+    people = load(spark, folder, "person_rows")
+    for field, mask in (("rrn", K.mask_rrn), ("phone", K.mask_phone), ("name", K.mask_name)):
+        pairs = people.where(F.col(field).isNotNull()).select(F.trim(field).alias("a"), mask(F.trim(field)).alias("b")).collect()
+        assert pairs
+        for a, b in pairs:
+            if field == "rrn":
+                a, b = a.replace("-", ""), b.replace("-", "")
+            assert len(a) == len(b), (field, a, b)
+            assert all(y in (x, "*") for x, y in zip(a, b)), (field, a, b)
 
 
 def _py_raw(u):

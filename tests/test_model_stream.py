@@ -105,3 +105,14 @@ def test_stream_restart_keeps_every_check_once(spark, model):
     by = {r.check_id: (r.verdict, r.source) for r in got}
     assert by[1] == ("malicious", "model") and by[5] == ("malicious", "blocklist")
     assert by[4] == ("invalid", None) and by[2][0] == "benign"
+
+
+def test_additions_outlast_later_runs(spark, small_dir, tmp_path):
+    """No writer replaces what another one, or an earlier run, has added."""
+    store = S.BlocklistStore(spark, [f"{small_dir}/blocklist.parquet"], str(tmp_path / "additions"))
+    listed = store.read().count()
+    for url, part in (("http://one.example/", "r1"), ("http://two.example/", "r2")):
+        store.append(spark.createDataFrame([(url,)], "url string"), part=part)
+    store.append(spark.createDataFrame([], "url string"), part="r3")
+    assert store.read().count() == listed + 2
+    assert store.read(before="000000000000", writer="stream").count() == listed + 2
