@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sieve.session import cut_lineage
+
 #: Elements that end a block of text.
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td "
@@ -180,8 +182,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     # Two references for each host, so that the first page is not compared with itself.
     plans = rows.where("host <> ''").select("host", "id", "html").mapInArrow(
         outlines, StructType([StructField("host", StringType()), StructField("id", id_type), StructField("outline", StringType())]))
-    references = plans.groupBy("host").agg(F.min("id").alias("first_id"), F.min_by("outline", "id").alias("first"),
-                                           F.max_by("outline", "id").alias("last"))
+    # Written first: a join straight from the aggregation could not split the pages of a very large host.
+    references = cut_lineage(pages.sparkSession, plans.groupBy("host").agg(
+        F.min("id").alias("first_id"), F.min_by("outline", "id").alias("first"), F.max_by("outline", "id").alias("last")),
+        "host-outlines")
     joined = rows.join(references, "host", "left").select(
         "id", "url", "html", F.when(F.col("id") != F.col("first_id"), F.col("first")).when(
             F.col("first") != F.col("last"), F.col("last")).alias("reference"))
