@@ -386,7 +386,7 @@ def masked_export_people(spark, data_dir):
 
 def scan_documents(spark, data_dir, pdf_mode: str = "both", line_tolerance: float = LINE_TOLERANCE,
                    aggregate_lines: bool = True, dedupe_mode: str = "by_location"):
-    """Per file: cells extracted, findings detected, and an error message for files that failed.
+    """Per file: cells extracted, findings detected, and an error column, null as extracted files are readable.
 
     ``pdf_mode`` ('text', 'table' or 'both') picks the PDF extractions,
     ``aggregate_lines`` adds assembled lines (and their inline names) to
@@ -406,38 +406,15 @@ def scan_documents(spark, data_dir, pdf_mode: str = "both", line_tolerance: floa
         grids.select("source_path")).distinct()
     return files.join(scan_manifest(cells, found), "source_path", "left").select(
         "source_path", F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
-        F.coalesce("pii_rows", F.lit(0)).cast("bigint").alias("pii_rows"), "error")
-
-
-def scan_workbooks(spark: SparkSession, roots: list[str], dedupe_mode: str = "by_location") -> tuple:
-    """Scan workbook files end to end: decode, detect, and report per file.
-
-    Returns (cells, findings, manifest). Cells and findings are written once
-    to the shared folder; a file that cannot be decoded becomes a manifest
-    row with its error and zero counts, and the other files go on.
-    """
-    from sieve.sources import xlsx as X
-    decoded = cut_lineage(spark, X.xlsx_cells(spark, roots), "scan-decoded")
-    cells = decoded.where(F.col("error").isNull()).drop("error")
-    errors = decoded.where(F.col("error").isNotNull()).select("source_path", "error")
-    found = cut_lineage(spark, FD.detect_pii(cells, dedupe_mode=dedupe_mode, inline=False), "scan-findings")
-    return cells, found, scan_manifest(cells, found, errors)
+        F.coalesce("pii_rows", F.lit(0)).cast("bigint").alias("pii_rows"),
+        F.lit(None).cast("string").alias("error"))
 
 
-def scan_manifest(cells: DataFrame, found: DataFrame, errors: DataFrame | None = None) -> DataFrame:
-    """One row per file: n_cells, pii_rows and error (files that failed count 0 and 0)."""
+def scan_manifest(cells: DataFrame, found: DataFrame) -> DataFrame:
+    """One row for each file with cells or findings: n_cells and pii_rows."""
     n_cells = cells.groupBy("source_path").agg(F.count("*").alias("n_cells"))
     n_found = found.groupBy("source_path").agg(F.count("*").alias("pii_rows"))
-    out = n_cells.join(n_found, "source_path", "full").select(
-        "source_path", F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
-        F.coalesce("pii_rows", F.lit(0)).cast("bigint").alias("pii_rows"),
-        F.lit(None).cast("string").alias("error"))
-    if errors is not None:
-        failed = errors.groupBy("source_path").agg(F.first("error").alias("error")).select(
-            "source_path", F.lit(0).cast("bigint").alias("n_cells"), F.lit(0).cast("bigint").alias("pii_rows"),
-            "error")
-        out = out.join(failed.select("source_path"), "source_path", "left_anti").unionByName(failed)
-    return out
+    return n_cells.join(n_found, "source_path", "full")
 
 
 # ---- reference SQL (DuckDB) for the queries SQL can state --------------------

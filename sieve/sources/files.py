@@ -24,7 +24,7 @@ FINDING_COLUMNS = ["id", "pii_type", "source_path", "source_type", "container",
                    "text"]
 
 # Extensions read_table understands, and the reader each one uses.
-TABLE_FORMATS = {".csv": "csv", ".json": "json", ".jsonl": "jsonl", ".xlsx": "xlsx"}
+TABLE_FORMATS = {".csv": "csv", ".json": "json", ".jsonl": "jsonl"}
 DOCUMENT_GLOB = "*.{[xX][lL][sS][xX],[pP][dD][fF]}"
 
 
@@ -104,10 +104,10 @@ def discover_files(spark: SparkSession, roots: list[str], recursive: bool = True
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV, JSON (one document), JSON-lines or XLSX (first sheet) file read by its extension.
+    """A CSV, JSON (one document) or JSON-lines file read by its extension.
 
-    CSV and XLSX columns are read as text, never inferred. Any other
-    extension is an error.
+    CSV columns are read as text, never inferred. Any other extension is an
+    error, XLSX too: workbooks reach this library as extracted cells.
     """
     ext = os.path.splitext(path)[1].lower()
     if ext not in TABLE_FORMATS:
@@ -117,7 +117,4 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         return _csv_options(spark.read, reading=True).option("inferSchema", False).option("multiLine", True).csv(path)
     if kind == "json":
         return spark.read.option("multiLine", True).json(path)
-    if kind == "jsonl":
-        return spark.read.json(path)
-    from sieve.sources import xlsx
-    return xlsx.first_sheet_table(spark, path)
+    return spark.read.json(path)

@@ -1,13 +1,10 @@
-"""Reply payloads, workbook files and JSON/CSV round trips."""
+"""Reply payloads, file listing and JSON/CSV round trips."""
 
-import io
 import os
 import tempfile
-import zipfile
 
 from sieve.operators import payloads as PL
 from sieve.sources import files as FS
-from sieve.sources import xlsx as X
 
 
 def test_payload_shapes(spark):
@@ -30,36 +27,6 @@ def test_payload_shapes(spark):
         (1, 1, "30s", None, 4.0), (1, 2, "3", "남", 1.5)]
 
 
-def test_workbook_round_trip_and_patch(spark):
-    folder = tempfile.mkdtemp(prefix="sieve-xlsx-")
-    # Made-up people; the second value of each data row is a fake resident number.
-    sheets = {"명단": [["성명", "주민등록번호", "비고"], ["홍길동", "900101-1234567", "N/A"], ["김철수", " 850101-2345678", None]],
-              "Other": [["a"], ["x"]]}
-    path = os.path.join(folder, "people.XLSX")
-    X.write_bytes(path, X.build_workbook(sheets))
-    with open(os.path.join(folder, "broken.xlsx"), "wb") as f:
-        f.write(b"not a zip")  # deliberately corrupt file for the test
-    cells = X.xlsx_cells(spark, [folder]).collect()
-    ok = sorted((c.container, c.row, c.col, c.header, c.text) for c in cells if c.error is None)
-    assert ok == [("Other", 1, 1, "a", "x"), ("명단", 1, 1, "성명", "홍길동"), ("명단", 1, 2, "주민등록번호", "900101-1234567"),
-                  ("명단", 2, 1, "성명", "김철수"), ("명단", 2, 2, "주민등록번호", " 850101-2345678")]
-    errors = [c for c in cells if c.error is not None]
-    assert len(errors) == 1 and errors[0].source_path.endswith("broken.xlsx")
-
-    data, applied, skipped = X.patch_workbook(open(path, "rb").read(), [("명단", 1, 2, "900101-1******"),
-                                                                       ("명단", 2, 2, "850101-2******"),
-                                                                       ("없는시트", 1, 1, "x")])
-    assert (applied, skipped) == (2, 1)
-    decoded = X.decode_workbook(data)
-    assert ("명단", 1, 2, "주민등록번호", "900101-1******") in decoded
-    assert ("명단", 0, 1, "성명", "성명") not in decoded  # the header row stays the header
-    archive = b"".join(zipfile.ZipFile(io.BytesIO(data)).read(n) for n in zipfile.ZipFile(io.BytesIO(data)).namelist())
-    assert "1234567".encode() not in archive and "2345678".encode() not in archive
-
-    found = FS.discover_files(spark, [folder, os.path.join(folder, "missing")])
-    assert sorted(r.kind for r in found.collect()) == ["xlsx", "xlsx"]
-
-
 def test_jsonl_and_csv_round_trips(spark):
     folder = tempfile.mkdtemp(prefix="sieve-files-")
     rows = [("i1", "name", "p", "xlsx", "s", 1, 2, "성명", None, ' 홍"길동​ '),
@@ -101,108 +68,6 @@ def test_csv_blocklist_skips_its_header(spark):
     assert UR.read_blocklist(spark, os.path.join(folder, "absent")).count() == 0
 
 
-def test_dry_run_writes_nothing(spark):
-    folder = tempfile.mkdtemp(prefix="sieve-dry-")
-    src = os.path.join(folder, "in", "a.xlsx")
-    X.write_bytes(src, X.build_workbook({"s": [["성명"], ["홍길동"]]}))
-    edits = spark.createDataFrame([(src, "s", 1, 1, "홍*동")],
-                                  "source_path string, container string, row bigint, col int, new_text string")
-    out = os.path.join(folder, "out")
-    got = X.write_patched(spark, [os.path.join(folder, "in")], edits, out, dry_run=True).collect()
-    assert [(r.applied, r.skipped, r.output_path) for r in got] == [(1, 0, None)] and not os.path.exists(out)
-    got = X.write_patched(spark, [os.path.join(folder, "in")], edits, out).collect()
-    assert X.decode_workbook(open(got[0].output_path, "rb").read()) == [("s", 1, 1, "성명", "홍*동")]
-
-
-def _shared_strings_workbook(values):
-    """A workbook whose cells point into sharedStrings.xml, as spreadsheet programs write them."""
-    ns = X.NS
-    sst = "".join(f"<si><t>{v}</t></si>" for v in values)
-    cells = "".join(f'<row r="{i + 1}"><c r="A{i + 1}" t="s" s="3"><v>{i}</v></c></row>' for i in range(len(values)))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(X.build_workbook({"s": [["x"]]}))) as src, zipfile.ZipFile(buf, "w") as z:
-        for item in src.infolist():
-            data = src.read(item.filename)
-            if item.filename == "xl/worksheets/sheet1.xml":
-                data = f'<worksheet xmlns="{ns}"><sheetData>{cells}</sheetData></worksheet>'.encode()
-            z.writestr(item, data)
-        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}">{sst}</sst>')
-    return buf.getvalue()
-
-
-def test_patch_blanks_unused_shared_strings_and_keeps_style():
-    # Made-up values: a header, a fake resident number and a non-personal note.
-    data = _shared_strings_workbook(["주민번호", "900101-1234567", "비고"])
-    assert X.decode_workbook(data) == [("s", 1, 1, "주민번호", "900101-1234567"), ("s", 2, 1, "주민번호", "비고")]
-    out, applied, skipped = X.patch_workbook(data, [("s", 1, 1, "900101-1******")])
-    assert (applied, skipped) == (1, 0)
-    z = zipfile.ZipFile(io.BytesIO(out))
-    everything = b"".join(z.read(n) for n in z.namelist())
-    assert b"1234567" not in everything and "비고".encode() in everything
-    assert b's="3"' in z.read("xl/worksheets/sheet1.xml")
-    assert X.decode_workbook(out) == [("s", 1, 1, "주민번호", "900101-1******"), ("s", 2, 1, "주민번호", "비고")]
-
-
-def test_workbook_scan_reports_broken_files_as_rows(spark):
-    from sieve.plans import intake
-    folder = tempfile.mkdtemp(prefix="sieve-scan-")
-    # Made-up people for the test.
-    X.write_bytes(os.path.join(folder, "a", "people.xlsx"),
-                  X.build_workbook({"s": [["성명", "연락처", "비고"], ["홍길동", "010-1234-5678", "메모"]]}))
-    X.write_bytes(os.path.join(folder, "b", "empty.xlsx"), X.build_workbook({"s": [["비고"], ["메모"]]}))
-    with open(os.path.join(folder, "b", "broken.XLSX"), "wb") as f:
-        f.write(b"PK\x03\x04 deliberately truncated archive for the test")
-    cells, found, manifest = intake.scan_workbooks(spark, [folder])
-    got = {os.path.basename(r.source_path): (r.n_cells, r.pii_rows, r.error is None) for r in manifest.collect()}
-    assert got == {"people.xlsx": (3, 2, True), "empty.xlsx": (1, 0, True), "broken.XLSX": (0, 0, False)}
-    assert sorted(r.pii_type for r in found.collect()) == ["name", "phone"]
-
-
-def test_rows_and_cells_without_references():
-    ns = X.NS
-    sheet = (f'<worksheet xmlns="{ns}"><sheetData><row><c t="inlineStr"><is><t>성명</t></is></c>'
-             f'<c t="inlineStr"><is><t>비고</t></is></c></row>'
-             f'<row><c t="inlineStr"><is><t>홍길동</t></is></c><c t="n"><v>12</v></c></row></sheetData></worksheet>')
-    buf = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(X.build_workbook({"s": [["x"]]}))) as src, zipfile.ZipFile(buf, "w") as z:
-        for item in src.infolist():
-            z.writestr(item, sheet.encode() if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename))
-    data = buf.getvalue()
-    assert X.decode_workbook(data) == [("s", 1, 1, "성명", "홍길동"), ("s", 1, 2, "비고", "12")]
-    out, applied, skipped = X.patch_workbook(data, [("s", 1, 1, "홍*동")])
-    assert (applied, skipped) == (1, 0)
-    assert X.decode_workbook(out)[0] == ("s", 1, 1, "성명", "홍*동")
-
-
-def test_patch_uses_the_decoders_header_row():
-    ns = X.NS
-    # A styled but empty first row sits above the header row.
-    sheet = (f'<worksheet xmlns="{ns}"><sheetData><row r="1"><c r="A1" s="2"/></row>'
-             f'<row r="2"><c r="A2" t="inlineStr"><is><t>성명</t></is></c></row>'
-             f'<row r="3"><c r="A3" t="inlineStr"><is><t>홍길동</t></is></c></row></sheetData></worksheet>')
-    buf = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(X.build_workbook({"s": [["x"]]}))) as src, zipfile.ZipFile(buf, "w") as z:
-        for item in src.infolist():
-            z.writestr(item, sheet.encode() if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename))
-    data = buf.getvalue()
-    assert X.decode_workbook(data) == [("s", 1, 1, "성명", "홍길동")]
-    out, applied, _ = X.patch_workbook(data, [("s", 1, 1, "홍*동")])
-    assert applied == 1 and X.decode_workbook(out) == [("s", 1, 1, "성명", "홍*동")]
-
-
-def test_number_cells_print_as_stored_type():
-    ns = X.NS
-    sheet = (f'<worksheet xmlns="{ns}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>n</t></is></c></row>'
-             + "".join(f'<row r="{i}"><c r="A{i}"><v>{v}</v></c></row>'
-                       for i, v in enumerate(["12", "1.0", "1.5", "1E+16", "-3"], start=2))
-             + '<row r="7"><c r="A7" t="b"><v>1</v></c></row></sheetData></worksheet>')
-    buf = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(X.build_workbook({"s": [["x"]]}))) as src, zipfile.ZipFile(buf, "w") as z:
-        for item in src.infolist():
-            z.writestr(item, sheet.encode() if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename))
-    assert [c[4] for c in X.decode_workbook(buf.getvalue())] == ["12", "1.0", "1.5", "1e+16", "-3", "True"]
-
-
 def test_read_table_by_extension(spark):
     import json as _json
     import pytest
@@ -213,16 +78,23 @@ def test_read_table_by_extension(spark):
         _json.dump([{"name": "홍길동", "n": 1}, {"name": "김철수", "n": 2}], f, ensure_ascii=False)
     with open(os.path.join(folder, "t.jsonl"), "w", encoding="utf-8") as f:
         f.write('{"name": "홍길동"}\n\n{"name": "김철수"}\n')
-    X.write_bytes(os.path.join(folder, "t.xlsx"), X.build_workbook({"first": [["name", "rrn"], ["홍길동", "0501014234567"]],
-                                                                     "second": [["other"], ["x"]]}))
     csv = FS.read_table(spark, os.path.join(folder, "t.csv")).collect()
     assert [tuple(r) for r in csv] == [("홍길동", "0501014234567")]
     assert sorted(r["name"] for r in FS.read_table(spark, os.path.join(folder, "t.json")).collect()) == ["김철수", "홍길동"]
     assert FS.read_table(spark, os.path.join(folder, "t.jsonl")).count() == 2
-    first = FS.read_table(spark, os.path.join(folder, "t.xlsx")).collect()
-    assert [(r["name"], r["rrn"]) for r in first] == [("홍길동", "0501014234567")]
-    with pytest.raises(ValueError):
-        FS.read_table(spark, os.path.join(folder, "t.txt"))
+    for unsupported in ("t.txt", "t.xlsx"):
+        with pytest.raises(ValueError):
+            FS.read_table(spark, os.path.join(folder, unsupported))
+
+
+def test_files_are_found_in_any_letter_case(spark, tmp_path):
+    for name in ("a.xLsX", "sub/b.pDF", "c.txt", "d.xlsx.bak"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("x")
+    found = FS.discover_files(spark, [str(tmp_path), str(tmp_path / "missing")]).collect()
+    assert sorted((os.path.basename(r.path), r.kind) for r in found) == [("a.xLsX", "xlsx"), ("b.pDF", "pdf")]
+    flat = FS.discover_files(spark, [str(tmp_path)], recursive=False).collect()
+    assert [os.path.basename(r.path) for r in flat] == ["a.xLsX"]
 
 
 def test_payload_validity_is_strict(spark):

@@ -1,13 +1,9 @@
 """Behaviours that are easy to lose: each test pins one of them."""
 
-import os
-import tempfile
-
 from sieve.operators import cells as C
 from sieve.operators import findings as FD
 from sieve.operators import masking as M
 from sieve.operators import people as PP
-from sieve.sources import xlsx as X
 
 WORDS = "source_path string, page int, x0 double, top double, x1 double, bottom double, text string"
 
@@ -51,14 +47,3 @@ def test_people_on_other_sheets_stay_apart(spark):
                                      "text string")
     people = {r.container: (r.name, r.phone) for r in PP.pivot_people(df).collect()}
     assert people == {"s1": ("홍*동", "010-****-5678"), "s2": ("김*수", None)}
-
-
-def test_same_file_names_in_two_folders_do_not_collide(spark):
-    folder = tempfile.mkdtemp(prefix="sieve-names-")
-    paths = [os.path.join(folder, d, "people.xlsx") for d in ("a", "b")]
-    for p in paths:
-        X.write_bytes(p, X.build_workbook({"s": [["성명"], ["홍길동"]]}))
-    edits = spark.createDataFrame([(p, "s", 1, 1, "홍*동") for p in paths],
-                                  "source_path string, container string, row bigint, col int, new_text string")
-    out = X.write_patched(spark, [folder], edits, os.path.join(folder, "out")).collect()
-    assert len({r.output_path for r in out}) == 2 and all(os.path.exists(r.output_path) for r in out)
