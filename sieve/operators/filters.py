@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sieve.operators.rows import keep_where
+
 STRICT_OPS = ("eq", "contains", "startswith", "in", "between")
 LENIENT_OPS = ("eq", "contains", "startswith", "endswith")
 
@@ -52,7 +54,11 @@ def _predicate(c: Column, op: str, value) -> Column | None:
 
 
 def apply_filters(df: DataFrame, filters, mode: str = "strict") -> DataFrame:
-    """Keep rows that meet every filter."""
+    """Keep rows that meet every filter.
+
+    Made for computed columns, which are not computed again to filter them.
+    Select the columns you need first: all of them are carried along.
+    """
     preds = []
     for f in filters or []:
         column, op, value = f[0], f[1], f[2]
@@ -70,4 +76,4 @@ def apply_filters(df: DataFrame, filters, mode: str = "strict") -> DataFrame:
             preds.append(F.coalesce(p, F.lit(False)))
     if not preds:
         return df
-    return df.where(reduce(lambda a, b: a & b, preds))
+    return keep_where(df, reduce(lambda a, b: a & b, preds))

@@ -6,9 +6,8 @@ the inline names found in assembled PDF lines and keeps one finding per
 dedupe key. Every grouping and dedupe key carries ``source_path``, so cells
 of different files never merge.
 
-Dedupe is a hash aggregation with a map-side partial step (``min_by`` over a
-total order), not a sorted window, so repeated rows collapse before the
-shuffle.
+Dedupe is an aggregation with a map-side partial step (``min_by`` over a total
+order), not a window, so repeated rows collapse before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,9 +19,11 @@ from sieve.functions.detect import digit_count, inline_name, pii_type
 from sieve.functions.text import normalize_text
 from sieve.operators.cells import CELL_COLUMNS
 from sieve.operators.rows import explode_rows, keep_where
+from sieve.session import cut_lineage
 
 FINDING_COLUMNS = ["id", "pii_type", "source_path", "source_type", "container", "row", "col", "header", "bbox",
                    "text"]
+COPIES_PER_BLOCK = 10_000
 DEDUPE_MODES = ("by_location", "by_id", "by_text", "none")
 
 
@@ -42,11 +43,14 @@ def typed_findings(cells: DataFrame, inline: bool = True, keep_raw: bool = False
     With ``keep_raw`` each finding also carries ``_raw``, the cell's text as
     extracted (the name itself for an inline name).
     """
-    typed = type_cells(cells)
+    return _findings_of(type_cells(cells), inline, keep_raw)
+
+
+def _findings_of(typed: DataFrame, inline: bool, keep_raw: bool) -> DataFrame:
     if inline:
         typed = typed.withColumn(
             "_name", F.when(F.col("source_type") == "pdf_line", inline_name(F.col("norm_text"))))
-    extra = [c for c in ("_top", "_x0") if c in cells.columns]
+    extra = [c for c in ("_top", "_x0") if c in typed.columns]
 
     def finding(pii_type: Column, text: Column, raw: Column, pass_no: int) -> Column:
         return F.struct(
@@ -129,15 +133,16 @@ def drop_audit(cells: DataFrame, dedupe_mode: str = "by_location", inline: bool
     millions of copies shrinks before any shuffle); the kept row per key is
     the first of those distinct rows, and each distinct row is listed as many
     times as it was dropped: all its copies, or all but one for the kept row.
+    The typed cells are written once, as both kinds of drops start from them.
     """
-    typed = type_cells(cells)
+    typed = cut_lineage(cells.sparkSession, type_cells(cells), "typed-cells")
     unclassified = keep_where(typed, F.col("pii_type").isNull()).select(
         *CELL_COLUMNS, F.lit(None).cast("string").alias("pii_type"),
         F.lit("classify:None").alias("drop_reason"), "norm_text",
     )
     if dedupe_mode == "none":
         return unclassified
-    found = typed_findings(cells, inline=inline, keep_raw=True)
+    found = _findings_of(typed, inline, keep_raw=True)
     # The audit lists rows as extracted, so a dropped copy shows its raw text.
     row = F.struct(*[F.col("_raw").alias("text") if c == "text" else F.col(c) for c in CELL_COLUMNS], "pii_type")
     keyed = found.select(dedupe_key(dedupe_mode).alias("_key"), first_order(found).alias("_ord"), row.alias("_row"))
@@ -147,8 +152,12 @@ def drop_audit(cells: DataFrame, dedupe_mode: str = "by_location", inline: bool
     n_dropped = F.col("_n") - F.when(F.struct("_ord", "_row").eqNullSafe(F.col("_kept")), 1).otherwise(0)
     dropped = (
         copies.join(kept, "_key")
-        .select(F.explode(F.array_repeat(F.col("_row"), n_dropped.cast("int"))).alias("_r"))
-        .select("_r.*")
+        .select("_row", n_dropped.alias("_left"))
+        .where(F.col("_left") > 0)
+        # In blocks, so that no array is as long as a hot row has copies.
+        .select("_row", F.explode(F.sequence(F.col("_left"), F.lit(1), F.lit(-COPIES_PER_BLOCK))).alias("_left"))
+        .select("_row", F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_BLOCK)))))
+        .select("_row.*")
         .select(*CELL_COLUMNS, "pii_type", F.lit(f"dedupe:{dedupe_mode}").alias("drop_reason"),
                 F.lit(None).cast("string").alias("norm_text"))
     )

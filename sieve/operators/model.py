@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import url as U
-from sieve.session import new_path, shared_dir
+from sieve.operators.rows import keep_where
+from sieve.session import cut_lineage, new_path
 
 THRESHOLD = 0.5
-ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -74,46 +74,34 @@ def feature_sql(preset: Preset) -> str:
     return U.layers_statement(layers, ["*"])
 
 
-def build_pipeline(preset: Preset, seed: int = 42) -> Pipeline:
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="label", maxIter=preset.trees, maxDepth=preset.depth,
-        stepSize=preset.rate, lossType="logistic", seed=seed, checkpointInterval=10,
-        cacheNodeIds=False,
-    )
-    if preset.positive_weight is not None:
-        gbt.setWeightCol("weight")
-    return Pipeline(stages=[
-        SQLTransformer(statement=feature_sql(preset)),
-        VectorAssembler(inputCols=list(preset.features), outputCol="features", handleInvalid="keep"),
-        gbt,
-    ])
-
-
 def training_frame(rows: DataFrame, preset: Preset, normalize: bool) -> DataFrame:
-    """``rows`` (url, label[, host features]) with ``model_url`` and, if weighted, ``weight``."""
+    """One row for each distinct (features, label) of ``rows`` (url, label[, host features]).
+
+    ``weight`` is the number of URLs it stands for, times the preset's weight
+    of positives. Trees see only features, so nothing is lost, and many URLs
+    share theirs. URLs that do not parse are left out.
+    """
     model_url = F.expr(U.normalize_url_sql("`url`")) if normalize else F.col("url")
-    out = rows.withColumn("model_url", model_url)
-    if preset.positive_weight is not None:
-        out = out.withColumn("weight", F.when(F.col("label") == 1, F.lit(preset.positive_weight))
-                             .otherwise(F.lit(1.0)))
-    return out
-
-
-def fit(spark: SparkSession, rows: DataFrame, preset: Preset, normalize: bool) -> PipelineModel:
-    """Fit the preset on rows whose URL parses; the rows are persisted for the boosting rounds."""
-    shared_dir(spark)  # tree checkpoints go to the shared folder
-    frame = U.with_url_parts(training_frame(rows, preset, normalize), "model_url", "_t_")
-    valid = frame.where(F.col("_t_valid")).drop("_t_scheme", "_t_host", "_t_path", "_t_valid")
-    valid = valid.withColumn("label", F.col("label").cast("double")).persist()
-    try:
-        # Boosting runs one small job per tree level, so task count matters more than
-        # data size: size partitions by rows, not by the upstream shuffle.
-        n = valid.count()
-        parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-        return build_pipeline(preset).fit(valid.coalesce(parts) if parts < valid.rdd.getNumPartitions()
-                                          else valid.repartition(parts))
-    finally:
-        valid.unpersist()
+    featured = SQLTransformer(statement=feature_sql(preset)).transform(rows.withColumn("model_url", model_url))
+    label = F.col("label").cast("double")
+    needed = keep_where(featured.select(*preset.features, label.alias("label"), VALID), F.col(VALID))
+    grouped = needed.groupBy(*preset.features, "label").agg(F.count("*").cast("double").alias("weight"))
+    if preset.positive_weight is None:
+        return grouped
+    return grouped.withColumn("weight", F.when(F.col("label") == 1, F.col("weight") * preset.positive_weight)
+                              .otherwise(F.col("weight")))
+
+
+def fit(spark: SparkSession, rows: DataFrame, preset: Preset, normalize: bool, seed: int = 42) -> PipelineModel:
+    """Fit the preset on the rows whose URL parses; the pipeline it returns includes the feature stage."""
+    assembler = VectorAssembler(inputCols=list(preset.features), outputCol="features", handleInvalid="keep")
+    gbt = GBTClassifier(
+        featuresCol="features", labelCol="label", weightCol="weight", maxIter=preset.trees, maxDepth=preset.depth,
+        stepSize=preset.rate, lossType="logistic", seed=seed, checkpointInterval=10, cacheNodeIds=False,
+    )
+    # Written once, in a fixed order of rows, as boosting reads it many times.
+    frame = cut_lineage(spark, training_frame(rows, preset, normalize).orderBy(*preset.features, "label"), "training-rows")
+    return PipelineModel([SQLTransformer(statement=feature_sql(preset)), assembler, gbt.fit(assembler.transform(frame))])
 
 
 def score(model: PipelineModel, rows: DataFrame, normalize: bool = False,

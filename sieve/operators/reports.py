@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from sieve.functions import person as P
 from sieve.functions.detect import PII_TYPES
 from sieve.functions.text import WS, digits_only_ascii, is_blank, strip_ws
+from sieve.operators.rows import keep_where
 
 EMPTY_LABEL = "(빈값)"
 
 
 def sort_counts(counts: DataFrame) -> DataFrame:
-    """Counts in label order: by x, then category when present, compared as text (so 100s+ precedes 10s)."""
-    keys = [k for k in ("x", "category") if k in counts.columns]
-    return counts.orderBy(*[F.col(k).cast("string").asc_nulls_first() for k in keys])
+    """Counts numbered (``pos``) and sorted in label order: by x, then category when present.
+
+    Labels compare as text, so 100s+ precedes 10s.
+    """
+    keys = [F.col(k).cast("string").asc_nulls_first() for k in ("x", "category") if k in counts.columns]
+    pos = F.row_number().over(Window.orderBy(*keys))
+    return counts.select(pos.alias("pos"), *counts.columns).orderBy("pos")
 
 
 def count_all(df: DataFrame) -> DataFrame:
@@ -59,21 +64,16 @@ def group_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 def dense_counts(counts: DataFrame) -> DataFrame:
     """Zero-fill (x, category, value) to every observed x times every observed category.
 
-    A pivot on the category (a bounded label set) followed by an unpivot; no
-    join is needed.
+    The observed categories are a scalar subquery, exploded for each x.
+    Rows without a category keep their x but are not counted.
     """
-    keyed = counts.withColumn("_cat", F.concat(F.lit("c_"), F.col("category")))
-    wide = keyed.groupBy("x").pivot("_cat").agg(F.sum("value"))
-    cats = [c for c in wide.columns if c != "x" and c != "null"]
-    if not cats:
-        return counts.select("x", "category", "value").where(F.lit(False))
-    long = wide.select("x", *[F.col(f"`{c}`").cast("bigint").alias(c) for c in cats]).unpivot(
-        ["x"], cats, "_cat", "value")
-    return long.select(
-        "x",
-        F.expr("substring(_cat, 3)").alias("category"),
-        F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"),
-    )
+    labels = counts.select(F.array_sort(F.collect_set("category"))).scalar()
+    entry = F.when(F.col("category").isNotNull(), F.struct("category", "value"))
+    per_x = (counts.groupBy("x", "category").agg(F.sum("value").alias("value"))
+             .groupBy("x").agg(F.map_from_entries(F.collect_list(entry)).alias("_values")))
+    filled = per_x.withColumn("_labels", labels).select("x", "_values", F.explode("_labels").alias("category"))
+    value = F.coalesce(F.try_element_at("_values", F.col("category")), F.lit(0)).cast("bigint")
+    return filled.select("x", "category", value.alias("value"))
 
 
 def crosstab_dense(df: DataFrame, x: str, category: str) -> DataFrame:
@@ -111,23 +111,36 @@ def top_k(counts: DataFrame, group: list[str], k: int, n: str = "n", label: str
 def cap_some(counts: DataFrame, capped: list[str], k: int) -> DataFrame:
     """Keep the top ``k`` labels of the ``capped`` statistics and every label of the others.
 
-    One ranking over the already-aggregated counts; the input plan is not
-    split into two branches, so it runs once.
+    Labels of an uncapped statistic are ranked apart, so each is first and no
+    task sorts them all; of the others each task keeps its own top ``k``
+    before the shuffle.
     """
-    w = Window.partitionBy("stat").orderBy(F.col("n").desc(), F.col("label").asc())
-    ranked = counts.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(~F.col("stat").isin(capped) | (F.col("_rank") <= k)).drop("_rank")
+    apart = F.when(~F.col("stat").isin(capped), F.col("label"))
+    w = Window.partitionBy("stat", apart).orderBy(F.col("n").desc(), F.col("label").asc())
+    return counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
 
 def demographic_report(prepared: DataFrame, region_pattern: str | None = None,
                        keys: tuple[str, ...] = ("age_band", "gender")) -> DataFrame:
     """Counts by age band and sex (or the given keys), optionally within matching regions, with the total."""
-    kept = prepared
+    kept = prepared.select(*dict.fromkeys(["region", *keys]))
     if region_pattern:
-        kept = kept.where(F.coalesce(F.col("region").rlike(region_pattern), F.lit(False)))
+        kept = keep_where(kept, F.col("region").rlike(region_pattern))
     counts = group_counts(kept, list(keys))
-    total = kept.select(F.count("*")).scalar()
-    return counts.withColumn("total", total)
+    return counts.withColumn("total", counts.select(F.sum("value")).scalar())
+
+
+def people_per_group(people: DataFrame, person: list[str], attributes: list[str]) -> DataFrame:
+    """How many people share all ``attributes`` with how many others: (group_size, n_groups, n_people).
+
+    Rows equal in ``person`` are one person, with the smallest of their
+    attributes; unknown values are equal. Group size 1 holds the people that
+    the attributes single out.
+    """
+    each = people.groupBy(*person).agg(F.min(F.struct(*attributes)).alias("_a"))
+    sizes = each.groupBy("_a").agg(F.count("*").alias("group_size"))
+    return sizes.groupBy("group_size").agg(F.count("*").alias("n_groups")).withColumn(
+        "n_people", F.col("group_size") * F.col("n_groups"))
 
 
 def pairs_type() -> str:
@@ -142,8 +155,8 @@ def _first_token_raw(c: Column) -> Column:
     return F.nullif(F.regexp_extract(strip_ws(c), f"^[^{WS[1:-1]}]+", 0), F.lit(""))
 
 
-def pii_breakdown(masked: DataFrame, top_n: int = 20) -> DataFrame:
-    """Ten label distributions over masked findings (the summary charts' data)."""
+def finding_labels(masked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The labels (stat, label) that each masked finding counts towards, with the columns ``keep``."""
     t = F.col("_t")
     typ = F.lower(F.col("pii_type"))
     rrn = P.decode_rrn(t, "masked")
@@ -164,18 +177,24 @@ def pii_breakdown(masked: DataFrame, top_n: int = 20) -> DataFrame:
         F.when(typ == "card", _stat("card_bin4", card4)),
     )
     # Blank texts give no pairs; the test sits inside the generator so the masks run once per row.
-    trimmed = masked.select("pii_type", strip_ws(F.col("text")).alias("_t"))
+    trimmed = masked.select(*keep, "pii_type", strip_ws(F.col("text")).alias("_t"))
     pairs = F.when(F.col("_t") != "", pairs)
-    labelled = (
-        trimmed.select(F.explode(F.filter(F.coalesce(pairs, F.array().cast(pairs_type())),
-                                          lambda p: p.isNotNull() & p["label"].isNotNull())).alias("p"))
-        .select("p.stat", "p.label")
-    )
-    counts = labelled.groupBy("stat", "label").agg(F.count("*").alias("n"))
+    found = F.filter(F.coalesce(pairs, F.array().cast(pairs_type())), lambda p: p.isNotNull() & p["label"].isNotNull())
+    return trimmed.select(*keep, F.explode(found).alias("p")).select(*keep, "p.stat", "p.label")
+
+
+def pii_breakdown(masked: DataFrame, top_n: int = 20) -> DataFrame:
+    """Ten label distributions over masked findings (the summary charts' data)."""
+    counts = finding_labels(masked).groupBy("stat", "label").agg(F.count("*").alias("n"))
     capped = ["name_family", "phone_prefix", "address_region", "email_domain", "dl_region", "card_bin4"]
     return cap_some(counts, capped, top_n)
 
 
+def pii_breakdown_by_file(masked: DataFrame) -> DataFrame:
+    """The same ten distributions for each file, with every label."""
+    return finding_labels(masked, ("source_path",)).groupBy("source_path", "stat", "label").agg(F.count("*").alias("n"))
+
+
 def profile_people(people: DataFrame, top_n: int = 10) -> DataFrame:
     """Seven distributions over the person table; blank values are skipped."""
     def val(name: str) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sieve.functions import url as U
+from sieve.functions.text import strip_ws
+from sieve.operators.rows import keep_where
 from sieve.session import exists
 
 BLOCKLIST_SCHEMA = T.StructType([
@@ -154,6 +156,48 @@ def blocklist_match(checks: DataFrame, blocklist: DataFrame) -> DataFrame:
     return mark_listed(checks, blocklist).select("check_id", "url", "listed")
 
 
+def blocklist_coverage(checks: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Per listed url: ``n_exact`` checks of exactly it, and ``n_near`` unlisted checks that only dress it up.
+
+    A near check equals the entry once the white space around it, a leading
+    http:// or https:// and the slashes at its end are gone. An entry of which
+    nothing is left has none. Checks are counted per url before each join.
+    """
+    def bare(url: Column) -> Column:
+        return F.nullif(F.regexp_replace(F.regexp_replace(strip_ws(url), "^https?://", ""), "/+$", ""), F.lit(""))
+
+    asked = checks.where(F.col("url").isNotNull()).groupBy("url").agg(F.count("*").alias("n"))
+    urls = listed_urls(blocklist).select("url")
+    exact = urls.join(asked.withColumnRenamed("n", "n_exact"), "url", "left").withColumn("_bare", bare(F.col("url")))
+    unlisted = asked.join(urls, "url", "left_anti")
+    near = keep_where(unlisted.select(bare(F.col("url")).alias("_bare"), "n"), F.col("_bare").isNotNull())
+    near = near.groupBy("_bare").agg(F.sum("n").alias("n_near"))
+    return exact.join(near, "_bare", "left").select(
+        "url", F.coalesce("n_exact", F.lit(0)).alias("n_exact"), F.coalesce("n_near", F.lit(0)).alias("n_near"))
+
+
+def host_reputation(merged: DataFrame, checks: DataFrame, blocklist: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per host: benign and phishing urls, blocklist entries, checks, domain age and SOA TTL.
+
+    All urls are counted in one grouping by host; urls without a host are left out.
+    """
+    none = F.lit(0)
+
+    def part(df: DataFrame, benign: Column = none, phishing: Column = none, listed: Column = none,
+             checked: Column = none) -> DataFrame:
+        return df.select("url", benign.alias("n_benign"), phishing.alias("n_phishing"), listed.alias("n_listed"),
+                         checked.alias("n_checks"))
+
+    label = F.col("label")
+    seen = (part(merged, benign=(label == 0).cast("int"), phishing=(label == 1).cast("int"))
+            .unionByName(part(listed_urls(blocklist), listed=F.lit(1)))
+            .unionByName(part(checks, checked=F.lit(1))))
+    hosted = keep_where(U.with_host(seen, "url"), F.col("host") != "")
+    totals = hosted.groupBy("host").agg(*[F.coalesce(F.sum(c), none).cast("bigint").alias(c) for c in
+                                          ("n_benign", "n_phishing", "n_listed", "n_checks")])
+    return host_features(totals, snapshot)
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
@@ -212,7 +256,7 @@ def top_hosts(checks: DataFrame, k: int = 20) -> DataFrame:
 
 
 def host_features(hosts: DataFrame, snapshot: DataFrame, as_of: _dt.datetime = AS_OF_UTC) -> DataFrame:
-    """Domain age in whole days at ``as_of`` (UTC) and the SOA TTL per host; -1 when unknown.
+    """``hosts`` with the domain age in whole days at ``as_of`` (UTC) and the SOA TTL; -1 when unknown.
 
     The first date in the snapshot's list counts. The snapshot join is a
     plain equi-join; the planner broadcasts it when its size allows.
@@ -226,7 +270,7 @@ def host_features(hosts: DataFrame, snapshot: DataFrame, as_of: _dt.datetime = A
     j = hosts.join(snap, "host", "left")
     days = F.floor((as_of_us - F.unix_micros(F.col("_first"))) / F.lit(86_400_000_000)).cast("int")
     return j.select(
-        "host",
+        *hosts.columns,
         F.coalesce(days, F.lit(-1)).alias("domain_created_days"),
         F.coalesce(F.col("soa_ttl").cast("int"), F.lit(-1)).alias("soa_default_ttl"),
     )

@@ -180,8 +180,8 @@ def mask_person_table(spark, data_dir):
 
 def reconcile_ids(spark, data_dir):
     """One row checking that masking kept every finding: counts and missing or extra ids."""
-    before = findings(spark, data_dir)
-    return M.reconcile_ids(before, M.mask_findings(before))
+    before = cut_lineage(spark, findings(spark, data_dir), "findings")
+    return M.reconcile_ids(before, cut_lineage(spark, M.mask_findings(before), "masked-findings"))
 
 
 def residual_pii_after_masking(spark, data_dir):
@@ -195,17 +195,22 @@ def _sheet_edits(spark, data_dir) -> DataFrame:
     return M.mask_findings(sheet_findings(spark, data_dir), output_mode="both")
 
 
-def apply_masks_to_cells(spark, data_dir):
-    """Each sheet cell with its new text: the mask where the cell still holds the detected value."""
+def _masked_cells(spark, data_dir, edits: DataFrame) -> DataFrame:
+    """Each sheet location with the outcome of its edit."""
     cells = sheet_cells(spark, data_dir).select("source_path", "container", "row", "col", "text")
     locs = cells.groupBy("source_path", "container", "row", "col").agg(F.min("text").alias("text"))
-    return M.apply_masks(locs, _sheet_edits(spark, data_dir))
+    return M.apply_masks(locs, edits)
+
+
+def apply_masks_to_cells(spark, data_dir):
+    """Each sheet cell with its new text: the mask where the cell still holds the detected value."""
+    return _masked_cells(spark, data_dir, _sheet_edits(spark, data_dir))
 
 
 def mask_apply_report(spark, data_dir):
     """Per workbook: mask edits counted, applied and skipped."""
-    edits = _sheet_edits(spark, data_dir)
-    return M.mask_apply_report(edits, apply_masks_to_cells(spark, data_dir))
+    edits = cut_lineage(spark, _sheet_edits(spark, data_dir), "sheet-edits")
+    return M.mask_apply_report(edits, _masked_cells(spark, data_dir, edits))
 
 
 # ---- people --------------------------------------------------------------
@@ -248,19 +253,20 @@ def dl_region_names(spark, data_dir):
 
 def filter_people_strict(spark, data_dir):
     """Enriched people kept by ANDed filters with strict semantics (an example selection)."""
-    enriched = PP.enrich_people(people(spark, data_dir), AS_OF)
+    enriched = PP.enrich_people(people(spark, data_dir), AS_OF).select(
+        *PP.PERSON_KEY, "gender", "birth_year", "region_first", "email_domain")
     kept = apply_filters(enriched, [
         ("gender", "eq", "남"),
         ("birth_year", "between", (1980, 1999)),
         ("region_first", "startswith", "서울"),
         ("email_domain", "in", ["example.com", "example.co.kr"]),
     ], mode="strict")
-    return kept.select("source_path", "container", "row", "gender", "birth_year", "region_first", "email_domain")
+    return kept
 
 
 def filter_people_lenient(spark, data_dir):
     """Prepared people kept by ANDed filters with lenient semantics (an example selection)."""
-    prepared = PP.prepare_people(people(spark, data_dir), AS_OF)
+    prepared = PP.prepare_people(people(spark, data_dir), AS_OF).select(*PP.PERSON_KEY, "region", "email", "gender")
     kept = apply_filters(prepared, [
         ("region", "CONTAINS", "서울|경기"),
         ("email", "endswith", ".kr"),
@@ -272,7 +278,7 @@ def filter_people_lenient(spark, data_dir):
 
 def count_all(spark, data_dir):
     """Enriched women counted as one labelled row, 0 when none."""
-    enriched = PP.enrich_people(people(spark, data_dir), AS_OF)
+    enriched = PP.enrich_people(people(spark, data_dir), AS_OF).select("gender")
     return R.count_all(apply_filters(enriched, [("gender", "eq", "여")]))
 
 
@@ -291,6 +297,17 @@ def group_counts(spark, data_dir):
     return R.group_counts(PP.prepare_people(people(spark, data_dir), AS_OF), ["region", "gender"])
 
 
+def sort_counts(spark, data_dir):
+    """Prepared people per age band and sex, in the order in which a chart shows the labels."""
+    return R.sort_counts(R.group_counts(PP.prepare_people(people(spark, data_dir), AS_OF), ["age_band", "gender"]))
+
+
+def reidentification_risk(spark, data_dir):
+    """How many people sex, birth year and region still single out; masks leave all three readable."""
+    prepared = PP.prepare_people(people(spark, data_dir), AS_OF)
+    return R.people_per_group(prepared, PP.PERSON_KEY, ["gender", "birth_year", "region"])
+
+
 def chart_series(spark, data_dir):
     """Zero-filled region by sex counts with each cell's share, ready for a chart."""
     return R.chart_series(group_counts(spark, data_dir))
@@ -330,6 +347,11 @@ def pii_breakdown(spark, data_dir):
     return R.pii_breakdown(masked_findings(spark, data_dir))
 
 
+def pii_breakdown_by_file(spark, data_dir):
+    """The ten distributions for each file, to find the files that expose the most."""
+    return R.pii_breakdown_by_file(masked_findings(spark, data_dir))
+
+
 def pii_exposure_by_file(spark, data_dir):
     """Per file and type: findings and distinct exposed values."""
     return R.exposure_by_file(findings(spark, data_dir))

@@ -19,6 +19,7 @@ from sieve.functions import url as U
 from sieve.operators import model as ML
 from sieve.operators import screening as S
 from sieve.operators import urls as UR
+from sieve.operators.rows import keep_where
 from sieve.session import cut_lineage, load, new_path
 
 
@@ -53,11 +54,15 @@ def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_host_features(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    """``rows`` with domain_created_days and soa_default_ttl of each url's host (-1 when unknown)."""
-    hosted = U.with_host(rows, "url").withColumn("host", F.coalesce(F.col("host"), F.lit("")))
-    hosts = hosted.select("host").distinct()
-    feats = UR.host_features(hosts, load(spark, data_dir, "host_snapshot"))
-    return hosted.join(feats, "host", "left")
+    """``rows`` with domain_created_days and soa_default_ttl of each url's host (-1 when unknown).
+
+    URLs without a host look up a key of their own that no host has, so they
+    do not meet in one task.
+    """
+    hosted = U.with_host(rows, "url")
+    no_host = F.concat(F.lit("no host: "), F.coalesce("url", F.lit("")))
+    keyed = hosted.withColumn("host", F.coalesce(F.nullif("host", F.lit("")), no_host))
+    return UR.host_features(keyed, load(spark, data_dir, "host_snapshot")).drop("host")
 
 
 def _training_rows(spark: SparkSession, data_dir: str, preset: ML.Preset) -> DataFrame:
@@ -76,7 +81,13 @@ def fitted(spark: SparkSession, data_dir: str, preset: ML.Preset = ML.SERVED) ->
         train = _training_rows(spark, data_dir, preset).where(F.col("split") == "train")
         return ML.fit(spark, train, preset, normalize=normalize)
 
-    return ML.cached_fit(spark, (preset, data_dir), make)
+    inputs = ["url_corpus"] + (["host_snapshot"] if preset.host_features else [])
+    return ML.cached_fit(spark, (preset, data_dir, *(last_written(spark, data_dir, t) for t in inputs)), make)
+
+
+def last_written(spark: SparkSession, data_dir: str, name: str) -> str:
+    """When the newest file of a table was written, so that new data gets a new model."""
+    return str(load(spark, data_dir, name).agg(F.max("_metadata.file_modification_time")).first()[0])
 
 
 def _holdout(spark: SparkSession, data_dir: str, preset: ML.Preset) -> DataFrame:
@@ -85,7 +96,7 @@ def _holdout(spark: SparkSession, data_dir: str, preset: ML.Preset) -> DataFrame
     test = _training_rows(spark, data_dir, preset).where(F.col("split") == "test")
     scored = ML.score(model, test, normalize=preset.scaled)
     # URLs that do not parse were left out of training and are left out here.
-    return scored.where(F.col("probability").isNotNull()).select(
+    return keep_where(scored, F.col("probability").isNotNull()).select(
         "url", F.col("label").cast("int").alias("label"), "probability", "prediction")
 
 
@@ -131,7 +142,7 @@ def corpus_label_conflicts(spark, data_dir):
 
 def balance_classes(spark, data_dir):
     """Every phishing URL and as many benign ones, chosen by seeded hash."""
-    return UR.balance_classes(merged_corpus(spark, data_dir))
+    return UR.balance_classes(cut_lineage(spark, merged_corpus(spark, data_dir), "merged-corpus"))
 
 
 def train_test_split(spark, data_dir):
@@ -207,7 +218,7 @@ def model_positive_rate_by_day(spark, data_dir, preset: ML.Preset = ML.SERVED):
     longer looks like the corpus the model was trained on.
     """
     marked = UR.mark_listed(checks(spark, data_dir), blocklist(spark, data_dir)).where(~F.col("listed"))
-    scored = ML.score(fitted(spark, data_dir, preset), marked).where(F.col("probability").isNotNull())
+    scored = keep_where(ML.score(fitted(spark, data_dir, preset), marked), F.col("probability").isNotNull())
     return (
         scored.groupBy(UR.utc_day(F.col("checked_at")).alias("day"))
         .agg(F.count("*").alias("n_scored"), F.count_if(F.col("prediction") == 1).alias("n_positive"))
@@ -225,6 +236,17 @@ def blocklist_match(spark, data_dir):
     return UR.blocklist_match(checks(spark, data_dir), blocklist(spark, data_dir))
 
 
+def blocklist_coverage(spark, data_dir):
+    """Per listed URL: checks it answers, and unlisted checks that differ from it only trivially."""
+    return UR.blocklist_coverage(checks(spark, data_dir), blocklist(spark, data_dir))
+
+
+def host_reputation(spark, data_dir):
+    """Per host: labelled URLs, blocklist entries, checks and domain facts."""
+    return UR.host_reputation(merged_corpus(spark, data_dir), checks(spark, data_dir), blocklist(spark, data_dir),
+                              load(spark, data_dir, "host_snapshot"))
+
+
 def daily_blocklist_hits(spark, data_dir):
     """Per day: checks, blocklist hits and their share."""
     return UR.daily_blocklist_hits(checks(spark, data_dir), blocklist(spark, data_dir))
