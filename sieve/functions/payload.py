@@ -1,10 +1,10 @@
 """Pulling a JSON object out of a language model's reply, as Column expressions.
 
-A reply may hold the JSON bare, in a fenced block (with or without a
-``json`` tag), or inside prose. The candidate is the first fenced block's
-content when there is a closed fence, else the span from the first ``{`` to
-the last ``}``. It counts only if it parses as a JSON object; truncated or
-prose-only replies give null.
+A reply may hold the JSON bare, in a fenced block, or inside prose. If it
+starts with a fence, that line is dropped; a fence further on means nothing.
+The candidate is the span from the first ``{`` to the last ``}`` of what is
+left. It counts only if it parses as a JSON object; truncated or prose-only
+replies give null.
 
 Validity follows a strict JSON parser: the candidate, wrapped in ``[`` and
 ``]``, must parse as an array of exactly one element. Text after the object,
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sieve.functions.text import strip_ws
 
-FENCE_RE = r"(?s)```(?:json)?(.*?)```"
+FENCE_LINE_RE = r"\A```[^\n]*\n"
 BRACES_RE = r"(?s)(\{.*\})"
 CHART_KEYS = ["chart_data", "analysis_text"]
 # NaN and Infinity literals are valid, as a strict Python JSON parser accepts them.
@@ -27,9 +27,8 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
 
 def json_candidate(text: Column) -> Column:
-    """The fenced block's content (trimmed), else the first-'{'-to-last-'}' span, else ''."""
-    fenced = strip_ws(F.regexp_extract(text, FENCE_RE, 1))
-    return F.when(text.rlike(FENCE_RE), fenced).otherwise(F.regexp_extract(text, BRACES_RE, 1))
+    """The span from the first '{' to the last '}', without a fence line at the start; '' when there is none."""
+    return F.regexp_extract(F.regexp_replace(strip_ws(text), FENCE_LINE_RE, ""), BRACES_RE, 1)
 
 
 def json_object(candidate: Column) -> Column:

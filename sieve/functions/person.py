@@ -45,13 +45,14 @@ def decode_rrn(rrn: Column, rule: str = "lenient") -> dict[str, Column]:
     null_s = F.lit(None).cast("string")
     if rule == "lenient":
         s = strip_ws(F.regexp_replace(rrn, "-", ""))
-        ok = (F.length(s) >= 7) & s.rlike("^[0-9]{2}") & (F.substring(s, 7, 1).rlike("^[0-9]$"))
+        ok = F.substring(s, 7, 1).rlike("^[0-9]$")
+        dated = ok & s.rlike("^[0-9]{2}")
         g = _int(F.substring(s, 7, 1))
         yy = _int(F.substring(s, 1, 2))
         gender = F.when(ok, F.when(g % 2 == 1, "남").otherwise("여"))
         century = F.when(g.isin(1, 2, 5, 6, 9, 0), 1900).when(g.isin(3, 4, 7, 8), 2000)
-        year = F.when(ok, century + yy)
-        month = F.when(ok, F.substring(s, 3, 2))
+        year = F.when(dated, century + yy)
+        month = F.when(dated, F.substring(s, 3, 2))
         return {"gender": gender, "year": year, "month": month}
     if rule == "strict":
         s = strip_ws(F.coalesce(rrn, F.lit("")))

@@ -23,7 +23,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import url as U
@@ -197,3 +197,31 @@ def save(spark: SparkSession, model: PipelineModel, name: str) -> str:
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def compare(scores: DataFrame, presets: list[str]) -> DataFrame:
+    """Accuracy, and precision, recall and F1 of phishing, for each preset on the same URLs.
+
+    ``scores`` has ``preset``, ``url``, ``label`` and ``probability``, one row per preset and
+    url. Only URLs that every preset scored are judged; a ratio without a denominator is 0.
+    """
+    by_url = scores.groupBy("url").agg(F.max("label").alias("label"), *[
+        F.max(F.when(F.col("preset") == name, F.col("probability"))).alias(f"p{i}") for i, name in enumerate(presets)])
+    judged = by_url.dropna(subset=[f"p{i}" for i in range(len(presets))])
+    phishing, counts = F.col("label") == 1, []
+    for i in range(len(presets)):
+        flagged = F.col(f"p{i}") > 0.5
+        counts += [F.count_if(flagged).alias(f"flagged{i}"), F.count_if(flagged & phishing).alias(f"hits{i}"),
+                   F.count_if(flagged == phishing).alias(f"right{i}")]
+    totals = judged.agg(F.count("*").alias("n_test"), F.count_if(phishing).alias("n_phishing"), *counts)
+    rows = totals.select("n_test", "n_phishing", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("preset"), *[F.col(f"{c}{i}").alias(c) for c in ("flagged", "hits", "right")])
+        for i, name in enumerate(presets)])))
+
+    def ratio(a: Column, b: Column) -> Column:
+        return F.coalesce(F.try_divide(a, b), F.lit(0.0))
+
+    hits, flagged, n = F.col("hits"), F.col("flagged"), F.col("n_phishing")
+    return rows.select("preset", "n_test", "n_phishing", ratio(F.col("right"), F.col("n_test")).alias("accuracy"),
+                       ratio(hits, flagged).alias("precision"), ratio(hits, n).alias("recall"),
+                       ratio(2 * hits, flagged + n).alias("f1"))

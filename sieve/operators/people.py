@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieve.functions import person as P
-from sieve.functions.text import digits_only_ascii, strip_ws
+from sieve.functions.detect import classify_pii
+from sieve.functions.text import digits_only_ascii, normalize_text, strip_ws
+from sieve.operators.components import connected_components
+from sieve.operators.rows import keep_where
+from sieve.session import cut_lineage
 
 PERSON_KEY = ["source_path", "container", "row"]
 PIVOT_FIELDS = ["address", "driver_license", "email", "name", "phone", "rrn"]
@@ -130,3 +134,33 @@ def dl_region_names(people: DataFrame) -> DataFrame:
         .select("driver_license", P.dl_code(F.col("driver_license")).alias("code"), "n")
         .select("driver_license", "code", P.dl_region_name(F.col("code")).alias("region_name"), "n")
     )
+
+
+def link_records(cells: DataFrame) -> DataFrame:
+    """Find the records (source_path, container, row) that belong to one person.
+
+    Records are linked when they hold the same resident number, phone or email, and
+    belong together when a chain of links joins them, however long. Only values that a
+    detector types count, not those known by their header alone. Numbers are compared by
+    their digits, a phone with the leading 0 for the country code, emails in lower case.
+    Returns one row per record with such a value: its key, ``person_id``, the person's
+    number of records ``n_records`` and of files ``n_files``.
+    """
+    spark = cells.sparkSession
+    norm = cells.select(*PERSON_KEY, "header", normalize_text(F.col("text")).alias("_n"))
+    typed = norm.select(*PERSON_KEY, "_n", classify_pii(F.col("_n"), F.col("header")).alias("_t"))
+    digits = digits_only_ascii(F.col("_n"))
+    value = (F.when(F.col("_t") == "rrn", digits)
+             .when(F.col("_t") == "phone", F.regexp_replace(digits, "^(0082|82)", "0"))
+             .when(F.col("_t") == "email", F.lower("_n")))
+    # Records and values are the nodes; a record's name sorts first, so a record names the person.
+    held = keep_where(typed.select(*PERSON_KEY, "_t", value.alias("_v")), F.col("_v").isNotNull()).select(
+        *PERSON_KEY, F.concat(F.lit("r"), F.md5(F.to_json(F.struct(*PERSON_KEY)))).alias("a"),
+        F.concat(F.lit("v"), F.md5(F.concat_ws(":", "_t", "_v"))).alias("b"))
+    held = cut_lineage(spark, held.distinct(), "record-values")
+    people = connected_components(held.select("a", "b")).select(F.col("node").alias("a"), F.col("root").alias("person_id"))
+    records = cut_lineage(spark, held.drop("b").distinct().join(people, "a").drop("a"), "person-records")
+    # Written, so that the join can split a person with very many records.
+    sizes = cut_lineage(spark, records.groupBy("person_id", "source_path").agg(F.count("*").alias("n")).groupBy("person_id").agg(
+        F.sum("n").alias("n_records"), F.count("*").alias("n_files")), "person-sizes")
+    return records.join(sizes, "person_id").select(*PERSON_KEY, "person_id", "n_records", "n_files")

@@ -43,6 +43,11 @@ class BlocklistStore:
             adds = adds.where((F.col("writer") != F.lit(writer)) | (F.col("part") < F.lit(before)))
         return base.unionByName(adds.select("url", "listed_at"))
 
+    def added(self, writer: str) -> DataFrame:
+        """What one writer has added: url, listed_at and part."""
+        return self.spark.read.schema("url string, listed_at timestamp, part string").parquet(
+            os.path.join(self.additions, f"writer={writer}"))
+
     def append(self, urls: DataFrame, part: str, listed_at=None, writer: str = "batch") -> None:
         """Write ``urls`` (column url) as the addition named ``part``, replacing any earlier try of it."""
         stamp = F.current_timestamp() if listed_at is None else F.lit(listed_at).cast("timestamp")

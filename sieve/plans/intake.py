@@ -246,6 +246,11 @@ def decode_rrn(spark, data_dir):
     return PP.decode_rrn_table(people(spark, data_dir))
 
 
+def link_person_records(spark, data_dir):
+    """Sheet records that share resident numbers, phones or emails, also through other records, as one person."""
+    return PP.link_records(sheet_cells(spark, data_dir))
+
+
 def dl_region_names(spark, data_dir):
     """Each distinct licence number with its region code, region name and row count."""
     return PP.dl_region_names(people(spark, data_dir))
@@ -547,13 +552,13 @@ WITH p AS (
                         '^[^{_WS_CHARS}]+', 0) AS tok
   FROM person_rows),
 d AS (
-  SELECT *, CASE WHEN length(s) >= 7 AND regexp_matches(s, '^[0-9]{{2}}')
-                      AND regexp_matches(substr(s, 7, 1), '^[0-9]$') THEN substr(s, 7, 1) END AS g
+  SELECT *, CASE WHEN regexp_matches(substr(s, 7, 1), '^[0-9]$') THEN substr(s, 7, 1) END AS g,
+         CASE WHEN regexp_matches(s, '^[0-9]{{2}}') THEN CAST(substr(s, 1, 2) AS INTEGER) END AS yy
   FROM p),
 e AS (
   SELECT *, CASE WHEN g IS NULL THEN '' WHEN CAST(g AS INTEGER) % 2 = 1 THEN '남' ELSE '여' END AS gender,
-         CASE WHEN g IN ('1', '2', '5', '6', '9', '0') THEN 1900 + CAST(substr(s, 1, 2) AS INTEGER)
-              WHEN g IN ('3', '4', '7', '8') THEN 2000 + CAST(substr(s, 1, 2) AS INTEGER) END AS birth_year
+         CASE WHEN g IN ('1', '2', '5', '6', '9', '0') THEN 1900 + yy
+              WHEN g IN ('3', '4', '7', '8') THEN 2000 + yy END AS birth_year
   FROM d),
 f AS (
   SELECT source_path, container, row, gender, birth_year,

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import url as U
@@ -187,6 +188,19 @@ def evaluate_url_model(spark, data_dir):
     return ML.classification_report(_holdout(spark, data_dir, ML.SERVED))
 
 
+def compare_presets(spark: SparkSession, data_dir: str, presets: dict[str, ML.Preset]) -> DataFrame:
+    """The presets' quality on the hold-out URLs that all of them can score."""
+    scores = [_holdout(spark, data_dir, preset).select("url", "label", F.lit(name).alias("preset"), "probability")
+              for name, preset in presets.items()]
+    return ML.compare(reduce(DataFrame.unionByName, scores), list(presets))
+
+
+def compare_url_models(spark, data_dir):
+    """The four model presets side by side on the same hold-out URLs, to choose the one to serve."""
+    return compare_presets(spark, data_dir, {"served": ML.SERVED, "whois_dns": ML.WHOIS_DNS,
+                                             "dns_weighted": ML.DNS_WEIGHTED, "notebook": ML.NOTEBOOK})
+
+
 def feature_importances(spark, data_dir):
     """One importance per feature of the served model."""
     return ML.importances(spark, fitted(spark, data_dir), ML.SERVED)
@@ -294,42 +308,63 @@ def grow_blocklist(spark, data_dir):
     return spark.read.parquet(store.additions).select("url")
 
 
-def replay_daily(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
-                 preset: ML.Preset = ML.SERVED) -> DataFrame:
-    """Replay the checks one UTC day at a time; each day's model positives join the list for later days.
+def replay(spark: SparkSession, data_dir: str, store: S.BlocklistStore, period: Column,
+           preset: ML.Preset = ML.SERVED, writer: str = "replay") -> DataFrame:
+    """Screen the checks one ``period`` (a date) after the other; what each adds to ``store`` counts for later ones.
 
-    The distinct checks are first written once, partitioned by day, so each
-    day's run reads only its own partition. Per day, the screened rows and
-    then the day's additions are written before the next day starts; a
-    rerun of a day overwrites its own output and never doubles it.
+    The distinct checks are first written once, partitioned by period, so each
+    run reads only its own partition. Per period, the screened rows and then
+    the additions are written before the next one starts; a rerun overwrites
+    its own output and never doubles it. Returns the screened rows with ``period``.
     """
-    base = cut_lineage(spark, checks(spark, data_dir).withColumn("day", UR.utc_day(F.col("checked_at"))),
-                       "replay-checks", partition_by=["day"])
+    base = cut_lineage(spark, checks(spark, data_dir).withColumn("period", period), "replay-checks", partition_by=["period"])
     model = fitted(spark, data_dir, preset)
     screened_dir = new_path(spark, "replay-screened")
-    days = [r["day"] for r in base.select("day").distinct().orderBy("day").collect()]
-    for day in days:
-        part = day.isoformat()
-        listed = store.read(before=part, writer="replay")
-        day_checks = base.where(F.col("day") == F.lit(day)).drop("day")
-        out = os.path.join(screened_dir, f"day={part}")
-        S.screen(day_checks, listed, model).write.mode("overwrite").parquet(out)
-        store.append(S.new_positives(spark.read.parquet(out), listed), part=part, writer="replay")
-    screened = spark.read.schema(
-        "check_id bigint, url string, verdict string, source string, probability double, day date"
-    ).parquet(screened_dir)
-    stats = screened.groupBy("day").agg(
+    for row in base.select("period").distinct().orderBy("period").collect():
+        part = row["period"].isoformat()
+        listed = store.read(before=part, writer=writer)
+        own = base.where(F.col("period") == F.lit(row["period"])).drop("period")
+        out = os.path.join(screened_dir, f"period={part}")
+        S.screen(own, listed, model).write.mode("overwrite").parquet(out)
+        store.append(S.new_positives(spark.read.parquet(out), listed), part=part, writer=writer)
+    return spark.read.schema(
+        "check_id bigint, url string, verdict string, source string, probability double, period date").parquet(screened_dir)
+
+
+def replay_daily(spark: SparkSession, data_dir: str, store: S.BlocklistStore,
+                 preset: ML.Preset = ML.SERVED) -> DataFrame:
+    """Replay the checks one UTC day at a time; each day's model positives join the list for later days."""
+    screened = replay(spark, data_dir, store, UR.utc_day(F.col("checked_at")), preset)
+    stats = screened.groupBy(F.col("period").alias("day")).agg(
         F.count("*").alias("n_checks"),
         F.count_if(F.col("source") == "blocklist").alias("n_list_hits"),
         F.count_if((F.col("source") == "model") & (F.col("verdict") == "malicious")).alias("n_model_positive"),
     )
-    added = (spark.read.schema("url string, listed_at timestamp, part string").parquet(store.additions)
-             .groupBy(F.col("part").cast("date").alias("day")).agg(F.count("*").alias("n_added")))
+    added = store.added("replay").groupBy(F.col("part").cast("date").alias("day")).agg(F.count("*").alias("n_added"))
     return stats.join(added, "day", "left").select(
         "day", "n_checks", "n_list_hits", "n_model_positive",
         F.coalesce(F.col("n_added"), F.lit(0)).cast("bigint").alias("n_added"))
 
 
+def weekly_runs(spark: SparkSession, data_dir: str, store: S.BlocklistStore, preset: ML.Preset = ML.SERVED) -> DataFrame:
+    """Screen the checks in one run for each UTC week of their arrival, all on one lasting blocklist.
+
+    One row per listed url after the last run: ``added_week``, the Monday of the run that
+    added it (null for the given list), and ``n_answered``, the checks that the entry answered.
+    """
+    week = F.trunc(UR.utc_day(F.col("received_at")), "week")
+    screened = replay(spark, data_dir, store, week, preset, writer="weekly")
+    answered = screened.where(F.col("source") == "blocklist").groupBy("url").agg(F.count("*").alias("n"))
+    given = UR.listed_urls(blocklist(spark, data_dir)).select("url", F.lit(None).cast("date").alias("added_week"))
+    listed = given.unionByName(store.added("weekly").select("url", F.col("part").cast("date").alias("added_week")))
+    return listed.join(answered, "url", "left").select("url", "added_week", F.coalesce("n", F.lit(0)).alias("n_answered"))
+
+
+def blocklist_across_runs(spark, data_dir):
+    """What each weekly screening run adds to the shared blocklist, and how many checks every entry answers."""
+    return weekly_runs(spark, data_dir, blocklist_store(spark, data_dir))
+
+
 def blocklist_replay_daily(spark, data_dir):
     """Checks replayed day by day, each day's positives joining the list for later days."""
     return replay_daily(spark, data_dir, blocklist_store(spark, data_dir))

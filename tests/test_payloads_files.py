@@ -101,11 +101,12 @@ def test_payload_validity_is_strict(spark):
     # Made-up replies: trailing text, two objects, duplicate keys, NaN, and a fenced object with a tail inside.
     texts = {1: '{"a": 1} and more {', 2: 'x {"a": 1}, {"b": 2} y', 3: '{"analysis_text": "a", "analysis_text": "b"}',
              4: '{"chart_data": [{"x": "a", "value": NaN}]}', 5: '```json\n{"a": 1} trailing\n```',
-             6: '{"chart_data": {"x": 1}}', 7: '{"chart_data": [{"x": 2, "value": "3.5"}, 7]}'}
+             6: '{"chart_data": {"x": 1}}', 7: '{"chart_data": [{"x": 2, "value": "3.5"}, 7]}',
+             8: 'use {braces} so:\n```json\n{"a": 1}\n```', 9: ' ```json {\n{"a": 1}\n``` '}
     df = spark.createDataFrame([(i, "chart", t) for i, t in texts.items()], "reply_id bigint, prompt_kind string, text string")
     got = {r.reply_id: (r.valid, r.chart_ok) for r in PL.extract_json_payloads(df).collect()}
-    assert got == {1: (True, False), 2: (False, False), 3: (True, True), 4: (True, True), 5: (False, False),
-                   6: (True, True), 7: (True, True)}
+    assert got == {1: (True, False), 2: (False, False), 3: (True, True), 4: (True, True), 5: (True, False),
+                   6: (True, True), 7: (True, True), 8: (False, False), 9: (True, False)}
     pts = sorted((p.reply_id, p.pos, p.x, p.value) for p in PL.chart_points(PL.extract_json_payloads(df)).collect()
                  if p.value is None or p.value == p.value)
     assert (7, 1, "2", 3.5) in pts and (7, 2, None, None) in pts

@@ -13,6 +13,7 @@ RRN_CASES = [
     ("900101-1******", ("남", 1990), (None, None), ("남자", 1990), ("남", 1990)),
     ("050315-4234567", ("여", 2005), ("여", 2005), ("여자", 2005), (None, None)),
     ("850707-5234567", ("남", 1985), (None, None), (None, None), (None, None)),
+    ("**0707-2******", ("여", None), (None, None), (None, None), (None, None)),
 ]
 
 

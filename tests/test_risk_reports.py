@@ -2,6 +2,7 @@
 
 import collections
 import dataclasses
+import datetime as dt
 import os
 import re
 from urllib.parse import urlparse
@@ -14,6 +15,10 @@ from sieve.plans import intake, urlscreen
 from sieve.session import load
 
 
+#: The served preset with few trees.
+QUICK = dataclasses.replace(ML.SERVED, trees=8)
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
@@ -107,3 +112,27 @@ def test_every_preset_learns(spark, data_root, preset):
     rows = {r.label: r for r in report.collect()}
     assert rows["1"].recall > 0.9
     assert preset.positive_weight or rows["accuracy"].f1 > 0.9
+
+
+def test_weekly_runs_share_one_list(spark, folder):
+    store = urlscreen.blocklist_store(spark, folder)
+    rows = urlscreen.weekly_runs(spark, folder, store, QUICK).collect()
+    checks = urlscreen.checks(spark, folder).withColumn("day", F.date_format("received_at", "yyyy-MM-dd").cast("date")).collect()
+    entries = {r.url: r.added_week for r in rows}
+    given = {r.url for r in load(spark, folder, "blocklist").collect()} - {None}
+    assert len(entries) == len(rows) and given == {u for u, week in entries.items() if week is None}
+    assert any(entries.values())
+    for r in rows:
+        weeks = [c.day - dt.timedelta(c.day.weekday()) for c in checks if c.url == r.url]
+        assert r.added_week is None or r.added_week == min(weeks)
+        assert r.n_answered == sum(r.added_week is None or week > r.added_week for week in weeks)
+
+
+def test_presets_are_compared_on_the_same_urls(spark):
+    # Made-up scores; "b" could not score u4.
+    scores = [("a", "u1", 1, 0.9), ("a", "u2", 0, 0.6), ("a", "u3", 1, 0.5), ("a", "u4", 1, 0.9), ("b", "u1", 1, 0.1), ("b", "u2", 0, 0.2),
+              ("b", "u3", 1, 0.3), ("b", "u4", 1, None)]
+    got = ML.compare(spark.createDataFrame(scores, "preset string, url string, label int, probability double"), ["a", "b"]).collect()
+    assert [tuple(r)[:3] for r in got] == [("a", 3, 2), ("b", 3, 2)]
+    assert [round(v, 4) for v in tuple(got[0])[3:]] == [0.3333, 0.5, 0.5, 0.5]
+    assert [round(v, 4) for v in tuple(got[1])[3:]] == [0.3333, 0.0, 0.0, 0.0]
