@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sieve.llm.components import connected_components
+from sieve.operators.components import connected_components
 from sieve.session import cut_lineage
 
 #: Postings up to this length are compared pair by pair, longer ones through variants.
@@ -134,7 +134,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     nodes = connected_components(links(distinct.select("bits"), max_bits))
     rooted = distinct.join(nodes, distinct["bits"] == nodes["node"], "left").select(
         "bits", "first", F.coalesce("root", "bits").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Written, so that the join can split a very large component.
+    smallest = cut_lineage(spark, rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components")
     classes = rooted.join(smallest, "root").select("bits", "component_id")
     return rows.join(classes, "bits").select(F.col("id").alias(id_col), "bits", "component_id")
 

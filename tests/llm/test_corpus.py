@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from sieve.llm import (bpe, components, exact_dedup, hmm, html_text, licenses, mixing, neighbours, simhash, token_files,
-                       toxicity)
+from sieve.llm import bpe, exact_dedup, hmm, html_text, licenses, mixing, neighbours, simhash, token_files, toxicity
+from sieve.operators import components
 
 # Made-up texts: odd white space, special tokens, other scripts, empty, missing and repeated rows.
 TEXTS = ["The cat sat on the mat.", "the cat  sat on the mat.", "The cat sat on the mat. ", "", None, " ", "\n\n a  b\t c",
