@@ -28,10 +28,15 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 #: Elements without content, and elements whose text is never part of an article.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("aside button canvas datalist dialog footer form head iframe menu nav object select svg".split())
-#: Words in a class, id or role that name page furniture.
-NAMED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
-                   r"modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|"
-                   r"sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+#: Elements that hold a page's content, whatever they are called.
+CONTENT = frozenset(("html", "body", "main", "article"))
+#: Classes, ids and roles that name page furniture: one such word, or several joined like "site-footer" and
+#: "cookie-banner". "has-sidebar" and "comments-open" describe a page and name no part of it.
+WORDS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
+         r"navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)")
+PLACES = r"(?:site|main|global|top|bottom|primary|secondary)"
+ENDINGS = r"(?:area|bar|box|buttons?|container|form|icons?|inner|links?|list|posts?|section|wrap|wrapper)"
+NAMED = re.compile(rf"(?:{PLACES}[_-])?{WORDS}(?:[_-]+{WORDS})*(?:[_-]+{ENDINGS})*", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Comments, elements with raw text, tags, declarations.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
@@ -48,7 +53,7 @@ class Node:
 
     def __init__(self, tag: str, names: str = ""):
         self.tag, self.label, self.parts = tag, f"{tag}.{names}" if names else tag, []
-        self.furniture = tag in FURNITURE or bool(names and NAMED.search(names))
+        self.furniture = tag not in CONTENT and (tag in FURNITURE or any(map(NAMED.fullmatch, names.split())))
 
 
 def parse(html: str) -> Node:
@@ -91,9 +96,43 @@ def parse(html: str) -> Node:
         if tag not in VOID:
             stack.append(node)
     text(html[at:])
+    spare_content(root)
     return root
 
 
+def spare_content(root: Node) -> None:
+    """Undo the mark of furniture on elements that hold the content of the page.
+
+    These are the elements around articles if no article is outside furniture (comments and
+    teasers are often articles too), and a form with more than half of the page's text.
+    """
+    around: list[Node] = []
+    forms: list[tuple[Node, int, int]] = []
+    outside, length = False, 0
+    # Each element comes up twice: before and after what it holds.
+    todo: list[tuple[Node | str, tuple[Node, ...], int]] = [(root, (), -1)]
+    while todo:
+        part, marked, start = todo.pop()
+        if isinstance(part, str):
+            length += len(part)
+        elif start >= 0:
+            forms.append((part, start, length))
+        else:
+            if part.tag in ("article", "main"):
+                around += marked
+                outside |= not marked
+            if part.furniture:
+                marked = (*marked, part)
+                if part.tag == "form":
+                    todo.append((part, marked, length))
+            todo += [(p, marked, -1) for p in reversed(part.parts)]
+    for node in () if outside else around:
+        node.furniture = False
+    for node, start, end in forms:
+        if 2 * (end - start) > length:
+            node.furniture = False
+
+
 def clean(raw: str) -> str:
     return " ".join(unescape(raw).split())
 

@@ -146,6 +146,15 @@ def test_template_text_outside_articles_is_left_out():
     assert html_text.main_text(frame.format("second story"), reference) == "second story"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar comments-open'>{}", "<body class=sidebar>{}", "<div class='no-sidebar'>{}</div>",
+    "<form action=/>{}</form>", "<form><nav>Home</nav>{}</form>", "<div class=widget><article class=social>{}</article></div>",
+    "<article>{}</article><div id=comments><article>Nice one</article></div>", "{}<div class='cookie-banner'>We use them</div>",
+    "{}<form>Search</form>"])
+def test_only_parts_of_a_page_are_furniture(page):
+    assert html_text.main_text(page.format("<p>The whole story</p>"), None) == "The whole story"
+
+
 def test_licenses(spark):
     text = "filler words here. " * 50 + "Released under the MIT License. " + "more words follow. " * 50
     rows = [(1, text), (2, "the license of the MIT released"), (3, None), (4, "")]
