@@ -1,23 +1,23 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from the same templates. The element tree of every page is aligned
-with that of a reference page of its host by simple tree matching: nodes that are the same
-on both are template, slots whose content varies are content. Menus, adverts and other
-page furniture also vary, so slots that their markup names as such are left out, and
-what an article element holds is always content, even if other pages repeat it.
+Pages of one host come from the same templates. The element trees of all its pages are laid
+over each other: elements with the same labels from the root down share a position. A text
+that recurs at its position on many different pages is template, what varies is content.
+Menus, adverts and other page furniture also vary, so elements that their markup names as
+such are left out. What an article element holds is always content.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from xxhash import xxh64_intdigest
 
 from sieve.session import cut_lineage
 
@@ -43,6 +43,9 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |</?[a-z!?][^>]*>?""", re.I | re.S | re.X)
+#: A template text is on at least so many different pages of a host, or on all if it has fewer,
+#: and on at least this share of those that have its position.
+LEAST_PAGES, LEAST_SHARE = 5, 0.25
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 
 
@@ -137,103 +140,91 @@ def clean(raw: str) -> str:
     return " ".join(unescape(raw).split())
 
 
-def outline(node: Node) -> list:
-    """What matching needs of a tree: labels, own text and children. Articles are one open slot."""
-    if node.tag in ("article", "main") or node.furniture:
-        return [node.label, "", []]
-    return [node.label, " ".join(filter(None, (clean(p) for p in node.parts if isinstance(p, str)))),
-            [outline(p) for p in node.parts if isinstance(p, Node)]]
+def blocks(tree: Node) -> Iterator[tuple[int, int, bool, str]]:
+    """The text blocks outside furniture in page order.
+
+    Each comes with the key of its position and text, the key of its position, and whether
+    an article or main element holds it.
+    """
+    todo: list[tuple[Node | str, int, bool]] = [(tree, 0, False)]
+    while todo:
+        part, position, inside = todo.pop()
+        if isinstance(part, str):
+            if text := clean(part):
+                yield xxh64_intdigest(text, position) - 2 ** 63, position - 2 ** 63, inside, text
+        elif not part.furniture:
+            # Names with digits, such as "post-123", are often of one page only.
+            label = " ".join(n for n in part.label.split() if not any(map(str.isdigit, n)))
+            position, inside = xxh64_intdigest(label, position), inside or part.tag in ("article", "main")
+            todo += [(p, position, inside) for p in reversed(part.parts)]
+
+
+def outline(tree: Node) -> dict[int, tuple[int, bool]]:
+    """The distinct text blocks of a page by key: their position, and whether they are in an article."""
+    return {key: (position, inside) for key, position, inside, _ in blocks(tree)}
+
+
+def main_text(html: str, template: Container[int] | None) -> str:
+    """The text blocks of a page's content, joined by an empty line.
+
+    ``template`` has the keys of the blocks to leave out.
+    """
+    found = list(blocks(parse(html)))
+    articles = [text for _, _, inside, text in found if inside]
+    return "\n\n".join(articles or [text for key, _, _, text in found if key not in (template or ())])
 
 
-def match(page: list, reference: list) -> tuple[int, list[list]]:
-    """Simple tree matching: the size of the largest common top-down tree, and its template nodes.
+def templates(rows: DataFrame) -> DataFrame:
+    """The keys of the template blocks of each host, from the columns ``host`` and ``html``.
 
-    Children are aligned in order so that most nodes match. A matched node with the same
-    text on both pages is template.
+    Pages with the same blocks count once, so copies of a page do not make its text template.
     """
-    if page[0] != reference[0]:
-        return 0, []
-    ours, theirs = page[2], reference[2]
-    row = [(0, [])] * (len(theirs) + 1)
-    for child in ours:
-        before, row = row, [(0, [])]
-        for j, other in enumerate(theirs):
-            size, nodes = match(child, other)
-            options = [before[j + 1], row[j]]
-            if size:
-                options.append((before[j][0] + size, before[j][1] + nodes))
-            row.append(max(options, key=lambda x: x[0]))
-    size, nodes = row[-1]
-    return size + 1, nodes + ([page] if page[1] and page[1] == reference[1] else [])
-
-
-def main_text(html: str, reference: list | None) -> str:
-    """The text blocks of a page's content, joined by an empty line."""
-    tree = parse(html)
-    template: set[str] = set()
-    if reference:
-        template = {node[1] for node in match(outline(tree), reference)[1]}
-    articles: list[Node] = []
-
-    def find(node: Node) -> None:
-        for part in node.parts:
-            if isinstance(part, Node) and not part.furniture:
-                if part.tag in ("article", "main"):
-                    articles.append(part)
-                else:
-                    find(part)
-
-    find(tree)
-    blocks: list[str] = []
-
-    def read(node: Node, constant: set[str]) -> None:
-        for part in node.parts:
-            if isinstance(part, Node):
-                if not part.furniture:
-                    read(part, constant)
-            elif (block := clean(part)) and block not in constant:
-                blocks.append(block)
-
-    for node in articles or [tree]:
-        read(node, set() if articles else template)
-    return "\n\n".join(blocks)
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages, found = [], []
+            for html in batch.column(1):
+                own = outline(parse(html.as_py()))
+                pages.append(xxh64_intdigest(",".join(map(str, own))) - 2 ** 63)
+                # A row without a text stands for a position, position 0 for the page.
+                places = {position: inside for position, inside in own.values()} | {0: False}
+                found.append([{"block": b, "position": p, "inside": i} for b, (p, i) in own.items()]
+                             + [{"block": None, "position": p, "inside": i} for p, i in places.items()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pages, pa.int64()), pa.array(found, blocks_type)],
+                                             names=["host", "page", "blocks"])
+
+    blocks_type = pa.list_(pa.struct([("block", pa.int64()), ("position", pa.int64()), ("inside", pa.bool_())]))
+    pages = rows.where("host <> ''").select("host", "html").mapInArrow(
+        outlines, "host string, page long, blocks array<struct<block: long, position: long, inside: boolean>>")
+    # Written first, as it is read three times. What is on one page only is most of it, and no template.
+    counts = cut_lineage(rows.sparkSession, pages.dropDuplicates(["host", "page"]).select("host", F.inline("blocks")).groupBy(
+        "host", "position", "inside", "block").agg(F.count("*").alias("pages")).where("pages > 1"), "host-blocks")
+    places = counts.where("block is null").select("host", "position", F.col("pages").alias("with_position"))
+    hosts = places.where("position = 0").select("host", F.col("with_position").alias("all_pages"))
+    least = F.least(F.lit(LEAST_PAGES), F.col("all_pages"))
+    return (counts.where("block is not null").join(places, ["host", "position"]).join(hosts, "host")
+            .where((F.col("pages") >= least) & (F.col("pages") >= LEAST_SHARE * F.col("with_position")))
+            .groupBy("host").agg(F.collect_set("block").alias("template")))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: the id and url columns and ``text``.
 
-    A page's reference is the one with the smallest id on its host; that page itself is
-    compared with the host's last one. The only page of a host, and a page without a host,
-    is read by its markup alone. Null and empty pages have an empty text.
-    Repeated rows are kept; other columns are left out.
+    The only page of a host, and a page without a host, is read by its markup alone. Null
+    and empty pages have an empty text. Repeated rows are kept; other columns are left out.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html")).withColumn(
         "host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)))
-    id_type = pages.schema[id_col].dataType
-
-    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [json.dumps(outline(parse(h.as_py())), ensure_ascii=False) for h in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())],
-                                             names=["host", "id", "outline"])
-
-    # Two references for each host, so that the first page is not compared with itself.
-    plans = rows.where("host <> ''").select("host", "id", "html").mapInArrow(
-        outlines, StructType([StructField("host", StringType()), StructField("id", id_type), StructField("outline", StringType())]))
     # Written first: a join straight from the aggregation could not split the pages of a very large host.
-    references = cut_lineage(pages.sparkSession, plans.groupBy("host").agg(
-        F.min("id").alias("first_id"), F.min_by("outline", "id").alias("first"), F.max_by("outline", "id").alias("last")),
-        "host-outlines")
-    joined = rows.join(references, "host", "left").select(
-        "id", "url", "html", F.when(F.col("id") != F.col("first_id"), F.col("first")).when(
-            F.col("first") != F.col("last"), F.col("last")).alias("reference"))
-    schema = StructType([StructField(id_col, id_type), StructField(url_col, StringType()), StructField("text", StringType())])
+    joined = rows.join(cut_lineage(pages.sparkSession, templates(rows), "host-templates"), "host", "left").select(
+        "id", "url", "html", "template")
+    schema = StructType([StructField(id_col, pages.schema[id_col].dataType), StructField(url_col, StringType()),
+                         StructField("text", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py(), json.loads(r.as_py()) if r.is_valid else None)
-                     for h, r in zip(batch.column(2), batch.column(3), strict=True)]
+            texts = [main_text(h.as_py(), set(t.as_py() or ()))
+                     for h, t in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=schema.names)
 
     return joined.mapInArrow(run, schema)

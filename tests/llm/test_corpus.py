@@ -146,6 +146,22 @@ def test_template_text_outside_articles_is_left_out():
     assert html_text.main_text(frame.format("second story"), reference) == "second story"
 
 
+def texts_of(spark, pages):
+    """The texts of made-up pages of one host, in order."""
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_template_is_what_recurs_on_many_pages(spark):
+    first = "<div>Daily notes</div><div><p>Story {0}</p><p>{1}</p></div>"
+    other = "<table><tr><td>Old archive<td><p>Entry {0}</table>"
+    pages = [first.format(i, "Told twice" if i < 2 else f"End {i}") for i in range(8)] + [other.format(i) for i in range(5)]
+    texts = texts_of(spark, [*pages, pages[0], pages[0]])
+    assert texts[:3] == ["Story 0\n\nTold twice", "Story 1\n\nTold twice", "Story 2\n\nEnd 2"]
+    assert texts[8:] == [f"Entry {i}" for i in range(5)] + texts[:1] * 2
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar comments-open'>{}", "<body class=sidebar>{}", "<div class='no-sidebar'>{}</div>",
     "<form action=/>{}</form>", "<form><nav>Home</nav>{}</form>", "<div class=widget><article class=social>{}</article></div>",
