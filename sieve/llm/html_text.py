@@ -4,7 +4,7 @@ Pages of one host come from the same templates. The element trees of all its pag
 over each other: elements with the same labels from the root down share a position. A text
 that recurs at its position on many different pages is template, what varies is content.
 Menus, adverts and other page furniture also vary, so elements that their markup names as
-such are left out. What an article element holds is always content.
+such are left out. A text in an article needs more evidence to count as template.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |</?[a-z!?][^>]*>?""", re.I | re.S | re.X)
 #: A template text is on at least so many different pages of a host, or on all if it has fewer,
-#: and on at least this share of those that have its position.
-LEAST_PAGES, LEAST_SHARE = 5, 0.25
+#: and on at least this share of those that have its position. In an article, fewer pages never
+#: do, and the share is larger.
+LEAST_PAGES, LEAST_SHARE, ARTICLE_SHARE = 5, 0.25, 0.5
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 
 
@@ -169,9 +170,7 @@ def main_text(html: str, template: Container[int] | None) -> str:
 
     ``template`` has the keys of the blocks to leave out.
     """
-    found = list(blocks(parse(html)))
-    articles = [text for _, _, inside, text in found if inside]
-    return "\n\n".join(articles or [text for key, _, _, text in found if key not in (template or ())])
+    return "\n\n".join(text for key, _, _, text in blocks(parse(html)) if key not in (template or ()))
 
 
 def templates(rows: DataFrame) -> DataFrame:
@@ -200,9 +199,10 @@ def templates(rows: DataFrame) -> DataFrame:
         "host", "position", "inside", "block").agg(F.count("*").alias("pages")).where("pages > 1"), "host-blocks")
     places = counts.where("block is null").select("host", "position", F.col("pages").alias("with_position"))
     hosts = places.where("position = 0").select("host", F.col("with_position").alias("all_pages"))
-    least = F.least(F.lit(LEAST_PAGES), F.col("all_pages"))
+    share = F.when(F.col("inside"), ARTICLE_SHARE).otherwise(LEAST_SHARE)
+    least = F.when(F.col("inside"), LEAST_PAGES).otherwise(F.least(F.lit(LEAST_PAGES), F.col("all_pages")))
     return (counts.where("block is not null").join(places, ["host", "position"]).join(hosts, "host")
-            .where((F.col("pages") >= least) & (F.col("pages") >= LEAST_SHARE * F.col("with_position")))
+            .where((F.col("pages") >= least) & (F.col("pages") >= share * F.col("with_position")))
             .groupBy("host").agg(F.collect_set("block").alias("template")))
 
 

@@ -162,6 +162,11 @@ def test_template_is_what_recurs_on_many_pages(spark):
     assert texts[8:] == [f"Entry {i}" for i in range(5)] + texts[:1] * 2
 
 
+def test_articles_are_aligned_too(spark):
+    page = "<div>Daily notes</div><div>Lead {0}</div><article id=post-{0}><p>Story {0}</p><p>Tell your friends</p></article>"
+    assert texts_of(spark, [page.format(i) for i in range(6)]) == [f"Lead {i}\n\nStory {i}" for i in range(6)]
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar comments-open'>{}", "<body class=sidebar>{}", "<div class='no-sidebar'>{}</div>",
     "<form action=/>{}</form>", "<form><nav>Home</nav>{}</form>", "<div class=widget><article class=social>{}</article></div>",
