@@ -26,7 +26,7 @@ FIT_ROWS = 20_000
 FOUND_VOTERS = 256
 #: Log odds that a label is right: it is one more voter on the texts that the fit uses.
 LABEL_TRUST = 7.0
-#: Insults that vote whatever the sample holds.
+#: Insults that vote whatever the sample holds. Those in the sample get their weight from it.
 INSULTS = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "fool", "idiot", "imbecile",
            "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
 #: Lengths of the word beginnings that can become voters. One asterisk after a beginning
@@ -153,6 +153,11 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, rounds: int = 25, penalty:
     return w[:-1], float(w[-1])
 
 
+def unseen_weight(usual: float, bias: float) -> float:
+    """The weight of an insult that the sample lacks: the usual one, but never enough to call a text toxic alone."""
+    return max(0.0, min(usual, -0.9 * bias))
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Fit the voters, the label model and the classifier.
 
@@ -195,21 +200,21 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", f
     patterns = (sample.mapInArrow(vote, "votes array<int>, label int").groupBy("votes", "label").count().collect())
     size = sum(p["count"] for p in patterns)
     if not size:
-        return ToxicityModel(voters, np.full(len(voters), 4.0), -2.0)
+        return ToxicityModel(voters, np.full(len(voters), unseen_weight(4.0, -2.0)), -2.0)
     matrix, labels, at = np.zeros((size, len(voters))), np.zeros(size), 0
     for p in sorted(patterns, key=lambda p: (p["votes"], p["label"])):
         own = slice(at, at := at + p["count"])
         matrix[own, p["votes"]] = 1
         labels[own] = p["label"] == 1
-    keep = useful(matrix, labels)
+    keep = useful(matrix, labels) | (np.isin(list(voters), INSULTS) & matrix.any(0))
     matrix = matrix[:, keep]
     silent = 1 - matrix.any(1, keepdims=True)
     weights, bias = fit_linear(matrix, label_model(np.hstack([matrix, silent]), labels))
-    # Insults that the sample lacks count as much as the usual voter.
     usual = float(np.median(weights)) if len(weights) else 4.0
     names = [v for v, k in zip(voters, keep, strict=True) if k]
-    others = [v for v in INSULTS if v not in names]
-    return ToxicityModel({v: i for i, v in enumerate([*names, *others])}, np.append(weights, [usual] * len(others)), bias)
+    unseen = [v for v in INSULTS if v not in names]
+    return ToxicityModel({v: i for i, v in enumerate([*names, *unseen])},
+                         np.append(weights, [unseen_weight(usual, bias)] * len(unseen)), bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -112,6 +112,15 @@ def test_toxicity_finds_an_unknown_insult(spark):
     assert scores[1] > 0.5 > max(scores[2], scores[3], scores[4])
 
 
+def test_harmless_uses_of_insults_are_not_toxic(spark):
+    # Made-up labelled chat lines: "trash" is in clean ones only, "jerk" in none.
+    rows = [(i, f"you are a grumblo number {i}" if i % 4 == 0 else f"you are a {'trash' if i % 8 == 1 else 'bin'} man number {i}",
+             int(i % 4 == 0)) for i in range(200)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    lines = spark.createDataFrame([(1, "the trash is full"), (2, "a jerk of the rope"), (3, "what a grumblo")], "doc_id long, text string")
+    assert [r.doc_id for r in toxicity.drop_toxic(lines, model).orderBy("doc_id").collect()] == [1, 2]
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     points = [[float(x) for x in v] for v in rng.normal(size=(300, 16))]
