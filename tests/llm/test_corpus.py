@@ -192,6 +192,22 @@ def test_licenses(spark):
     assert [(r.doc_id, r.license, r.containment) for r in found] == [(1, "MIT", 1.0)]
 
 
+def test_licenses_by_statement_short_notice_and_full_text(spark):
+    header = "modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {}"
+    cases = [("This project is licensed under the MIT License", "MIT"), ("All rights reserved.", "All-rights-reserved"),
+             ("available under the GNU Lesser General Public License v3.0", "LGPL-3.0"), ("under the ISC license", "ISC"),
+             ("subject to and under the Mozilla Public License, v. 2.0", "MPL-2.0"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+             ("released under CC0", "CC0-1.0"), (header.format("", 2), "GPL-2.0"), (header.format("Lesser ", 3), "LGPL-3.0"),
+             ("Shared under a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+             ("distributed under the GNU GPL.", "GPL"), ("He came under fire in Boston", None)]
+    rows = [(i, f"Some words. {text} More words.") for i, (text, _) in enumerate(cases)]
+    full = licenses.known_notices()["MPL-2.0"][-1]
+    rows.append((99, full[:9000] + " changed " + full[9000:]))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found if r.doc_id < 99} == {(i, name) for i, (_, name) in enumerate(cases) if name}
+    assert "MPL-2.0" in {r.license for r in found if r.doc_id == 99}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "a b c d", "big" if i % 10 else None, "en") for i in range(3000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
