@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm import (bpe, exact_dedup, hmm, html_text, licenses, mixing, neighbours, simhash, token_files,
-                       toxicity)
+from sieve.llm import (bpe, credentials, exact_dedup, hmm, html_text, licenses, mixing, neighbours, simhash,
+                       token_files, toxicity)
 from sieve.session import load, new_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -100,3 +100,19 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents sampled so that sources, languages and topics meet their target shares."""
     mixed = mixing.mix(load(spark, data_dir, "documents"), MIX, topic=mixing.text_topic)
     return mixed.select("row.doc_id", "row.source", "row.lang", "tokens", "probability")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: how many of each form there are, and where all of them stand."""
+    found = credentials.find_secrets(load(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, credentials.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: names[s["kind"]] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_form = F.filter("spans", lambda s: names[s["kind"]] != "credential")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(by_form), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), count("credential"))
