@@ -35,6 +35,9 @@ CONTAINER_TURNS = 50_000
 #: Shared turns that one burst can set apart; longer shared beginnings take several bursts.
 AHEAD = 32
 
+#: Ids that agree but for so many low bits are joined into one text before they are hashed.
+ID_BLOCK = 12
+
 #: Nodes that a task puts out in one batch.
 BATCH_NODES = 20_000
 
@@ -80,16 +83,16 @@ def shared_turns(a: bytes, b: bytes) -> int:
 
 
 def digest_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 over the comma-joined ids of each run of equal keys; only the running digest is kept."""
+    """SHA-256 over the comma-joined texts of each run of equal keys; only the running digest is kept."""
     key, digest, done = None, None, []
     for batch in batches:
-        for own, conv in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        for own, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             if own == key:
-                digest.update(b",%d" % conv)
+                digest.update(f",{ids}".encode())
                 continue
             if digest:
                 done.append((key, digest.hexdigest()))
-            key, digest = own, hashlib.sha256(b"%d" % conv)
+            key, digest = own, hashlib.sha256(ids.encode())
         yield _batch(done, ["key", "ends"], [pa.binary(), pa.string()])
         done = []
     if digest:
@@ -104,12 +107,15 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 def distinct_paths(paths: DataFrame) -> DataFrame:
     """Each distinct ``path`` with its number of conversations ``n``, the smallest (``low``) and their digest ``ends``.
 
-    Equal conversations are counted before they are shuffled. For the digest only their
-    ids travel, in order; however many there are, a task holds one at a time.
+    Equal conversations are counted before they are shuffled. For the digest their ids are
+    sorted and joined in blocks of neighbouring ids, many tasks to a group; then one task
+    runs over the blocks in order and holds one at a time.
     """
     rows = cut_lineage(paths.sparkSession, paths.select(F.unhex(F.md5("path")).alias("key"), "conv_id", "path"), "paths")
     groups = rows.groupBy("key").agg(F.any_value("path").alias("path"), F.count("*").alias("n"), F.min("conv_id").alias("low"))
-    ends = rows.select("key", "conv_id").repartition("key").sortWithinPartitions("key", "conv_id").mapInArrow(
+    blocks = rows.groupBy("key", F.shiftright("conv_id", ID_BLOCK).alias("block")).agg(
+        F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("ids"))
+    ends = blocks.repartition("key").sortWithinPartitions("key", "block").select("key", "ids").mapInArrow(
         digest_ends, "key binary, ends string")
     return groups.join(ends, "key").drop("key")
 

@@ -42,6 +42,7 @@ def turns(spark):
 @pytest.mark.parametrize("limit", [50_000, 40, 1])
 def test_same_nodes_as_a_plain_trie(turns, monkeypatch, limit):
     monkeypatch.setattr(CT, "CONTAINER_TURNS", limit)
+    monkeypatch.setattr(CT, "ID_BLOCK", 3)
     nodes = CT.prefix_trie(CT.conversation_paths(turns)).collect()
     assert len(nodes) == len(set(nodes)) and {tuple(n) for n in nodes} == plain_trie(CHATS)
 
