@@ -13,12 +13,16 @@ import uuid
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import url as U
+from sieve.operators import calibration as CB
+from sieve.operators import lookalikes as LK
 from sieve.operators import model as ML
 from sieve.operators import screening as S
+from sieve.operators import summaries as SM
 from sieve.operators import urls as UR
 from sieve.operators.rows import keep_where
 from sieve.session import cut_lineage, load, new_path
@@ -201,6 +205,29 @@ def compare_url_models(spark, data_dir):
                                              "dns_weighted": ML.DNS_WEIGHTED, "notebook": ML.NOTEBOOK})
 
 
+def calibrate(spark: SparkSession, data_dir: str, preset: ML.Preset = ML.SERVED) -> tuple[PipelineModel, DataFrame]:
+    """The preset's model followed by its calibration, and the hold-out rows with their ``part`` and ``calibrated``."""
+    holdout = cut_lineage(spark, _holdout(spark, data_dir, preset).withColumn("part", CB.calibration_part(F.col("url"))), "holdout")
+    model = CB.with_calibration(fitted(spark, data_dir, preset), CB.fit_calibration(holdout.where(F.col("part") == "fit")))
+    model_url = F.expr(U.normalize_url_sql("`url`")) if preset.scaled else F.col("url")
+    rows = holdout.select("url", "label", "part").withColumn("model_url", model_url)
+    if preset.host_features:
+        rows = with_host_features(spark, data_dir, rows)
+    return model, model.transform(rows).select(
+        "url", "label", "part", vector_to_array(F.col("probability"))[1].alias("probability"), "calibrated")
+
+
+def calibrated_url_scores(spark, data_dir):
+    """Hold-out URLs with the served model's score and the probability of phishing that it stands for.
+
+    The curve from one to the other is learned from half of the hold-out URLs (part
+    'fit'). It is saved with the model, as one pipeline that puts out both.
+    """
+    model, scores = calibrate(spark, data_dir)
+    ML.save(spark, model, "served-calibrated")
+    return scores
+
+
 def feature_importances(spark, data_dir):
     """One importance per feature of the served model."""
     return ML.importances(spark, fitted(spark, data_dir), ML.SERVED)
@@ -271,6 +298,24 @@ def top_checked_hosts(spark, data_dir):
     return UR.top_hosts(checks(spark, data_dir), 20)
 
 
+def lookalike_hosts(spark, data_dir):
+    """Checked hosts that are one typing error away from a known benign host, with how often they were checked."""
+    hosts = U.with_host(checks(spark, data_dir).select("url"), "url")
+    checked = hosts.groupBy("host").agg(F.count("*").alias("n_checks"))
+    known = U.with_host(merged_corpus(spark, data_dir).where(F.col("label") == 0).select("url"), "url").select("host")
+    return LK.lookalike_hosts(checked, known).select("host", "benign_host", "n_checks")
+
+
+def host_sketches_by_day(spark, data_dir):
+    """Per day with checks: checks, distinct hosts and URLs, and delays of the seven days that end with it.
+
+    The checks are read once, to store a summary for each day; the reports merge summaries.
+    """
+    stored = new_path(spark, "check-summaries")
+    SM.store_summaries(checks(spark, data_dir), stored)
+    return SM.trailing_days(SM.read_summaries(spark, stored), 7)
+
+
 def late_url_checks(spark, data_dir):
     """Per day: checks that arrived more than an hour late, and the longest delay."""
     return UR.late_checks(checks(spark, data_dir))

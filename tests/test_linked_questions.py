@@ -55,12 +55,31 @@ def test_questions(spark):
         2: {"filters": [{"column": "nope", "op": "eq", "value": "x"}, {"column": "gender", "op": "eq", "value": ""}], "groupby": "age_band"},
         3: {"filters": [{"column": "gender", "op": "contains", "value": "^x"}], "groupby": ["nope"]},
         4: {"filters": [{"column": "gender", "op": "contains", "value": "^x"}], "groupby": ["gender"]},
-        5: {}, 6: None}
+        5: {}, 6: None,
+        7: {"filters": [{"column": "gender", "op": "contains", "value": "a("}], "groupby": "gender"},
+        8: {"filters": [{"column": "gender", "op": "contains", "value": "a("}]},
+        9: {"filters": [{"column": "age_band", "op": "eq", "value": "30s"}, {"column": "gender", "op": "eq", "value": "남"}], "groupby": "gender"}}
     payloads = [(i, json.dumps(p) if p is not None else None) for i, p in plans.items()]
     got = sorted(Q.answer_questions(spark.createDataFrame(payloads, "reply_id bigint, payload string"), table).collect(),
                  key=lambda r: (r.reply_id, r.x))
     assert [tuple(r) for r in got] == [(1, "30s", "남", 1), (2, "", None, 1), (2, "30s", None, 3), (3, "all", None, 0),
-                                       (5, "all", None, 4)]
+                                       (5, "all", None, 4), (8, "all", None, 0), (9, "남", None, 2)]
+
+
+def test_questions_about_no_column(spark):
+    table = spark.createDataFrame([("남",), (None,)], "gender string")
+    plans = spark.createDataFrame([(1, "{}"), (2, '{"groupby": "nope"}')], "reply_id bigint, payload string")
+    assert sorted(tuple(r) for r in Q.answer_questions(plans, table).collect()) == [(1, "all", None, 2), (2, "all", None, 2)]
+    assert Q.answer_questions(plans.limit(0), table).count() == 0
+
+
+def test_questions_meet_counts_by_equal_keys(spark, small_dir):
+    """No step compares every combination of values with every question."""
+    people = PP.prepare_people(intake.people(spark, small_dir))
+    questions = Q.read_questions(Q.read_plans(replies.extract_json_payloads(spark, small_dir), people.columns))
+    met = Q.count_by_sets(people, questions).join(questions, ["used", "fixed", "wanted"])
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan and "Expand" in plan
 
 
 def test_planned_questions_match_plain_counts(spark, folder):
