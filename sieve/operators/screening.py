@@ -25,24 +25,57 @@ class BlocklistStore:
     ``additions`` holds a folder for each writer and in it one for each append
     (``writer=<name>/part=<name>``), so an append can be redone (same names,
     overwrite) without duplicating rows, and no writer replaces another's.
+    ``merge`` gathers a writer's appends in one table beside that folder, which
+    readers then use in their place.
     """
 
     def __init__(self, spark: SparkSession, base: list[str], additions: str):
         self.spark = spark
         self.base = list(base)
         self.additions = additions
+        self.merged = additions.rstrip("/") + "-merged"
 
     def read(self, before: str | None = None, writer: str = "batch") -> DataFrame:
         """All listed rows; with ``before``, of ``writer``'s own additions only the parts that sort before it."""
         base = UR.read_blocklist(self.spark, *self.base)
         if not exists(self.spark, self.additions):
             return base
-        # Part names are text (batch numbers zero-padded, ISO days), compared as text.
-        adds = self.spark.read.schema("url string, listed_at timestamp, writer string, part string").parquet(self.additions)
+        adds = self._parts()
         if before is not None:
             adds = adds.where((F.col("writer") != F.lit(writer)) | (F.col("part") < F.lit(before)))
+        for own, upto in self._merges(before, writer).items():
+            base = base.unionByName(self._gathered(own, upto))
+            adds = adds.where((F.col("writer") != F.lit(own)) | (F.col("part") > F.lit(upto)))
         return base.unionByName(adds.select("url", "listed_at"))
 
+    def _parts(self) -> DataFrame:
+        """All appends. Part names are text (batch numbers zero-padded, ISO days), compared as text."""
+        return self.spark.read.schema("url string, listed_at timestamp, writer string, part string").parquet(self.additions)
+
+    def _gathered(self, writer: str, upto: str) -> DataFrame:
+        """One merge of a writer's appends."""
+        return self.spark.read.schema("url string, listed_at timestamp").parquet(
+            os.path.join(self.merged, f"writer={writer}", f"upto={upto}"))
+
+    def _merges(self, before: str | None, writer: str) -> dict[str, str]:
+        """For each writer, the last part of the latest merge that a reader may use."""
+        if not exists(self.spark, self.merged):
+            return {}
+        found = self.spark.read.schema("url string, writer string, upto string").parquet(self.merged)
+        if before is not None:
+            found = found.where((F.col("writer") != F.lit(writer)) | (F.col("upto") < F.lit(before)))
+        return {r["writer"]: r["upto"] for r in found.groupBy("writer").agg(F.max("upto").alias("upto")).collect()}
+
+    def merge(self, upto: str, writer: str = "batch") -> None:
+        """Gather all that ``writer`` has added up to the part ``upto`` in one table, each url once."""
+        own = self._parts().where((F.col("writer") == F.lit(writer)) & (F.col("part") <= F.lit(upto)))
+        earlier = self._merges(upto, writer).get(writer)
+        rows = own.select("url", "listed_at")
+        if earlier:
+            rows = own.where(F.col("part") > F.lit(earlier)).select("url", "listed_at").unionByName(self._gathered(writer, earlier))
+        rows.groupBy("url").agg(F.min("listed_at").alias("listed_at")).write.mode("overwrite").parquet(
+            os.path.join(self.merged, f"writer={writer}", f"upto={upto}"))
+
     def added(self, writer: str) -> DataFrame:
         """What one writer has added: url, listed_at and part."""
         return self.spark.read.schema("url string, listed_at timestamp, part string").parquet(

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from sieve.functions.detect import DETECTION_ORDER, detector_flags, header_fallback, classify_pii
 from sieve.functions.text import normalize_text
+from sieve.operators import anonymity as AN
 from sieve.operators import cells as C
+from sieve.operators import exposure as EX
 from sieve.operators import findings as FD
 from sieve.operators import masking as M
 from sieve.operators import people as PP
@@ -213,8 +215,24 @@ def mask_apply_report(spark, data_dir):
     return M.mask_apply_report(edits, _masked_cells(spark, data_dir, edits))
 
 
+def noisy_pii_counts(spark, data_dir):
+    """How many people have each kind of personal data exposed in sheets, with noise that hides any one of them."""
+    return EX.noisy_counts(sheet_findings(spark, data_dir))
+
+
+def pseudonymised_findings(spark: SparkSession, data_dir: str, key: bytes, previous_key: bytes) -> DataFrame:
+    """Every finding with keyed tokens in place of its value and id, for tables that leave the house but must still join."""
+    return EX.pseudonymise(findings(spark, data_dir).select(*FD.FINDING_COLUMNS), key, previous_key)
+
+
 # ---- people --------------------------------------------------------------
 
+def k_anonymous_people(spark, data_dir):
+    """Sex, birth year and region of all people, in groups of five or more, as exact as that allows."""
+    everyone = PP.prepare_people(people(spark, data_dir).dropDuplicates(PP.PERSON_KEY))
+    return AN.k_anonymous(everyone, k=5)
+
+
 def map_headers(spark, data_dir):
     """Each distinct sheet header with the person field it fills (exact match) and its cell count."""
     cells = sheet_cells(spark, data_dir)

@@ -11,13 +11,12 @@ its verdicts and its additions with overwrite to folders named by batch id,
 so a batch replayed after a failure replaces its own output instead of
 adding to it, and reads only additions of batches before it.
 
-Redelivered checks (same ``check_id``) are answered once: the stream drops
-duplicates within a watermark on ``received_at``, so the dedupe state is
-bounded by the watermark delay instead of growing with every check ever seen.
-``received_at`` is stamped when a check lands, so files arrive in its order
-and a first delivery is never behind the watermark; a redelivery carries its
-original's ``received_at``, so the only rows the watermark can discard are
-copies of checks already answered.
+Redelivered checks (same ``check_id``) are answered once, however late they
+come. A redelivery carries the ``received_at`` of its first delivery, so
+verdicts are kept by the day of arrival and a batch looks for earlier answers
+only on the days that it holds checks of. What it reads does not grow with
+the age of the stream. Every ``MERGE_EVERY`` batches the additions to the list
+are merged into one table, so their number of files stays small too.
 """
 
 from __future__ import annotations
@@ -30,10 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sieve.operators import screening as S
+from sieve.operators.urls import utc_day
 from sieve.session import exists
 
 CHECK_SCHEMA = "check_id bigint, checked_at timestamp, received_at timestamp, url string"
-VERDICT_SCHEMA = "check_id bigint, url string, verdict string, source string, probability double, batch string"
+VERDICT_SCHEMA = ("check_id bigint, url string, verdict string, source string, probability double, "
+                  "arrived date, batch string")
+#: Batches after which the additions to the blocklist are merged.
+MERGE_EVERY = 50
 
 
 def batch_name(batch_id: int) -> str:
@@ -48,7 +51,7 @@ def start_url_screen(spark: SparkSession, source_dir: str, store: S.BlocklistSto
 
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running, starting a micro-batch every ``interval``.
-    Verdicts go to ``output_dir/batch=<id>``. A check that is delivered again, in the same
+    Verdicts go to ``output_dir/arrived=<day>/batch=<id>``. A check that is delivered again, in the same
     batch or any later one, is answered once, however late its first delivery was.
     """
     checks = (
@@ -61,19 +64,25 @@ def start_url_screen(spark: SparkSession, source_dir: str, store: S.BlocklistSto
         session = batch.sparkSession
         name = batch_name(batch_id)
         listed = store.read(before=name, writer="stream")
-        batch = batch.dropDuplicates(["check_id"])
+        batch = batch.dropDuplicates(["check_id"]).withColumn("arrived", utc_day(F.col("received_at")))
+        days = [r["arrived"] for r in batch.select("arrived").distinct().collect()]
         if exists(session, output_dir):
-            answered = read_verdicts(session, output_dir).where(F.col("batch") < name).select("check_id")
+            answered = read_verdicts(session, output_dir, days).where(F.col("batch") < name).select("check_id")
             batch = batch.join(answered, "check_id", "left_anti")
-        out = os.path.join(output_dir, f"batch={name}")
-        S.screen(batch, listed, model).write.mode("overwrite").parquet(out)
-        store.append(S.new_positives(session.read.parquet(out), listed), part=name, writer="stream")
+        arrivals = batch.select("check_id", "arrived")
+        (S.screen(batch, listed, model).join(arrivals, "check_id").withColumn("batch", F.lit(name))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrived", "batch").parquet(output_dir))
+        own = read_verdicts(session, output_dir, days).where(F.col("batch") == name)
+        store.append(S.new_positives(own, listed), part=name, writer="stream")
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            store.merge(name, writer="stream")
 
     writer = checks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def read_verdicts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All verdicts written so far (one row per check)."""
-    return spark.read.schema(VERDICT_SCHEMA).parquet(output_dir)
+def read_verdicts(spark: SparkSession, output_dir: str, days: list | None = None) -> DataFrame:
+    """The verdicts written so far (one row per check), or only those of checks that arrived on ``days``."""
+    verdicts = spark.read.schema(VERDICT_SCHEMA).parquet(output_dir)
+    return verdicts if days is None else verdicts.where(F.col("arrived").isin(days))

@@ -3,6 +3,7 @@
 import dataclasses
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -107,6 +108,39 @@ def test_stream_restart_keeps_every_check_once(spark, model):
     assert by[4] == ("invalid", None) and by[2][0] == "benign"
 
 
+def test_batch_reads_only_its_own_arrival_days(spark, model, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    store, t0 = S.BlocklistStore(spark, [], str(tmp_path / "adds")), dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    days = [t0, t0 + dt.timedelta(days=1), t0 + dt.timedelta(days=2)]
+    for i, day in enumerate(days):
+        # The check of the first day is delivered again on every later one.
+        rows = [(i + 1, day, day, f"https://shop{i}.example/item/3"), (1, t0, t0, "https://shop0.example/item/3")]
+        _checks(spark, rows).coalesce(1).write.parquet(os.path.join(landing, f"f{i}"))
+    ST.start_url_screen(spark, os.path.join(landing, "*"), store, model, out, str(tmp_path / "progress")).awaitTermination()
+    assert sorted(r.check_id for r in ST.read_verdicts(spark, out).collect()) == [1, 2, 3]
+    own = ST.read_verdicts(spark, out, [days[1].date()])
+    assert [r.check_id for r in own.collect()] == [2]
+    assert re.search(r"PartitionFilters: \[[^]]*arrived", own._jdf.queryExecution().executedPlan().toString())
+
+
+def test_merged_additions_read_the_same(spark, tmp_path):
+    store = S.BlocklistStore(spark, [], str(tmp_path / "additions"))
+    for i in range(7):
+        urls = spark.createDataFrame([(f"http://u{i}.example/",), (f"http://u{i % 2}.example/",)], "url string")
+        store.append(urls, part=f"{i:02d}", writer="stream")
+        if i in (2, 4):
+            store.merge(f"{i:02d}", writer="stream")
+    store.append(spark.createDataFrame([("http://other.example/",)], "url string"), part="00")
+
+    def listed(before=None):
+        return {r.url for r in store.read(before=before, writer="stream").select("url").collect()}
+
+    assert len(listed()) == 8
+    for i in range(8):
+        assert listed(f"{i:02d}") == {f"http://u{j}.example/" for j in range(i)} | {"http://other.example/"} | (
+            {"http://u0.example/"} if i else set())
+
+
 def test_additions_outlast_later_runs(spark, small_dir, tmp_path):
     """No writer replaces what another one, or an earlier run, has added."""
     store = S.BlocklistStore(spark, [f"{small_dir}/blocklist.parquet"], str(tmp_path / "additions"))
