@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sieve.functions import mask as K
 from sieve.operators import masking as M
+from sieve.operators import reports as R
 from sieve.plans import intake, replies, urlscreen
 from sieve.session import load
 
@@ -186,101 +187,55 @@ def test_unicode_normalisation_forms_are_left_alone(spark):
     assert df.select(normalize_text(F.col("t"))).first()[0] == decomposed
 
 
-DL = {"11": "서울", "12": "부산", "13": "경기", "14": "강원", "15": "충북", "16": "충남", "17": "전북", "18": "전남",
-      "19": "경북", "20": "경남", "21": "제주"}
-
-
-def _capped(counts, capped, k):
-    out = {}
-    by_stat = collections.defaultdict(list)
-    for (stat, label), n in counts.items():
-        by_stat[stat].append((-n, label))
-    for stat, items in by_stat.items():
-        keep = sorted(items)[:k] if stat in capped else items
-        for neg, label in keep:
-            out[(stat, label)] = -neg
-    return out
-
-
-def _breakdown_pairs(pii_type, text):
-    import re
-    t = (text or "").strip()
-    if not t:
-        return []
-    out = []
-    if pii_type == "name":
-        out.append(("name_family", t[0]))
-    elif pii_type == "phone":
-        d = re.sub("[^0-9]", "", t)[:3]
-        out.append(("phone_prefix", d or None))
-    elif pii_type == "address":
-        out.append(("address_region", t.split()[0]))
-    elif pii_type == "email":
-        out.append(("email_domain", t.split("@", 1)[1] or None if "@" in t else None))
-    elif pii_type == "rrn":
-        m = re.fullmatch(r"([0-9]{2})([0-9]{2})[0-9]{2}-?([1-4])\*{6}", t)
-        if m:
-            g = m.group(3)
-            out += [("rrn_year", str((1900 if g in "12" else 2000) + int(m.group(1)))),
-                    ("rrn_month", m.group(2) + "월"), ("rrn_sex", "남" if g in "13" else "여")]
-    elif pii_type == "passport":
-        h = t[0].upper()
-        out.append(("passport_kind", h if h in ("M", "S") else "OTHER"))
-    elif pii_type == "driver_license":
-        m = re.match(r"([0-9]{2})-", t)
-        out.append(("dl_region", f"{m.group(1)}({DL.get(m.group(1), '기타')})" if m else None))
-    elif pii_type == "card":
-        m = re.match(r"([0-9]{4})", t.replace(" ", "").replace("-", ""))
-        out.append(("card_bin4", m.group(1) if m else None))
-    return [p for p in out if p[1] is not None]
-
-
-def test_pii_breakdown(spark, folder):
-    counts = collections.Counter()
-    for r in intake.mask_findings(spark, folder).collect():
-        for pair in _breakdown_pairs(r.pii_type, r.text):
-            counts[pair] += 1
-    capped = {"name_family", "phone_prefix", "address_region", "email_domain", "dl_region", "card_bin4"}
-    got = {(r.stat, r.label): r.n for r in intake.pii_breakdown(spark, folder).collect()}
-    assert got == _capped(counts, capped, 20)
-
-
-def _profile_pairs(r):
-    import re
-
-    def val(v):
-        return v if v is not None and v.strip() else None
-    out = []
-    email, phone, rrn, dl, name, addr = (val(getattr(r, c)) for c in
-                                         ("email", "phone", "rrn", "driver_license", "name", "address"))
-    if email is not None:
-        out.append(("email_domain_top10", email.rsplit("@", 1)[-1] or None))
-    if phone is not None:
-        d = re.sub("[^0-9]", "", phone)
-        out.append(("phone_last_4_counts", d[-4:] if len(d) >= 4 else None))
-    if rrn is not None:
-        d = re.sub("[^0-9]", "", rrn)
-        if len(d) >= 7 and d[6] in "1234":
-            out.append(("rrn_gender_counts", "남자" if d[6] in "13" else "여자"))
-            out.append(("rrn_full_birth_year_counts", str((1900 if d[6] in "12" else 2000) + int(d[:2]))))
-    if dl is not None:
-        out.append(("dl_prefix_counts", re.sub("[^0-9A-Za-z]", "", dl)[:2] or None))
-    if name is not None:
-        out.append(("family_name_top10", name.replace("*", "")[:1] or None))
-    if addr is not None:
-        parts = addr.replace("*", "").split()
-        out.append(("address_region_top10", parts[0] if parts else None))
-    return [p for p in out if p[1] is not None]
-
-
-def test_profile_people(spark, folder):
-    counts = collections.Counter()
-    for r in load(spark, folder, "person_rows").collect():
-        for pair in _profile_pairs(r):
-            counts[pair] += 1
-    capped = {"email_domain_top10", "family_name_top10", "address_region_top10"}
-    got = {(r.stat, r.label): r.n for r in intake.profile_people(spark, folder).collect()}
-    assert got == _capped(counts, capped, 10)
+def _labels(rows):
+    """What a report counted, as {stat: {label: n}}."""
+    found = collections.defaultdict(dict)
+    for r in rows:
+        found[r.stat][r.label] = r.n
+    return dict(found)
+
+
+def test_breakdown_of_worked_cases(spark):
+    # Made-up masked findings: what each adds to the report is written out below.
+    findings = [("name", "홍*동"), ("name", " 홍*"), ("phone", "010-****-5678"), ("phone", "+82"), ("address", "서울특별시 중구 *"),
+                ("email", "us**@example.com"), ("email", "nobody"), ("rrn", "900101-1******"), ("rrn", "051231-4******"), ("rrn", "900101-1234567"),
+                ("passport", "m****5678"), ("passport", "X1"), ("driver_license", "11-**-******-**"), ("driver_license", "99-1"),
+                ("card", "1234-****-****-5678"), ("card", "12"), ("name", "  "), ("phone", None)]
+    got = _labels(R.pii_breakdown(spark.createDataFrame(findings, "pii_type string, text string")).collect())
+    assert got == {
+        "name_family": {"홍": 2}, "phone_prefix": {"010": 1, "82": 1}, "address_region": {"서울특별시": 1}, "email_domain": {"example.com": 1},
+        "rrn_year": {"1990": 1, "2005": 1}, "rrn_month": {"01월": 1, "12월": 1}, "rrn_sex": {"남": 1, "여": 1},
+        "passport_kind": {"M": 1, "OTHER": 1}, "dl_region": {"11(서울)": 1, "99(기타)": 1}, "card_bin4": {"1234": 1}}
+
+
+def test_profile_of_worked_cases(spark):
+    # Made-up people, again with the report written out.
+    people = [("a@x.example", "010-1234-5678", "900101-1234567", "11-22-333333-44", "홍길동", "서울 중구"),
+              ("b@c@x.example", "5678", "0501014", "A1", "*길동", "*서울 중구"), (" ", "12", "900101-9", None, "***", None)]
+    got = _labels(R.profile_people(spark.createDataFrame(
+        people, "email string, phone string, rrn string, driver_license string, name string, address string")).collect())
+    assert got == {
+        "email_domain_top10": {"x.example": 2}, "phone_last_4_counts": {"5678": 2}, "rrn_gender_counts": {"남자": 1, "여자": 1},
+        "rrn_full_birth_year_counts": {"1990": 1, "2005": 1}, "dl_prefix_counts": {"11": 1, "A1": 1},
+        "family_name_top10": {"홍": 1, "길": 1}, "address_region_top10": {"서울": 2}}
+
+
+def test_reports_count_each_finding_once(spark, folder):
+    """Labels of a type never count more than its findings, and those that every finding has count exactly as many."""
+    masked = intake.mask_findings(spark, folder)
+    sizes = {r.pii_type: r["count"] for r in masked.where(F.trim("text") != "").groupBy("pii_type").count().collect()}
+    whole = collections.Counter()
+    for r in intake.pii_breakdown_by_file(spark, folder).collect():
+        whole[r.stat, r.label] += r.n
+    sums = collections.Counter()
+    for (stat, _), n in whole.items():
+        sums[stat] += n
+    assert sums["passport_kind"] == sizes["passport"] and sums["name_family"] == sizes["name"]
+    assert sums["rrn_year"] == sums["rrn_month"] == sums["rrn_sex"] <= sizes["rrn"]
+    for stat, found in _labels(intake.pii_breakdown(spark, folder).collect()).items():
+        everything = sorted((-n, label) for (s, label), n in whole.items() if s == stat)
+        capped = stat not in ("rrn_year", "rrn_month", "rrn_sex", "passport_kind")
+        assert sorted((-n, label) for label, n in found.items()) == everything[:20 if capped else None]
 
 
 def test_masks_only_cover_characters(spark, folder):
