@@ -3,15 +3,19 @@
 Pages of one host come from the same templates. The element trees of all its pages are laid
 over each other: elements with the same labels from the root down share a position. A text
 that recurs at its position on many different pages is template, what varies is content.
+Siblings are aligned too: a recurring text between varying ones, such as the heading
+"Ingredients" in every recipe, belongs to them. Text in an article is never template.
 Menus, adverts and other page furniture also vary, so elements that their markup names as
-such are left out. A text in an article needs more evidence to count as template.
+such are left out.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,14 +32,16 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 #: Elements without content, and elements whose text is never part of an article.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("aside button canvas datalist dialog footer form head iframe menu nav object select svg".split())
+#: Parts of lists and tables.
+LISTS = frozenset("dd dl dt li ol table tbody td tfoot th thead tr ul".split())
 #: Elements that hold a page's content, whatever they are called.
 CONTENT = frozenset(("html", "body", "main", "article"))
 #: Classes, ids and roles that name page furniture: one such word, or several joined like "site-footer" and
 #: "cookie-banner". "has-sidebar" and "comments-open" describe a page and name no part of it.
-WORDS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
+WORDS = (r"(?:ads?|adsby\w+|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
          r"navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)")
-PLACES = r"(?:site|main|global|top|bottom|primary|secondary)"
-ENDINGS = r"(?:area|bar|box|buttons?|container|form|icons?|inner|links?|list|posts?|section|wrap|wrapper)"
+PLACES = r"(?:site|main|global|top|bottom|primary|secondary|user|reader|google)"
+ENDINGS = r"(?:area|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|posts?|section|slots?|threads?|unit|wrap|wrapper)"
 NAMED = re.compile(rf"(?:{PLACES}[_-])?{WORDS}(?:[_-]+{WORDS})*(?:[_-]+{ENDINGS})*", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Comments, elements with raw text, tags, declarations.
@@ -44,9 +50,10 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |</?[a-z!?][^>]*>?""", re.I | re.S | re.X)
 #: A template text is on at least so many different pages of a host, or on all if it has fewer,
-#: and on at least this share of those that have its position. In an article, fewer pages never
-#: do, and the share is larger.
-LEAST_PAGES, LEAST_SHARE, ARTICLE_SHARE = 5, 0.25, 0.5
+#: and on at least this share of those that have its position.
+LEAST_PAGES, LEAST_SHARE = 5, 0.25
+#: Key of the page as a whole, which is template on every host with more than one page.
+PAGE = 0
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 
 
@@ -68,6 +75,7 @@ def parse(html: str) -> Node:
     """
     root = Node("root")
     stack, at = [root], 0
+    within: Counter[str] = Counter()
 
     def text(raw: str) -> None:
         if raw:
@@ -86,19 +94,22 @@ def parse(html: str) -> Node:
         if tag not in BLOCKS and tag not in FURNITURE:
             continue
         if m["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            while within[tag]:
+                closed = stack.pop().tag
+                within[closed] -= 1
+                if closed == tag:
+                    break
             continue
         if tag in BLOCKS and stack[-1].tag == "p" or tag == "li" == stack[-1].tag:
-            stack.pop()
+            within[stack.pop().tag] -= 1
         names = " ".join(x for found in NAMES.findall(m["attributes"]) for x in found if x) if m["attributes"] else ""
         node = Node(tag, names)
-        if tag == "header" and not any(n.tag in ("article", "main") for n in stack):
+        if tag == "header" and not within["article"] and not within["main"]:
             node.furniture = True
         stack[-1].parts.append(node)
         if tag not in VOID:
             stack.append(node)
+            within[tag] += 1
     text(html[at:])
     spare_content(root)
     return root
@@ -110,11 +121,13 @@ def spare_content(root: Node) -> None:
     These are the elements around articles if no article is outside furniture (comments and
     teasers are often articles too), and a form with more than half of the page's text.
     """
-    around: list[Node] = []
+    # Furniture around the current element, innermost first: (element, what is around it).
+    around: set[int] = set()
+    furniture: list[Node] = []
     forms: list[tuple[Node, int, int]] = []
     outside, length = False, 0
-    # Each element comes up twice: before and after what it holds.
-    todo: list[tuple[Node | str, tuple[Node, ...], int]] = [(root, (), -1)]
+    # Forms come up twice: before and after what they hold.
+    todo: list[tuple[Node | str, tuple | None, int]] = [(root, None, -1)]
     while todo:
         part, marked, start = todo.pop()
         if isinstance(part, str):
@@ -123,14 +136,18 @@ def spare_content(root: Node) -> None:
             forms.append((part, start, length))
         else:
             if part.tag in ("article", "main"):
-                around += marked
-                outside |= not marked
+                outside |= marked is None
+                above = marked
+                while above and id(above[0]) not in around:
+                    around.add(id(above[0]))
+                    furniture.append(above[0])
+                    above = above[1]
             if part.furniture:
-                marked = (*marked, part)
+                marked = (part, marked)
                 if part.tag == "form":
                     todo.append((part, marked, length))
             todo += [(p, marked, -1) for p in reversed(part.parts)]
-    for node in () if outside else around:
+    for node in () if outside else furniture:
         node.furniture = False
     for node, start, end in forms:
         if 2 * (end - start) > length:
@@ -141,69 +158,94 @@ def clean(raw: str) -> str:
     return " ".join(unescape(raw).split())
 
 
-def blocks(tree: Node) -> Iterator[tuple[int, int, bool, str]]:
-    """The text blocks outside furniture in page order.
+class Block(NamedTuple):
+    """A text block: the keys of its text at its position and of the position, and the element around its own."""
 
-    Each comes with the key of its position and text, the key of its position, and whether
-    an article or main element holds it.
-    """
-    todo: list[tuple[Node | str, int, bool]] = [(tree, 0, False)]
+    key: int
+    position: int
+    inside: bool
+    parent: int
+    text: str
+
+
+def blocks(tree: Node) -> list[Block]:
+    """The text blocks outside furniture in page order; ``inside`` tells whether an article or main element holds them."""
+    found: list[Block] = []
+    # Per element: what it is, its position, whether it is in an article, and the numbers of the elements around it.
+    todo: list[tuple[Node | str, int, bool, int, int]] = [(tree, 0, False, 0, 0)]
+    number = 0
     while todo:
-        part, position, inside = todo.pop()
+        part, position, inside, own, parent = todo.pop()
         if isinstance(part, str):
             if text := clean(part):
-                yield xxh64_intdigest(text, position) - 2 ** 63, position - 2 ** 63, inside, text
+                found.append(Block(xxh64_intdigest(text, position) - 2 ** 63, position - 2 ** 63, inside, parent, text))
         elif not part.furniture:
             # Names with digits, such as "post-123", are often of one page only.
             label = " ".join(n for n in part.label.split() if not any(map(str.isdigit, n)))
             position, inside = xxh64_intdigest(label, position), inside or part.tag in ("article", "main")
-            todo += [(p, position, inside) for p in reversed(part.parts)]
-
-
-def outline(tree: Node) -> dict[int, tuple[int, bool]]:
-    """The distinct text blocks of a page by key: their position, and whether they are in an article."""
-    return {key: (position, inside) for key, position, inside, _ in blocks(tree)}
+            number += 1
+            # Elements right below the body are parts of the page, not of one text. Lists belong to the text around them.
+            around = 0 if part.tag in ("root", "html", "body") else own if part.tag in LISTS else number
+            todo += [(p, position, inside, around, own) for p in reversed(part.parts)]
+    return found
 
 
 def main_text(html: str, template: Container[int] | None) -> str:
     """The text blocks of a page's content, joined by an empty line.
 
-    ``template`` has the keys of the blocks to leave out.
+    ``template`` has the keys of the blocks to leave out. A recurring block stays in an
+    article, and between varying blocks of the element around it. Without a template (the
+    only page of a host) an article, if there is one, is all that counts.
     """
-    return "\n\n".join(text for key, _, _, text in blocks(parse(html)) if key not in (template or ()))
+    found = blocks(parse(html))
+    if template is None:
+        articles = [b.text for b in found if b.inside]
+        return "\n\n".join(articles or [b.text for b in found])
+    varying = [i for i, b in enumerate(found) if b.inside or b.key not in template]
+    first, last = {found[i].parent: i for i in reversed(varying)}, {found[i].parent: i for i in varying}
+    return "\n\n".join(b.text for i, b in enumerate(found) if b.inside or b.key not in template or (
+        b.parent and first.get(b.parent, i) < i < last.get(b.parent, i)))
+
+
+def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's distinct blocks outside articles, and a digest of all its blocks."""
+    for batch in batches:
+        pages, found = [], []
+        for html in batch.column(2):
+            own = blocks(parse(html.as_py()))
+            pages.append(xxh64_intdigest(",".join(str(b.key) for b in own)) - 2 ** 63)
+            outer = {b.key: b.position for b in own if not b.inside}
+            # A row without a text stands for a position.
+            found.append([{"block": PAGE, "position": PAGE}, *({"block": b, "position": p} for b, p in outer.items()),
+                          *({"block": None, "position": p} for p in {PAGE, *outer.values()})])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(pages, pa.int64()), pa.array(found, BLOCK_LIST)],
+                                         names=["host", "content", "page", "blocks"])
+
+
+BLOCK_LIST = pa.list_(pa.struct([("block", pa.int64()), ("position", pa.int64())]))
 
 
 def templates(rows: DataFrame) -> DataFrame:
-    """The keys of the template blocks of each host, from the columns ``host`` and ``html``.
+    """The template keys that occur on each page: ``content`` and ``template``, from ``host``, ``content`` and ``html``.
 
     Pages with the same blocks count once, so copies of a page do not make its text template.
+    A host with one page has no template.
     """
-    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pages, found = [], []
-            for html in batch.column(1):
-                own = outline(parse(html.as_py()))
-                pages.append(xxh64_intdigest(",".join(map(str, own))) - 2 ** 63)
-                # A row without a text stands for a position, position 0 for the page.
-                places = {position: inside for position, inside in own.values()} | {0: False}
-                found.append([{"block": b, "position": p, "inside": i} for b, (p, i) in own.items()]
-                             + [{"block": None, "position": p, "inside": i} for p, i in places.items()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pages, pa.int64()), pa.array(found, blocks_type)],
-                                             names=["host", "page", "blocks"])
-
-    blocks_type = pa.list_(pa.struct([("block", pa.int64()), ("position", pa.int64()), ("inside", pa.bool_())]))
-    pages = rows.where("host <> ''").select("host", "html").mapInArrow(
-        outlines, "host string, page long, blocks array<struct<block: long, position: long, inside: boolean>>")
-    # Written first, as it is read three times. What is on one page only is most of it, and no template.
-    counts = cut_lineage(rows.sparkSession, pages.dropDuplicates(["host", "page"]).select("host", F.inline("blocks")).groupBy(
-        "host", "position", "inside", "block").agg(F.count("*").alias("pages")).where("pages > 1"), "host-blocks")
+    spark = rows.sparkSession
+    pages = cut_lineage(spark, rows.where("host <> ''").select("host", "content", "html").mapInArrow(
+        outlines, "host string, content string, page long, blocks array<struct<block: long, position: long>>"), "page-blocks")
+    # What is on one page only is most of it, and no template.
+    counts = cut_lineage(spark, pages.dropDuplicates(["host", "page"]).select("host", F.inline("blocks")).groupBy(
+        "host", "position", "block").agg(F.count("*").alias("pages")).where("pages > 1"), "host-blocks")
     places = counts.where("block is null").select("host", "position", F.col("pages").alias("with_position"))
-    hosts = places.where("position = 0").select("host", F.col("with_position").alias("all_pages"))
-    share = F.when(F.col("inside"), ARTICLE_SHARE).otherwise(LEAST_SHARE)
-    least = F.when(F.col("inside"), LEAST_PAGES).otherwise(F.least(F.lit(LEAST_PAGES), F.col("all_pages")))
-    return (counts.where("block is not null").join(places, ["host", "position"]).join(hosts, "host")
-            .where((F.col("pages") >= least) & (F.col("pages") >= share * F.col("with_position")))
-            .groupBy("host").agg(F.collect_set("block").alias("template")))
+    hosts = places.where(F.col("position") == PAGE).select("host", F.col("with_position").alias("all_pages"))
+    least = F.least(F.lit(LEAST_PAGES), F.col("all_pages"))
+    recurring = (counts.where("block is not null").join(places, ["host", "position"]).join(hosts, "host")
+                 .where((F.col("pages") >= least) & (F.col("pages") >= LEAST_SHARE * F.col("with_position"))))
+    # Written first: a join straight from the aggregation could not split a block of very many pages.
+    recurring = cut_lineage(spark, recurring.select("host", "block").distinct(), "host-templates")
+    own = pages.dropDuplicates(["content"]).select("host", "content", F.explode("blocks.block").alias("block"))
+    return own.join(recurring, ["host", "block"]).groupBy("content").agg(F.collect_set("block").alias("template"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -214,16 +256,16 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html")).withColumn(
-        "host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)))
-    # Written first: a join straight from the aggregation could not split the pages of a very large host.
-    joined = rows.join(cut_lineage(pages.sparkSession, templates(rows), "host-templates"), "host", "left").select(
+        "host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))).withColumn(
+        "content", F.md5(F.concat_ws(" ", "host", "html")))
+    joined = rows.join(cut_lineage(pages.sparkSession, templates(rows), "page-templates"), "content", "left").select(
         "id", "url", "html", "template")
     schema = StructType([StructField(id_col, pages.schema[id_col].dataType), StructField(url_col, StringType()),
                          StructField("text", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py(), set(t.as_py() or ()))
+            texts = [main_text(h.as_py(), None if (own := t.as_py()) is None else set(own))
                      for h, t in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=schema.names)
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -151,7 +152,7 @@ def test_page_text(spark):
 
 def test_template_text_outside_articles_is_left_out():
     frame = "<body><div>Daily notes</div><div>{}</div>"
-    reference = html_text.outline(html_text.parse(frame.format("first story")))
+    reference = {b.key for b in html_text.blocks(html_text.parse(frame.format("first story")))}
     assert html_text.main_text(frame.format("second story"), reference) == "second story"
 
 
@@ -171,9 +172,35 @@ def test_template_is_what_recurs_on_many_pages(spark):
     assert texts[8:] == [f"Entry {i}" for i in range(5)] + texts[:1] * 2
 
 
-def test_articles_are_aligned_too(spark):
-    page = "<div>Daily notes</div><div>Lead {0}</div><article id=post-{0}><p>Story {0}</p><p>Tell your friends</p></article>"
-    assert texts_of(spark, [page.format(i) for i in range(6)]) == [f"Lead {i}\n\nStory {i}" for i in range(6)]
+def test_articles_keep_all_they_say(spark):
+    page = ("<div>Daily notes</div><div>Lead {0}</div><article id=post-{0}><h1>Soup {0}</h1><h2>Ingredients</h2><p>Leek {0}</p>"
+            "<h2>Method</h2><p>Cook it</p></article>")
+    assert texts_of(spark, [page.format(i) for i in range(8)]) == [
+        f"Lead {i}\n\nSoup {i}\n\nIngredients\n\nLeek {i}\n\nMethod\n\nCook it" for i in range(8)]
+
+
+def test_recurring_headings_between_varying_texts_stay(spark):
+    page = ("<div><b>Daily</b> notes</div><div><h1>Soup {0}</h1><h2>Ingredients</h2><ul><li>Leek {0}<li>Salt</ul><h2>Method</h2>"
+            "<p>Cook {0}</p><p>Tell your friends</p></div><div>Since 1999</div>")
+    assert texts_of(spark, [page.format(i) for i in range(8)]) == [
+        f"Soup {i}\n\nIngredients\n\nLeek {i}\n\nSalt\n\nMethod\n\nCook {i}" for i in range(8)]
+
+
+def test_only_page_of_a_host_is_its_article(spark):
+    assert texts_of(spark, ["<div>Daily notes</div><article><p>Story</article><div>(c) 2024 Daily</div>"]) == ["Story"]
+
+
+@pytest.mark.parametrize("name", ["ad-slot", "adsbygoogle", "user-comment", "comment-thread", "ad-unit", "google-ads"])
+def test_adverts_and_comments_by_name(name):
+    assert html_text.main_text(f"<p>Story</p><div class='{name}'>Buy now</div>", set()) == "Story"
+
+
+@pytest.mark.parametrize("page", ["<div>" * 100_000 + "</p>" * 100_000 + "end", "<form>" * 100_000 + "end", "<form><article>" * 50_000 + "end",
+                                  "<p>a<div class=x>" * 60_000])
+def test_long_pages_of_open_tags_take_seconds(page):
+    start = time.monotonic()
+    assert html_text.main_text(page, set()).endswith(("end", "a"))
+    assert time.monotonic() - start < 20
 
 
 @pytest.mark.parametrize("page", [
