@@ -79,6 +79,11 @@ NAMES = {
 }
 STATEMENTS = {name: re.compile(rf"\b(?:under|spdx-license-identifier) (?:[^ ]+ ){{0,6}}?(?:{pattern})(?![^ ])")
               for name, pattern in NAMES.items()}
+#: What is put under a licence; other things run, build or suffer under what only sounds like one.
+GRANTED = re.compile(r"(?:licen[cs]ed|sublicen[cs]ed|relicen[cs]ed|released|distributed|redistributed|available|published|shared|provided|"
+                     r"offered|covered|used|issued|contributed|open-sourced)(?: [^ ]+){0,2} $")
+#: Words that deny the statement after them.
+DENIED = re.compile(r"\b(?:not|never|no longer|neither|nor|cannot|(?:is|are|was|were|has|have)n t)(?: [^ ]+){0,3} $")
 SHINGLE_WORDS, CONTAINMENT = 5, 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: A window is a whole template long and starts at most an eighth of that from it. With four
@@ -172,7 +177,14 @@ def statements(text: str) -> dict[str, tuple[float, int]]:
     if "under" not in (lower := text.lower()) and "spdx" not in lower:
         return {}
     plain = " ".join(WORD.findall(lower))
-    return {name: (1.0, plain.count(" ", 0, m.start())) for name, pattern in STATEMENTS.items() if (m := pattern.search(plain))}
+    found = {}
+    for name, pattern in STATEMENTS.items():
+        for m in pattern.finditer(plain):
+            before = plain[max(0, m.start() - 80):m.start()]
+            if not DENIED.search(before) and ("licen" in m[0] or GRANTED.search(before)):
+                found[name] = (1.0, plain.count(" ", 0, m.start()))
+                break
+    return found
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] | None = None, id_col: str = "doc_id",

@@ -235,6 +235,12 @@ def test_licenses_by_statement_short_notice_and_full_text(spark):
     assert "MPL-2.0" in {r.license for r in found if r.doc_id == 99}
 
 
+@pytest.mark.parametrize("text", ["It builds under Linux and BSD systems.", "It runs under Apache 2 on my server", "This is not released under the GPL.",
+                                  "It isn't licensed under the MIT License", "no longer available under CC0"])
+def test_no_license_is_stated(text):
+    assert licenses.statements(text) == {}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "a b c d", "big" if i % 10 else None, "en") for i in range(3000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
