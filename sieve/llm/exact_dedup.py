@@ -73,9 +73,10 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     alone = tested.where(~F.col("repeated")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "sha")
     candidates = tested.where("repeated").select("id", "chars", "sha")
-    groups = candidates.groupBy("sha").agg(
+    # Written first: a join straight from the aggregation could not split a text with very many copies.
+    groups = cut_lineage(docs.sparkSession, candidates.groupBy("sha").agg(
         F.min(F.struct(-F.col("chars"), F.col("id").isNull(), F.col("id").alias("id"))).alias("first"),
-        F.count("*").alias("group_size"))
+        F.count("*").alias("group_size")), "copy-groups")
     grouped = candidates.select("id", "sha").join(groups, "sha").select("id", F.col("first.id").alias("keep_id"),
                                                                         "group_size", "sha")
     return alone.unionByName(grouped).select(
