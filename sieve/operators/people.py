@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieve.functions import person as P
-from sieve.functions.detect import classify_pii
+from sieve.functions.detect import EMAIL_RE, INTL_PHONE_RE, KR_PHONE_RE, PII_TYPES, classify_pii
 from sieve.functions.text import digits_only_ascii, normalize_text, strip_ws
 from sieve.operators.components import connected_components
 from sieve.operators.rows import keep_where
@@ -164,3 +164,27 @@ def link_records(cells: DataFrame) -> DataFrame:
     sizes = cut_lineage(spark, records.groupBy("person_id", "source_path").agg(F.count("*").alias("n")).groupBy("person_id").agg(
         F.sum("n").alias("n_records"), F.count("*").alias("n_files")), "person-sizes")
     return records.join(sizes, "person_id").select(*PERSON_KEY, "person_id", "n_records", "n_files")
+
+
+def breach_notices(findings: DataFrame, linked: DataFrame) -> DataFrame:
+    """One row per person whose data was found: where first, how often, which types, and how to reach them.
+
+    ``findings`` has ``pii_type`` and ``text`` with the key of their record; ``linked`` tells
+    which records belong to one person (see ``link_records``). A record that it lacks is a
+    person of its own. ``email`` and ``phone`` are one address and number found in the
+    person's data, null if there is none. Returns also the key of the person's first
+    record, ``n_records``, ``n_files`` and the sorted ``pii_types``.
+    """
+    def found(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract("text", pattern, 0), F.lit(""))
+
+    has = [F.max(F.col("pii_type") == t).alias(f"has_{t}") for t in PII_TYPES]
+    records = findings.groupBy(*PERSON_KEY).agg(
+        *has, F.max(found(EMAIL_RE)).alias("email"), F.max(F.coalesce(found(KR_PHONE_RE), found(INTL_PHONE_RE))).alias("phone"))
+    own = F.concat(F.lit("record "), F.to_json(F.struct(*PERSON_KEY)))
+    people = records.join(linked.select(*PERSON_KEY, "person_id"), PERSON_KEY, "left").withColumn("person", F.coalesce("person_id", own))
+    merged = [F.max(c).alias(c) for c in (*(f"has_{t}" for t in PII_TYPES), "email", "phone")]
+    files = people.groupBy("person", "source_path").agg(F.min(F.struct(*PERSON_KEY)).alias("first"), F.count("*").alias("n"), *merged)
+    each = files.groupBy("person").agg(F.min("first").alias("first"), F.sum("n").alias("n_records"), F.count("*").alias("n_files"), *merged)
+    types = F.array_compact(F.array(*[F.when(F.col(f"has_{t}"), F.lit(t)) for t in sorted(PII_TYPES)]))
+    return each.select("first.*", "n_records", "n_files", types.alias("pii_types"), "email", "phone")

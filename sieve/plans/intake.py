@@ -227,6 +227,12 @@ def pseudonymised_findings(spark: SparkSession, data_dir: str, key: bytes, previ
 
 # ---- people --------------------------------------------------------------
 
+def breach_notice_people(spark, data_dir):
+    """Every person in the intake workbooks, with the kinds of data exposed and a way to reach them."""
+    cells = sheet_cells(spark, data_dir)
+    return PP.breach_notices(FD.detect_pii(cells, inline=False), PP.link_records(cells))
+
+
 def k_anonymous_people(spark, data_dir):
     """Sex, birth year and region of all people, in groups of five or more, as exact as that allows."""
     everyone = PP.prepare_people(people(spark, data_dir).dropDuplicates(PP.PERSON_KEY))

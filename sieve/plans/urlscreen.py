@@ -228,6 +228,24 @@ def calibrated_url_scores(spark, data_dir):
     return scores
 
 
+def cross_scores(spark: SparkSession, data_dir: str, preset: ML.Preset, folds: int = 3) -> DataFrame:
+    """Every merged URL that parses, scored by a model that was trained without it.
+
+    URLs are dealt to ``folds`` parts by a seeded hash; each part is scored by a model trained on the others.
+    """
+    fold = F.pmod(UR.seeded_hash(F.concat("url", F.lit("#fold"))), F.lit(folds))
+    rows = cut_lineage(spark, merged_corpus(spark, data_dir).select("url", "label", fold.alias("fold")), "folds")
+    scored = [ML.score(ML.fit(spark, rows.where(F.col("fold") != i), preset, normalize=preset.scaled),
+                       rows.where(F.col("fold") == i), normalize=preset.scaled) for i in range(folds)]
+    return keep_where(reduce(DataFrame.unionByName, scored), F.col("probability").isNotNull()).drop("fold")
+
+
+def find_mislabelled_urls(spark, data_dir):
+    """Corpus URLs with what a model that never saw them says, and whether that contradicts their label."""
+    return cross_scores(spark, data_dir, ML.SERVED).select(
+        "url", "label", "probability", (F.col("label") != F.col("prediction")).alias("suspect"))
+
+
 def feature_importances(spark, data_dir):
     """One importance per feature of the served model."""
     return ML.importances(spark, fitted(spark, data_dir), ML.SERVED)

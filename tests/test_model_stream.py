@@ -9,8 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from sieve.functions import url as U
 from sieve.operators import model as ML
 from sieve.operators import screening as S
+from sieve.plans import urlscreen
 from sieve.streaming import screen as ST
 
 SMALL = dataclasses.replace(ML.SERVED, trees=8, scaled=True)
@@ -150,3 +152,24 @@ def test_additions_outlast_later_runs(spark, small_dir, tmp_path):
     store.append(spark.createDataFrame([], "url string"), part="r3")
     assert store.read().count() == listed + 2
     assert store.read(before="000000000000", writer="stream").count() == listed + 2
+
+
+def test_every_url_is_scored_by_a_model_that_never_saw_it(spark, small_dir, monkeypatch):
+    trained = []
+    fit = ML.fit
+    monkeypatch.setattr(ML, "fit", lambda spark, rows, *a, **k: trained.append({r.url for r in rows.collect()}) or fit(spark, rows, *a, **k))
+    scores = urlscreen.cross_scores(spark, small_dir, SMALL).collect()
+    valid = {r.url for r in urlscreen.url_features_scaled(spark, small_dir).collect() if r.url and r.url_length is not None}
+    assert len(scores) == len(valid) and {r.url for r in scores} == valid
+    everything = set.union(*trained)
+    assert len(trained) == 3 and all(2 * len(t) > len(everything) for t in trained) and not set.intersection(*trained)
+
+
+def test_calibration_is_saved_with_the_model(spark, small_dir):
+    model, scores = urlscreen.calibrate(spark, small_dir, SMALL)
+    loaded = ML.load(ML.save(spark, model, "calibrated"))
+    rows = scores.select("url", F.expr(U.normalize_url_sql("`url`")).alias("model_url"))
+    again = {r.url: r.calibrated for r in loaded.transform(rows).select("url", "calibrated").collect()}
+    found = scores.collect()
+    assert found and {r.url: r.calibrated for r in found} == again
+    assert all(0 <= r.calibrated <= 1 and r.part in ("fit", "test") for r in found)

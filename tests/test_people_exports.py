@@ -10,6 +10,7 @@ from sieve.functions.detect import PII_TYPES
 from sieve.operators import anonymity as AN
 from sieve.operators import exposure as EX
 from sieve.operators import linkage
+from sieve.operators import people as PP
 from sieve.operators.findings import FINDING_COLUMNS
 from sieve.plans import intake
 
@@ -115,3 +116,20 @@ def test_matched_registers(spark):
 def test_registers_without_people(spark):
     empty, one = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, "a", None, None, None)], SCHEMA)
     assert linkage.match_people(empty, one, ["id"]).count() == linkage.match_people(one, one, ["id"]).count() == 0
+
+
+def test_breach_notices_reach_every_person(spark):
+    # Made-up findings of four records; the first two are one person's.
+    rows = [("b", "s", 1, "email", "a@x.example"), ("a", "s", 2, "phone", "tel 010-1234-5678"), ("a", "s", 2, "name", "홍길동"),
+            ("a", "s", 10, "address", "서울"), ("a", "t", 1, "phone", "02-123")]
+    found = spark.createDataFrame(rows, "source_path string, container string, row long, pii_type string, text string")
+    linked = spark.createDataFrame([("a", "s", 2, "p"), ("b", "s", 1, "p")], "source_path string, container string, row long, person_id string")
+    assert {tuple(map(str, r)) for r in PP.breach_notices(found, linked).collect()} == {
+        ("a", "s", "2", "2", "2", "['email', 'name', 'phone']", "a@x.example", "010-1234-5678"),
+        ("a", "s", "10", "1", "1", "['address']", "None", "None"), ("a", "t", "1", "1", "1", "['phone']", "None", "None")}
+
+
+def test_breach_notices_cover_all_records(spark, small_dir):
+    people = intake.breach_notice_people(spark, small_dir).collect()
+    records = intake.sheet_findings(spark, small_dir).select(*PP.PERSON_KEY).distinct().count()
+    assert sum(p.n_records for p in people) == records and all(p.pii_types == sorted(set(p.pii_types)) != [] for p in people)
