@@ -28,8 +28,16 @@ WITH_CHECKSUMS = 0x80
 ENTRY, FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
 
 
+def address(path: str) -> str:
+    """The path as Arrow names it: local ones with their scheme, Hadoop's s3a and s3n as s3."""
+    scheme, colon, rest = path.partition("://")
+    if not colon:
+        return path if ":" in path.split("/")[0] else f"file://{path}"
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
+
+
 def _open(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path if ":" in path.split("/")[0] else f"file://{path}")
+    return pafs.FileSystem.from_uri(address(path))
 
 
 def _checksum(data: bytes) -> int:

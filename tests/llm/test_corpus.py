@@ -51,6 +51,11 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_addresses_of_token_files():
+    paths = ["/data/a b", "file:/data/x", "file:///data/x", "s3a://bucket/x", "hdfs://host:9000/x"]
+    assert [token_files.address(p) for p in paths] == ["file:///data/a b", "file:/data/x", "file:///data/x", "s3://bucket/x", "hdfs://host:9000/x"]
+
+
 def test_damaged_frame_is_noticed(docs, tmp_path):
     manifest = token_files.write_token_files(docs, tokenizer_path("word_bpe_49k.json"), str(tmp_path / "ids"), files=1)
     path = manifest.first()["path"]
