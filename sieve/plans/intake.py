@@ -20,6 +20,7 @@ from sieve.operators import exposure as EX
 from sieve.operators import findings as FD
 from sieve.operators import masking as M
 from sieve.operators import people as PP
+from sieve.operators import redaction as RD
 from sieve.operators import reports as R
 from sieve.operators.filters import apply_filters
 from sieve.operators.rows import keep_where
@@ -175,6 +176,15 @@ def mask_findings(spark, data_dir):
     return masked_findings(spark, data_dir).select(*FD.FINDING_COLUMNS)
 
 
+def redact_text_in_place(spark, data_dir):
+    """Cell texts and document lines with only the personal data inside them masked."""
+    cells = C.distinct_cells(sheet_cells(spark, data_dir)).select(
+        "source_path", "id", "text", "header", F.lit(False).alias("is_line"))
+    lines = assemble_lines(spark, data_dir).select(
+        "source_path", F.col("line_id").alias("id"), "text", F.lit("").alias("header"), F.lit(True).alias("is_line"))
+    return RD.redact_in_place(cells.unionByName(lines))
+
+
 def mask_person_table(spark, data_dir):
     """The wide person table with every personal field masked by its type."""
     return M.mask_person_table(people(spark, data_dir))
