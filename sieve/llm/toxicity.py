@@ -24,8 +24,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 FIT_ROWS = 20_000
 #: Largest number of voters found in the sample.
 FOUND_VOTERS = 256
-#: Log odds that a label is right: it is one more voter on the texts that the fit uses.
-LABEL_TRUST = 7.0
 #: Insults that vote whatever the sample holds. Those in the sample get their weight from it.
 INSULTS = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "fool", "idiot", "imbecile",
            "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
@@ -100,56 +98,59 @@ def choose_voters(counts: dict[str, tuple[int, int]], toxic: int) -> list[str]:
     return sorted(good - redundant, key=lambda t: (-counts[t][0], t))[:FOUND_VOTERS]
 
 
-def useful(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def useful(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Which voters to keep: those on a twentieth of the toxic texts, and those that find others.
 
+    ``texts`` says how many texts each row of votes and labels stands for.
     A word that is typical only of one much-copied toxic text finds nothing new.
     """
-    toxic = votes[labels == 1]
-    support = toxic.sum(0)
-    keep = support >= max(3, 0.05 * len(toxic))
+    toxic, texts = votes[labels == 1], texts[labels == 1]
+    support = texts @ toxic
+    keep = support >= max(3, 0.05 * texts.sum())
     missed = ~toxic[:, keep].any(1)
     for j in np.argsort(-support, kind="stable"):
-        if not keep[j] and (toxic[:, j].astype(bool) & missed).sum() >= max(3, len(toxic) // 200):
+        if not keep[j] and texts[toxic[:, j].astype(bool) & missed].sum() >= max(3, texts.sum() // 200):
             keep[j] = True
             missed &= toxic[:, j] == 0
     return keep
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
-    """Posterior probability that each text is toxic, from its votes.
+def label_model(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray, rounds: int = 10) -> np.ndarray:
+    """Posterior probability that a text is toxic, from its votes alone.
 
-    ``votes`` is a 0/1 matrix of texts by voters; its last column is the voter that speaks
-    up when no other does. Accuracies start from the labels and are re-estimated from the
-    posteriors; the labels stay as prior counts. Where several voters speak up, their evidence
+    ``votes`` is a 0/1 matrix of vote patterns by voters; its last column is the voter that
+    speaks up when no other does. ``texts`` counts the texts of each row. Accuracies start
+    from the labels and are re-estimated from the posteriors; the labels stay as prior counts,
+    but have no say on their own texts. Where several voters speak up, their evidence
     counts for less the more they correlate within the toxic texts.
     """
     posterior = labels.astype(float)
     for _ in range(rounds):
         belief = 0.5 * (posterior + labels)
-        share = np.clip(belief.mean(), 1e-6, 1 - 1e-6)
-        hit = (votes.T @ belief + 0.5) / (belief.sum() + 1)
-        alarm = (votes.T @ (1 - belief) + 0.05) / ((1 - belief).sum() + 1)
+        bad, fine = texts * belief, texts * (1 - belief)
+        share = np.clip(bad.sum() / texts.sum(), 1e-6, 1 - 1e-6)
+        hit = (votes.T @ bad + 0.5) / (bad.sum() + 1)
+        alarm = (votes.T @ fine + 0.05) / (fine.sum() + 1)
         spread = np.sqrt(np.clip(hit * (1 - hit), 1e-9, None))
-        together = (votes * belief[:, None]).T @ votes / max(belief.sum(), 1e-9) - np.outer(hit, hit)
+        together = (votes * bad[:, None]).T @ votes / max(bad.sum(), 1e-9) - np.outer(hit, hit)
         correlation = np.clip(together / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(correlation, 0)
         repeated = ((votes @ correlation) * votes).sum(1) / np.clip(votes.sum(1), 1, None)
         evidence = votes @ np.log(hit / alarm) / (1 + repeated)
-        evidence += LABEL_TRUST * (2 * labels - 1)
         posterior = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + evidence, -30, 30)))
     return posterior
 
 
-def fit_linear(votes: np.ndarray, target: np.ndarray, rounds: int = 25, penalty: float = 0.002) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, by Newton's method."""
+def fit_linear(votes: np.ndarray, target: np.ndarray, texts: np.ndarray, rounds: int = 25,
+               penalty: float = 0.002) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels, each row weighted by its texts, by Newton's method."""
     x = np.hstack([votes, np.ones((len(votes), 1))])
     ridge = np.diag([penalty] * votes.shape[1] + [1e-6])
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - target) + ridge @ w
-        w -= np.clip(np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge, slope), -4, 4)
+        slope = x.T @ (texts * (p - target)) + ridge @ w
+        w -= np.clip(np.linalg.solve((x * (texts * (p * (1 - p) + 1e-6))[:, None]).T @ x + ridge, slope), -4, 4)
     return w[:-1], float(w[-1])
 
 
@@ -196,20 +197,20 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", f
             votes = [votes_on(words_of(t), voters, lengths) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.list_(pa.int32())), batch.column(1)], names=["votes", "label"])
 
-    # Texts with equal votes and labels are one row, of which there are fewer than sampled texts.
-    patterns = (sample.mapInArrow(vote, "votes array<int>, label int").groupBy("votes", "label").count().collect())
-    size = sum(p["count"] for p in patterns)
-    if not size:
+    # Texts with equal votes and labels are one row, so copies of a text take no memory.
+    patterns = sample.mapInArrow(vote, "votes array<int>, label int").groupBy(
+        "votes", (F.col("label") == 1).alias("toxic")).count().collect()
+    if not patterns:
         return ToxicityModel(voters, np.full(len(voters), unseen_weight(4.0, -2.0)), -2.0)
-    matrix, labels, at = np.zeros((size, len(voters))), np.zeros(size), 0
-    for p in sorted(patterns, key=lambda p: (p["votes"], p["label"])):
-        own = slice(at, at := at + p["count"])
-        matrix[own, p["votes"]] = 1
-        labels[own] = p["label"] == 1
-    keep = useful(matrix, labels) | (np.isin(list(voters), INSULTS) & matrix.any(0))
+    patterns.sort()
+    matrix = np.zeros((len(patterns), len(voters)))
+    for row, p in zip(matrix, patterns, strict=True):
+        row[p["votes"]] = 1
+    labels, texts = np.array([[p["toxic"], p["count"]] for p in patterns], float).T
+    keep = useful(matrix, labels, texts) | (np.isin(list(voters), INSULTS) & matrix.any(0))
     matrix = matrix[:, keep]
     silent = 1 - matrix.any(1, keepdims=True)
-    weights, bias = fit_linear(matrix, label_model(np.hstack([matrix, silent]), labels))
+    weights, bias = fit_linear(matrix, label_model(np.hstack([matrix, silent]), labels, texts), texts)
     usual = float(np.median(weights)) if len(weights) else 4.0
     names = [v for v, k in zip(voters, keep, strict=True) if k]
     unseen = [v for v in INSULTS if v not in names]

@@ -118,6 +118,26 @@ def test_toxicity_finds_an_unknown_insult(spark):
     assert scores[1] > 0.5 > max(scores[2], scores[3], scores[4])
 
 
+def test_repeated_texts_weigh_like_rows_of_their_own():
+    rng = np.random.default_rng(2)
+    labels, texts = rng.integers(0, 2, 30).astype(float), rng.integers(1, 9, 30).astype(float)
+    votes = (rng.random((30, 4)) < 0.2 + 0.5 * labels[:, None]).astype(float)
+    votes = np.hstack([votes, 1 - votes.any(1, keepdims=True)])
+    each = np.repeat(np.arange(30), texts.astype(int))
+    posterior = toxicity.label_model(votes, labels, texts)
+    assert posterior[each] == pytest.approx(toxicity.label_model(votes[each], labels[each], np.ones(len(each))))
+    weights, bias = toxicity.fit_linear(votes[:, :4], posterior, texts)
+    plain, plain_bias = toxicity.fit_linear(votes[each][:, :4], posterior[each], np.ones(len(each)))
+    assert [*weights, bias] == pytest.approx([*plain, plain_bias], abs=1e-4)
+
+
+def test_votes_outweigh_a_wrong_label():
+    # Made-up votes: two reliable voters, and one text with both of them that is labelled clean.
+    votes = np.array([[1, 1, 0], [0, 0, 1], [1, 1, 0]], float)
+    posterior = toxicity.label_model(votes, np.array([1.0, 0.0, 0.0]), np.array([50.0, 200.0, 1.0]))
+    assert posterior[2] > 0.5 > posterior[1]
+
+
 def test_harmless_uses_of_insults_are_not_toxic(spark):
     # Made-up labelled chat lines: "trash" is in clean ones only, "jerk" in none.
     rows = [(i, f"you are a grumblo number {i}" if i % 4 == 0 else f"you are a {'trash' if i % 8 == 1 else 'bin'} man number {i}",
