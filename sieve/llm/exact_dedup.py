@@ -16,9 +16,10 @@ from sieve.session import cut_lineage
 
 #: Filter cells for each row: about one row in 64 shuffles without having a copy.
 CELLS_PER_ROW = 64
-#: Largest filter, in cells (bits): the pages that are broadcast stay under 32 MB. Beyond
-#: four million rows more rows are compared by SHA-256; the result is the same.
-MAX_CELLS = 2 ** 28
+#: Largest filter, in cells (bits): the pages that are broadcast stay under 256 MB. It has 64
+#: cells a row up to 33 million rows; beyond, more rows are compared by SHA-256 (a fifth of
+#: 500 million rows without a copy); the result is the same.
+MAX_CELLS = 2 ** 31
 
 
 def bare_text(text: Column) -> Column:
