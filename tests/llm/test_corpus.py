@@ -276,6 +276,36 @@ def test_mix_meets_its_targets(spark):
     assert sum(shares.values()) == pytest.approx(6000, rel=0.08)
 
 
+def test_mix_meets_target_weights_on_every_margin(spark):
+    # Each combination of source and language, with its number of documents of four words.
+    sizes = {("wiki", "en"): 2000, ("wiki", "ko"): 1500, ("web", "en"): 4000, ("web", "ko"): 1000, ("old", "en"): 500, (None, "en"): 900}
+    keys = [key for key, n in sizes.items() for _ in range(n)]
+    frame = spark.createDataFrame([(i, "a b c d", *key) for i, key in enumerate(keys)], "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix(frame, {"source": {"wiki": 30, "web": 60, None: 10, "absent": 0}, "lang": {"en": 0.6, "ko": 0.4}}, keep=0.4).toPandas()
+    rows = mixed["row"].map(lambda r: r.asDict()).tolist()
+    for column, wanted in ("source", {"wiki": 0.3, "web": 0.6, None: 0.1}), ("lang", {"en": 0.6, "ko": 0.4}):
+        got = [r[column] for r in rows]
+        assert {value: got.count(value) / len(got) for value in set(got)} == pytest.approx(wanted, abs=0.03)
+    # The same weights by plain raking of a matrix.
+    table = np.array([[sizes.get((s, lang), 0) for lang in ("en", "ko")] for s in ("wiki", "web", None)], float)
+    raked = table.copy()
+    for _ in range(200):
+        raked *= (np.array([0.3, 0.6, 0.1]) / raked.sum(1))[:, None]
+        raked *= np.array([0.6, 0.4]) / raked.sum(0)
+    chance = {(r["source"], r["lang"]): p for r, p in zip(rows, mixed["probability"], strict=True)}
+    total = sum(sizes.values()) * 0.4
+    for i, source in enumerate(("wiki", "web", None)):
+        for j, lang in enumerate(("en", "ko")):
+            if table[i, j]:
+                assert chance[source, lang] == pytest.approx(raked[i, j] * total / table[i, j], rel=0.02)
+
+
+def test_mix_warns_of_weights_that_cannot_be_met(spark):
+    frame = spark.createDataFrame([(i, "a b", "rare" if i < 10 else "usual") for i in range(1000)], "doc_id long, text string, source string")
+    with pytest.warns(UserWarning, match="from their targets"):
+        mixing.mix(frame, {"source": {"rare": 0.5, "usual": 0.5}})
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     path = tokenizer_path("byte_bpe_50k.json")
