@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieve.functions import person as P
-from sieve.functions.detect import EMAIL_RE, INTL_PHONE_RE, KR_PHONE_RE, PII_TYPES, classify_pii
+from sieve.functions.detect import (EMAIL_RE, INTL_PHONE_RE, KR_PHONE_RE, PII_TYPES, classify_pii, digit_count,
+                                    lower_header)
 from sieve.functions.text import digits_only_ascii, normalize_text, strip_ws
 from sieve.operators.components import connected_components
 from sieve.operators.rows import keep_where
@@ -147,23 +148,35 @@ def link_records(cells: DataFrame) -> DataFrame:
     number of records ``n_records`` and of files ``n_files``.
     """
     spark = cells.sparkSession
-    norm = cells.select(*PERSON_KEY, "header", normalize_text(F.col("text")).alias("_n"))
-    typed = norm.select(*PERSON_KEY, "_n", classify_pii(F.col("_n"), F.col("header")).alias("_t"))
+    norm = cells.select(*PERSON_KEY, lower_header(F.col("header")).alias("_h"), normalize_text(F.col("text")).alias("_n")).withColumn(
+        "_nd", digit_count(F.col("_n")))
+    typed = norm.select(*PERSON_KEY, "_n", classify_pii(F.col("_n"), F.col("_h"), F.col("_nd"), F.col("_h")).alias("_t"))
     digits = digits_only_ascii(F.col("_n"))
     value = (F.when(F.col("_t") == "rrn", digits)
              .when(F.col("_t") == "phone", F.regexp_replace(digits, "^(0082|82)", "0"))
              .when(F.col("_t") == "email", F.lower("_n")))
-    # Records and values are the nodes; a record's name sorts first, so a record names the person.
     held = keep_where(typed.select(*PERSON_KEY, "_t", value.alias("_v")), F.col("_v").isNotNull()).select(
-        *PERSON_KEY, F.concat(F.lit("r"), F.md5(F.to_json(F.struct(*PERSON_KEY)))).alias("a"),
-        F.concat(F.lit("v"), F.md5(F.concat_ws(":", "_t", "_v"))).alias("b"))
-    held = cut_lineage(spark, held.distinct(), "record-values")
-    people = connected_components(held.select("a", "b")).select(F.col("node").alias("a"), F.col("root").alias("person_id"))
-    records = cut_lineage(spark, held.drop("b").distinct().join(people, "a").drop("a"), "person-records")
+        *PERSON_KEY, F.unhex(F.md5(F.concat_ws(":", "_t", "_v"))).alias("value"))
+    # Records get short numbers, which hold once they are written; all rounds of linking move only these.
+    records = cut_lineage(spark, held.groupBy(*PERSON_KEY).agg(F.collect_set("value").alias("values")).withColumn(
+        "record", F.monotonically_increasing_id()), "records")
+    values = records.select("record", F.explode("values").alias("value"))
+    # Most values occur in one record and link nothing. Written, so that the join can split a very common value.
+    shared = cut_lineage(spark, values.groupBy("value").agg(F.min("record").alias("first"), F.max("record").alias("last")).where(
+        "first < last").drop("last"), "shared-values")
+    links = values.join(shared, "value").select(F.col("record").alias("a"), F.col("first").alias("b"))
+    people = connected_components(links).select(F.col("node").alias("record"), F.col("root").alias("person"))
+    name = F.concat(F.lit("r"), F.md5(F.to_json(F.struct(*PERSON_KEY)))).alias("person_id")
+    placed = cut_lineage(spark, records.drop("values").join(people, "record", "left").drop("record"), "person-records")
+    alone = placed.where("person IS NULL").select(*PERSON_KEY, name, F.lit(1).cast("bigint").alias("n_records"),
+                                                  F.lit(1).cast("bigint").alias("n_files"))
+    linked = placed.where("person IS NOT NULL")
+    files = linked.select("person", "source_path", name).groupBy("person", "source_path").agg(
+        F.count("*").alias("n"), F.min("person_id").alias("person_id"))
     # Written, so that the join can split a person with very many records.
-    sizes = cut_lineage(spark, records.groupBy("person_id", "source_path").agg(F.count("*").alias("n")).groupBy("person_id").agg(
-        F.sum("n").alias("n_records"), F.count("*").alias("n_files")), "person-sizes")
-    return records.join(sizes, "person_id").select(*PERSON_KEY, "person_id", "n_records", "n_files")
+    sizes = cut_lineage(spark, files.groupBy("person").agg(
+        F.min("person_id").alias("person_id"), F.sum("n").alias("n_records"), F.count("*").alias("n_files")), "person-sizes")
+    return linked.join(sizes, "person").select(*PERSON_KEY, "person_id", "n_records", "n_files").unionByName(alone)
 
 
 def breach_notices(findings: DataFrame, linked: DataFrame) -> DataFrame:
