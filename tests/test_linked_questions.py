@@ -36,6 +36,16 @@ def test_records_of_one_person(spark):
     assert got[4][0] != got[1][0] and got[4][1:] == (1, 1)
 
 
+def test_only_shared_values_are_followed(spark, monkeypatch):
+    # Made-up cells: of 50 records only the last two share a number.
+    rows = [("f.xlsx", "s", n, "연락처", f"010-1234-{min(n, 48):04}") for n in range(50)]
+    followed = []
+    monkeypatch.setattr(PP, "connected_components", lambda edges: followed.append(edges.where("a <> b").count()) or connected_components(edges))
+    found = PP.link_records(spark.createDataFrame(rows, "source_path string, container string, row bigint, header string, text string"))
+    assert collections.Counter(r.n_records for r in found.collect()) == {1: 48, 2: 2}
+    assert followed == [1]
+
+
 def test_person_records_cover_every_typed_record(spark, folder):
     rows = intake.link_person_records(spark, folder).collect()
     keys = {(r.source_path, r.container, r.row) for r in rows}
