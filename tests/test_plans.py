@@ -30,3 +30,18 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert schemas == ["struct<driver_license:string>"]
     plan = _plan(urlscreen.late_url_checks(spark, small_dir))
     assert "url" not in re.findall(r"ReadSchema: (struct<[^>]*>)", plan)[0].replace("url_", "")
+
+
+def test_scan_detects_from_the_input_tables(spark, small_dir, monkeypatch):
+    read = {}
+    write = intake.cut_lineage
+    monkeypatch.setattr(intake, "cut_lineage", lambda s, df, name: read.update({name: df.inputFiles()}) or write(s, df, name))
+    intake.scan_documents(spark, small_dir)
+    assert set(read["scan-findings"]) == set(read["scan-cells"])
+    assert not any("scan-cells" in path for path in read["scan-findings"])
+
+
+def test_dedupe_sorts_each_text_once(spark, small_dir):
+    plan = _plan(intake.dedupe_findings(spark, small_dir))
+    partial = next(line for line in plan.split("\n") if "partial_min" in line)
+    assert "partial_min_by" not in partial
