@@ -51,3 +51,10 @@ def test_masking_twice_equals_once(spark):
 def test_parse_types():
     assert parse_types("all") == parse_types("*") == parse_types(None)
     assert parse_types("email, Phone,bogus") == ["email", "phone"]
+
+
+def test_address_of_thousands_of_words(spark):
+    # Made up for the test; the work must grow with the text's length, not with a power of its number of words.
+    text = "서울시 강남구 " + "테헤란로 12 " * 3000
+    row = spark.createDataFrame([(text,)], "t string").select(mask_by_type(F.lit("address"), F.col("t")).alias("m")).first()
+    assert row.m == ("서울시 강남구 " + "**** ** " * 3000).strip()
