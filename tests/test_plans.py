@@ -45,3 +45,16 @@ def test_dedupe_sorts_each_text_once(spark, small_dir):
     plan = _plan(intake.dedupe_findings(spark, small_dir))
     partial = next(line for line in plan.split("\n") if "partial_min" in line)
     assert "partial_min_by" not in partial
+
+
+@pytest.mark.parametrize("query", [intake.pii_breakdown, intake.mask_uniqueness],
+                         ids=lambda q: q.__name__)
+def test_generated_methods_can_be_compiled(spark, small_dir, query, capsys):
+    """Java only interprets methods of more than 8,000 bytes, which takes many times as long."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        query(spark, small_dir).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
