@@ -159,28 +159,31 @@ def finding_labels(masked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The labels (stat, label) that each masked finding counts towards, with the columns ``keep``."""
     t = F.col("_t")
     typ = F.lower(F.col("pii_type"))
-    rrn = P.decode_rrn(t, "masked")
-    dl = P.dl_code(t)
+    rrn, dl = F.col("_rrn"), F.col("_dl")
     card4 = F.nullif(F.regexp_extract(F.regexp_replace(t, "[ -]", ""), "^([0-9]{4})", 1), F.lit(""))
     head = F.upper(F.left(t, F.lit(1)))
-    pairs = F.array(
-        F.when(typ == "name", _stat("name_family", F.nullif(F.left(t, F.lit(1)), F.lit("")))),
-        F.when(typ == "phone", _stat("phone_prefix", F.nullif(F.left(digits_only_ascii(t), F.lit(3)), F.lit("")))),
-        F.when(typ == "address", _stat("address_region", _first_token_raw(t))),
-        F.when(typ == "email", _stat("email_domain", P.email_domain(t))),
-        F.when(typ == "rrn", _stat("rrn_year", rrn["year"].cast("string"))),
-        F.when(typ == "rrn", _stat("rrn_month", F.concat(rrn["month"], F.lit("월")))),
-        F.when(typ == "rrn", _stat("rrn_sex", rrn["gender"])),
-        F.when(typ == "passport", _stat("passport_kind", F.when(head.isin("M", "S"), head).otherwise("OTHER"))),
-        F.when(typ == "driver_license",
-               _stat("dl_region", F.concat(dl, F.lit("("), P.dl_region_name(dl), F.lit(")")))),
-        F.when(typ == "card", _stat("card_bin4", card4)),
-    )
+    stats = {
+        "name": [_stat("name_family", F.nullif(F.left(t, F.lit(1)), F.lit("")))],
+        "phone": [_stat("phone_prefix", F.nullif(F.left(digits_only_ascii(t), F.lit(3)), F.lit("")))],
+        "address": [_stat("address_region", _first_token_raw(t))],
+        "email": [_stat("email_domain", P.email_domain(t))],
+        "rrn": [_stat("rrn_year", rrn["year"].cast("string")), _stat("rrn_month", F.concat(rrn["month"], F.lit("월"))),
+                _stat("rrn_sex", rrn["gender"])],
+        "passport": [_stat("passport_kind", F.when(head.isin("M", "S"), head).otherwise("OTHER"))],
+        "driver_license": [_stat("dl_region", F.concat(dl, F.lit("("), P.dl_region_name(dl), F.lit(")")))],
+        "card": [_stat("card_bin4", card4)],
+    }
+    pairs = F.lit(None).cast(pairs_type())
+    for name, labels in stats.items():
+        pairs = F.when(typ == name, F.array(*labels)).otherwise(pairs)
     # Blank texts give no pairs; the test sits inside the generator so the masks run once per row.
     trimmed = masked.select(*keep, "pii_type", strip_ws(F.col("text")).alias("_t"))
-    pairs = F.when(F.col("_t") != "", pairs)
-    found = F.filter(F.coalesce(pairs, F.array().cast(pairs_type())), lambda p: p.isNotNull() & p["label"].isNotNull())
-    return trimmed.select(*keep, F.explode(found).alias("p")).select(*keep, "p.stat", "p.label")
+    # What several labels share is a column, computed once.
+    parts = F.struct(*[part.alias(name) for name, part in P.decode_rrn(t, "masked").items()])
+    decoded = trimmed.withColumns({"_rrn": F.when(typ == "rrn", parts),
+                                   "_dl": F.when(typ == "driver_license", P.dl_code(t))})
+    return decoded.select(*keep, F.explode(F.when(t != "", pairs)).alias("p")).select(*keep, "p.stat", "p.label").where(
+        F.col("label").isNotNull())
 
 
 def pii_breakdown(masked: DataFrame, top_n: int = 20) -> DataFrame:
