@@ -89,7 +89,9 @@ def redact_in_place(texts: DataFrame) -> DataFrame:
     norm = F.col("_text")
     possible = {"email": norm.contains("@")}  # most texts hold too few digits for any other pattern
     none = F.array().cast(SPAN)
-    spans = [F.when(possible.get(t, F.col("_digits") >= 7), pattern_spans(norm, t)).otherwise(none) for t in PATTERNS]
+    # Taking a text apart costs far more than seeing that it has no match.
+    spans = [F.when(possible.get(t, F.col("_digits") >= 7) & norm.rlike(pattern), pattern_spans(norm, t)).otherwise(none)
+             for t, pattern in PATTERNS.items()]
     spans.append(F.when(F.col("is_line"), inline_name_span(norm)).otherwise(none))
     # Each step is a projection of its own, so that Spark computes what several columns use only once.
     counted = texts.withColumn("_text", F.coalesce(normalize_text(F.col("text")), F.lit(""))).withColumn(

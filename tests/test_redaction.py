@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sieve.functions.text import normalize_text
+from sieve.operators import redaction
 from sieve.operators.cells import distinct_cells
 from sieve.operators.redaction import PATTERNS, redact_in_place
 from sieve.plans import intake
@@ -66,3 +67,9 @@ def test_matches_equal_a_plain_search(spark, small_dir):
 
 def test_empty_table(spark):
     assert redact_in_place(spark.createDataFrame([], "id int, text string, header string, is_line boolean")).count() == 0
+
+
+def test_only_texts_with_a_match_are_taken_apart(spark, monkeypatch):
+    monkeypatch.setattr(redaction, "pattern_spans", lambda text, t: F.raise_error(F.lit("taken apart")).cast(redaction.SPAN))
+    texts = spark.createDataFrame([(1, "2024-01-02 12:30", "", False)], "id int, text string, header string, is_line boolean")
+    assert [tuple(r) for r in redact_in_place(texts).collect()] == [(1, "2024-01-02 12:30", 0)]
