@@ -47,7 +47,7 @@ def test_dedupe_sorts_each_text_once(spark, small_dir):
     assert "partial_min_by" not in partial
 
 
-@pytest.mark.parametrize("query", [intake.pii_breakdown, intake.mask_uniqueness],
+@pytest.mark.parametrize("query", [intake.pii_breakdown, intake.pii_breakdown_by_file, intake.mask_uniqueness],
                          ids=lambda q: q.__name__)
 def test_generated_methods_can_be_compiled(spark, small_dir, query, capsys):
     """Java only interprets methods of more than 8,000 bytes, which takes many times as long."""
