@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieve.session import cut_lineage
@@ -15,36 +15,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     directions are fine, edges with a null end are ignored. Returns ``node`` and
     ``root``, one row for each node that has an edge to another.
 
-    Each round links every node's larger neighbours to its smallest one, then every
-    node to the smallest of its smaller neighbours, until nothing changes: a number of
-    rounds that grows with the logarithm of the graph's size. Minimums are aggregated
-    before they are shuffled, and each round's edges are written to the shared folder.
+    Each round merges every node into one of its neighbours, chosen by a hash that differs
+    from round to round, and goes on with the edges between what is left. That shrinks any
+    graph, chains too, by a constant factor, so all rounds together move little more than
+    the first. The way back through the rounds gives each node its component.
     """
     spark = edges.sparkSession
-    current = cut_lineage(spark, edges.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = _state(current)
-    while state[0]:
-        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        small = _to_smallest(large.distinct())
-        linked = small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
-            small.select("a", F.col("low").alias("b")))
-        current = cut_lineage(spark, linked.distinct(), "edges")
-        before, state = state, _state(current)
-        if before == state:
-            break
-    return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        current.select(F.col("b").alias("node"), F.col("b").alias("root"))).distinct()
-
-
-def _to_smallest(edges: DataFrame) -> DataFrame:
-    """Edges with ``low``, the smallest of the node ``a`` and its neighbours."""
-    low = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-    # Written first: a join straight from the aggregation could not split a node with very many edges.
-    return edges.join(cut_lineage(edges.sparkSession, low, "smallest"), "a")
-
-
-def _state(edges: DataFrame) -> tuple:
-    """The number of edges and a sum of their hashes, equal only if nothing changed."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    current = _between(edges, "edges")
+    merges = []
+    while not current.isEmpty():
+        merged = _merged(current, len(merges))
+        merges.append(merged)
+        # The merges were written, so that the joins can split a node with very many edges.
+        half = current.join(merged.withColumnsRenamed({"node": "a", "into": "_a"}), "a").select("b", F.col("_a").alias("a"))
+        current = _between(half.join(merged.withColumnsRenamed({"node": "b", "into": "_b"}), "b").select("a", F.col("_b").alias("b")), "edges")
+    if not merges:
+        return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    found = merges.pop()
+    while merges:
+        later = found.select(F.col("into").alias("_last"), F.col("node").alias("into"))
+        found = cut_lineage(spark, merges.pop().join(later, "into", "left").select(
+            "node", F.coalesce("_last", "into").alias("into")), "components")
+    smallest = cut_lineage(spark, found.groupBy("into").agg(F.min("node").alias("root")), "smallest")
+    return found.join(smallest, "into").select("node", "root")
+
+
+def _between(edges: DataFrame, name: str) -> DataFrame:
+    """Each edge between two different nodes once, written to the shared folder."""
+    return cut_lineage(edges.sparkSession, edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), name)
+
+
+def _merged(edges: DataFrame, turn: int) -> DataFrame:
+    """Each ``node`` and the one it merges ``into``: of itself and its neighbours, that with the smallest hash this turn."""
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(turn), node)
+
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nearest = both.groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
+    return cut_lineage(edges.sparkSession, nearest.select(
+        F.col("a").alias("node"), F.when(rank("b") < rank("a"), F.col("b")).otherwise(F.col("a")).alias("into")), "merges")

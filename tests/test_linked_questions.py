@@ -1,15 +1,19 @@
 """Linked person records and planned questions, against plain Python on the small tables and on made-up rows."""
 
 import collections
+import itertools
 import json
 import os
+import random
 
 import pytest
 
+from sieve.operators import components
 from sieve.operators import people as PP
 from sieve.operators import questions as Q
 from sieve.operators.components import connected_components
 from sieve.plans import intake, replies
+from sieve.session import cut_lineage
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -25,6 +29,16 @@ def test_components_of_chains_and_stars(spark):
     assert {k: len(v) for k, v in found.items()} == {"c000": 21, "s0": 200}
 
 
+def test_rounds_of_linking_shrink(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "cut_lineage", lambda s, df, name: (out := cut_lineage(s, df, name), written.append((name, out.count())))[0])
+    order = random.Random(1).sample(range(3000), 3000)
+    found = components.connected_components(spark.createDataFrame(list(itertools.pairwise(order)), "a bigint, b bigint")).collect()
+    assert len(found) == 3000 and {r.root for r in found} == {0}
+    edges = [n for name, n in written if name == "edges"]
+    assert edges[0] == 2999 and sum(edges) < 4 * edges[0]
+
+
 def test_records_of_one_person(spark):
     # Made-up cells: records 1 and 2 share a phone, 2 and 3 an email, 4 nothing.
     cells = [(1, "연락처", "010-1234-5678"), (2, "연락처", "+82 10 1234 5678"), (2, "이메일", "A.b@Example.com"),
