@@ -31,6 +31,8 @@ from sieve.operators.rows import keep_where
 from sieve.session import cut_lineage, new_path
 
 THRESHOLD = 0.5
+#: Training rows that one task reads in each pass of boosting.
+ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,19 @@ def training_frame(rows: DataFrame, preset: Preset, normalize: bool) -> DataFram
                               .otherwise(F.col("weight")))
 
 
+def boosting_rows(spark: SparkSession, frame: DataFrame, order: list[str]) -> DataFrame:
+    """``frame`` written once, in a fixed order of rows, as boosting reads it many times.
+
+    Its files are too small for Spark to split, so each holds about ``ROWS_PER_TASK`` rows: every pass
+    over a large table then uses many tasks, and one over a small table does not wait for idle ones.
+    """
+    ordered = cut_lineage(spark, frame.orderBy(*order), "training-rows")
+    parts = ordered.count() // ROWS_PER_TASK
+    if parts < 2:
+        return ordered
+    return cut_lineage(spark, ordered.repartitionByRange(parts, *order).sortWithinPartitions(*order), "training-rows")
+
+
 def fit(spark: SparkSession, rows: DataFrame, preset: Preset, normalize: bool, seed: int = 42) -> PipelineModel:
     """Fit the preset on the rows whose URL parses; the pipeline it returns includes the feature stage."""
     assembler = VectorAssembler(inputCols=list(preset.features), outputCol="features", handleInvalid="keep")
@@ -99,8 +114,7 @@ def fit(spark: SparkSession, rows: DataFrame, preset: Preset, normalize: bool, s
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=preset.trees, maxDepth=preset.depth,
         stepSize=preset.rate, lossType="logistic", seed=seed, checkpointInterval=10, cacheNodeIds=False,
     )
-    # Written once, in a fixed order of rows, as boosting reads it many times.
-    frame = cut_lineage(spark, training_frame(rows, preset, normalize).orderBy(*preset.features, "label"), "training-rows")
+    frame = boosting_rows(spark, training_frame(rows, preset, normalize), [*preset.features, "label"])
     return PipelineModel([SQLTransformer(statement=feature_sql(preset)), assembler, gbt.fit(assembler.transform(frame))])
 
 

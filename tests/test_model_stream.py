@@ -56,6 +56,13 @@ def test_model_separates_and_reloads(spark, served):
     assert len(imp) == 7 and abs(sum(r.importance for r in imp) - 1) < 1e-6
 
 
+def test_many_training_rows_are_read_by_many_tasks(spark):
+    rows = spark.range(50_000).select(F.pmod(F.xxhash64("id"), F.lit(900)).alias("x"), F.col("id").alias("label"))
+    many, few = (ML.boosting_rows(spark, rows.limit(n), ["x", "label"]) for n in (50_000, 500))
+    assert many.rdd.getNumPartitions() > 2 and few.rdd.getNumPartitions() == 1
+    assert many.count() == 50_000 and many.exceptAll(rows).count() == 0
+
+
 def test_report_matches_brute_force(spark):
     rows = [(1, 1), (1, 0), (0, 0), (0, 0), (0, 1), (1, 1)]
     df = spark.createDataFrame(rows, "label int, prediction int")
