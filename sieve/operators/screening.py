@@ -88,11 +88,11 @@ class BlocklistStore:
         out.write.mode("overwrite").parquet(os.path.join(self.additions, f"writer={writer}", f"part={part}"))
 
 
-def screen(checks: DataFrame, blocklist: DataFrame, model: PipelineModel) -> DataFrame:
+def screen(checks: DataFrame, blocklist: DataFrame, model: PipelineModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """Verdict per check: listed → malicious from the blocklist; unparsable → invalid; else the model.
 
-    Output: check_id, url, verdict, source, probability. The model sees the
-    URL as written (serving form).
+    Output: check_id, url, verdict, source, probability and the columns ``keep`` of
+    ``checks``. The model sees the URL as written (serving form).
     """
     marked = UR.mark_listed(checks, blocklist)
     scored = ML.score(model, marked, normalize=False)
@@ -109,7 +109,7 @@ def screen(checks: DataFrame, blocklist: DataFrame, model: PipelineModel) -> Dat
     )
     return scored.select(
         "check_id", "url", verdict.alias("verdict"), source.alias("source"),
-        F.when(~F.col("listed"), F.col("probability")).alias("probability"),
+        F.when(~F.col("listed"), F.col("probability")).alias("probability"), *keep,
     )
 
 

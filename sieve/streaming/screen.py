@@ -64,13 +64,13 @@ def start_url_screen(spark: SparkSession, source_dir: str, store: S.BlocklistSto
         session = batch.sparkSession
         name = batch_name(batch_id)
         listed = store.read(before=name, writer="stream")
-        batch = batch.dropDuplicates(["check_id"]).withColumn("arrived", utc_day(F.col("received_at")))
+        batch = batch.where("check_id IS NOT NULL").withColumn("arrived", utc_day(F.col("received_at")))
         days = [r["arrived"] for r in batch.select("arrived").distinct().collect()]
+        batch = batch.dropDuplicates(["check_id"])
         if exists(session, output_dir):
             answered = read_verdicts(session, output_dir, days).where(F.col("batch") < name).select("check_id")
             batch = batch.join(answered, "check_id", "left_anti")
-        arrivals = batch.select("check_id", "arrived")
-        (S.screen(batch, listed, model).join(arrivals, "check_id").withColumn("batch", F.lit(name))
+        (S.screen(batch, listed, model, keep=("arrived",)).withColumn("batch", F.lit(name))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrived", "batch").parquet(output_dir))
         own = read_verdicts(session, output_dir, days).where(F.col("batch") == name)
         store.append(S.new_positives(own, listed), part=name, writer="stream")

@@ -89,6 +89,8 @@ def test_screen_and_grow(spark, model):
     out = {r.check_id: (r.verdict, r.source) for r in S.screen(checks, store.read(), model).collect()}
     assert out == {1: ("malicious", "blocklist"), 2: ("malicious", "model"), 3: ("invalid", None),
                    4: ("benign", "model")}
+    kept = S.screen(checks, store.read(), model, keep=("received_at",))
+    assert {(r.check_id, r.received_at) for r in kept.collect()} == {(r.check_id, r.received_at) for r in checks.collect()}
     store.append(S.new_positives(S.screen(checks, store.read(), model), store.read()), part="a")
     assert S.new_positives(S.screen(checks, store.read(), model), store.read()).count() == 0
 
