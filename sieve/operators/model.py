@@ -76,15 +76,23 @@ def feature_sql(preset: Preset) -> str:
     return U.layers_statement(layers, ["*"])
 
 
+def with_features(rows: DataFrame, preset: Preset, normalize: bool) -> DataFrame:
+    """``rows`` (url[, host features]) with the preset's features and ``_f_valid``, to be stored and used many times."""
+    model_url = F.expr(U.normalize_url_sql("`url`")) if normalize else F.col("url")
+    featured = SQLTransformer(statement=feature_sql(preset)).transform(rows.withColumn("model_url", model_url))
+    return featured.select(*dict.fromkeys([*rows.columns, *preset.features, VALID]))
+
+
 def training_frame(rows: DataFrame, preset: Preset, normalize: bool) -> DataFrame:
     """One row for each distinct (features, label) of ``rows`` (url, label[, host features]).
 
+    Rows that come from ``with_features`` are taken with the features they have.
+
     ``weight`` is the number of URLs it stands for, times the preset's weight
     of positives. Trees see only features, so nothing is lost, and many URLs
     share theirs. URLs that do not parse are left out.
     """
-    model_url = F.expr(U.normalize_url_sql("`url`")) if normalize else F.col("url")
-    featured = SQLTransformer(statement=feature_sql(preset)).transform(rows.withColumn("model_url", model_url))
+    featured = rows if VALID in rows.columns else with_features(rows, preset, normalize)
     label = F.col("label").cast("double")
     needed = keep_where(featured.select(*preset.features, label.alias("label"), VALID), F.col(VALID))
     grouped = needed.groupBy(*preset.features, "label").agg(F.count("*").cast("double").alias("weight"))
@@ -133,6 +141,21 @@ def score(model: PipelineModel, rows: DataFrame, normalize: bool = False,
                              (F.col("probability") > F.lit(threshold)).cast("int")))
 
 
+def score_features(spark: SparkSession, model: PipelineModel, rows: DataFrame, preset: Preset,
+                   threshold: float = THRESHOLD) -> DataFrame:
+    """Like ``score`` for rows from ``with_features``, without those whose URL does not parse.
+
+    Trees see only features and many URLs share theirs, so each distinct combination is scored once.
+    """
+    valid = rows.where(VALID)
+    features = list(preset.features)
+    distinct = PipelineModel(model.stages[1:]).transform(valid.select(*features).distinct())
+    p = vector_to_array(F.col("probability"))[1]
+    scores = cut_lineage(spark, distinct.select(*features, p.alias("probability")), "feature-scores")
+    return valid.join(scores, features).drop(*features, VALID).withColumn(
+        "prediction", (F.col("probability") > F.lit(threshold)).cast("int"))
+
+
 def importances(spark: SparkSession, model: PipelineModel, preset: Preset) -> DataFrame:
     """One row per feature in model order: (pos, feature, importance); they sum to 1."""
     imp = model.stages[-1].featureImportances.toArray().tolist()

@@ -174,6 +174,16 @@ def test_every_url_is_scored_by_a_model_that_never_saw_it(spark, small_dir, monk
     assert len(trained) == 3 and all(2 * len(t) > len(everything) for t in trained) and not set.intersection(*trained)
 
 
+def test_shared_features_get_the_same_scores(spark, served):
+    rows = _labelled(spark).union(_labelled(spark)).union(spark.createDataFrame([(None, 0), ("//[x", 1)], "url string, label int"))
+    featured = ML.with_features(rows, SMALL, normalize=True)
+    want = ML.score(served, rows, normalize=True).where(F.col("probability").isNotNull())
+    got = ML.score_features(spark, served, featured, SMALL)
+    assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+    frames = [ML.training_frame(r, SMALL, normalize=True) for r in (rows, featured)]
+    assert frames[0].exceptAll(frames[1]).count() == 0 and frames[1].exceptAll(frames[0]).count() == 0
+
+
 def test_calibration_is_saved_with_the_model(spark, small_dir):
     model, scores = urlscreen.calibrate(spark, small_dir, SMALL)
     loaded = ML.load(ML.save(spark, model, "calibrated"))
