@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sieve.operators import screening as S
-from sieve.operators.urls import utc_day
+from sieve.operators.urls import entries_asked_for, utc_day
 from sieve.session import exists
 
 CHECK_SCHEMA = "check_id bigint, checked_at timestamp, received_at timestamp, url string"
@@ -63,7 +63,7 @@ def start_url_screen(spark: SparkSession, source_dir: str, store: S.BlocklistSto
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         name = batch_name(batch_id)
-        listed = store.read(before=name, writer="stream")
+        listed = entries_asked_for(store.read(before=name, writer="stream"), batch)
         batch = batch.where("check_id IS NOT NULL").withColumn("arrived", utc_day(F.col("received_at")))
         days = [r["arrived"] for r in batch.select("arrived").distinct().collect()]
         batch = batch.dropDuplicates(["check_id"])
@@ -73,7 +73,7 @@ def start_url_screen(spark: SparkSession, source_dir: str, store: S.BlocklistSto
         (S.screen(batch, listed, model, keep=("arrived",)).withColumn("batch", F.lit(name))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrived", "batch").parquet(output_dir))
         own = read_verdicts(session, output_dir, days).where(F.col("batch") == name)
-        store.append(S.new_positives(own, listed), part=name, writer="stream")
+        store.append(S.new_positives(own), part=name, writer="stream")
         if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
             store.merge(name, writer="stream")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sieve.functions import url as U
 from sieve.operators import model as ML
 from sieve.operators import screening as S
+from sieve.operators import urls as UR
 from sieve.plans import urlscreen
 from sieve.streaming import screen as ST
 
@@ -95,6 +96,23 @@ def test_screen_and_grow(spark, model):
     assert S.new_positives(S.screen(checks, store.read(), model), store.read()).count() == 0
 
 
+def test_a_long_list_is_not_sorted_for_a_few_checks(spark):
+    urls = spark.range(5000).selectExpr("concat('http://u', id % 4000, '.example/') AS url", "current_timestamp() AS listed_at")
+    checks = spark.createDataFrame([("http://u7.example/",), ("http://u7.example/",), ("http://u3999.example/",), ("http://x/",), (None,)],
+                                   "url string")
+    entries = UR.entries_asked_for(urls, checks)
+    assert sorted(r.url for r in entries.collect()) == ["http://u3999.example/", "http://u7.example/", "http://u7.example/"]
+    plan = entries._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_new_positives_do_not_read_the_list_again(spark):
+    rows = [("http://a/", "malicious", "model"), ("http://a/", "malicious", "model"), ("http://b/", "malicious", "blocklist"),
+            ("http://c/", "benign", "model"), ("http://[", "invalid", None)]
+    screened = spark.createDataFrame(rows, "url string, verdict string, source string")
+    assert [r.url for r in S.new_positives(screened).collect()] == ["http://a/"]
+
+
 def test_stream_restart_keeps_every_check_once(spark, model):
     folder = tempfile.mkdtemp(prefix="sieve-stream-")
     landing, out, ckpt = (os.path.join(folder, n) for n in ("landing", "out", "ckpt"))
